@@ -65,16 +65,11 @@ def sample_stddev(n: Column, s1: Column, s2: Column) -> Column:
     return F.when(n > 1, F.sqrt(num.cast("double") / den.cast("double")))
 
 
-def sell_through(stock: DataFrame, period: Period | None) -> DataFrame:
-    """Stocked, sold and unsold units, dead stock value and days to sell.
-
-    One row per category and receipt month. Sorted by dead stock value,
-    largest first.
-    """
-    units = received_in(stock, period)
+def sell_through_sums(units: DataFrame) -> DataFrame:
+    """Counts, dead stock cents and day moments per category and receipt month."""
     units = units.withColumns({"_days": days_to_sell(units), "_cost_c": cents("cost")})
     sold = F.col("sold_at").isNotNull()
-    agg = units.groupBy(
+    return units.groupBy(
         "product_category", month_start(units, "created_at").alias("month_start")
     ).agg(
         F.count("id").alias("total_stocked"),
@@ -87,7 +82,19 @@ def sell_through(stock: DataFrame, period: Period | None) -> DataFrame:
         F.min("_days").alias("min_days_to_sell"),
         F.max("_days").alias("max_days_to_sell"),
     )
-    return agg.select(
+
+
+def sell_through_columns(sums: DataFrame, with_days: bool = True) -> DataFrame:
+    """The sell-through report's columns from ``sell_through_sums``."""
+    days = [
+        rounded_ratio(F.col("_s1"), F.col("_n"), 1).alias("avg_days_to_sell"),
+        "min_days_to_sell",
+        "max_days_to_sell",
+        rounded_double(sample_stddev(F.col("_n"), F.col("_s1"), F.col("_s2")), 1).alias(
+            "stddev_days_to_sell"
+        ),
+    ]
+    return sums.select(
         "product_category",
         *month_fields(),
         "total_stocked",
@@ -97,13 +104,20 @@ def sell_through(stock: DataFrame, period: Period | None) -> DataFrame:
             "sell_through_rate_pct"
         ),
         dollars(F.col("_dead_c")).alias("dead_stock_value"),
-        rounded_ratio(F.col("_s1"), F.col("_n"), 1).alias("avg_days_to_sell"),
-        "min_days_to_sell",
-        "max_days_to_sell",
-        rounded_double(sample_stddev(F.col("_n"), F.col("_s1"), F.col("_s2")), 1).alias(
-            "stddev_days_to_sell"
-        ),
-    ).orderBy(F.desc("dead_stock_value"), "product_category", "year", "month")
+        *(days if with_days else []),
+    )
+
+
+def sell_through(stock: DataFrame, period: Period | None) -> DataFrame:
+    """Stocked, sold and unsold units, dead stock value and days to sell.
+
+    One row per category and receipt month. Sorted by dead stock value,
+    largest first.
+    """
+    sums = sell_through_sums(received_in(stock, period))
+    return sell_through_columns(sums).orderBy(
+        F.desc("dead_stock_value"), "product_category", "year", "month"
+    )
 
 
 def shipped_cogs_cents(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:

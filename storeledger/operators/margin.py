@@ -70,19 +70,19 @@ def _sum_when(cond: Column, value: str) -> Column:
     return F.sum(F.when(cond, F.col(value)).otherwise(F.lit(0)))
 
 
-def monthly_margin(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:
-    """Revenue, COGS, profit and margin per category and order month.
-
-    ``total_order`` counts line ids. Sorted by year, month, category.
-    """
-    lines = costed_net(sales, stock, period)
-    agg = _by_category_month(lines).agg(
+def monthly_margin_sums(lines: DataFrame) -> DataFrame:
+    """Line count and cents sums per category and month of costed lines."""
+    return _by_category_month(lines).agg(
         F.count("id").alias("total_order"),
         F.sum("price_c").alias("_rev"),
         F.sum("cost_c").alias("_cogs"),
     )
+
+
+def monthly_margin_columns(sums: DataFrame) -> DataFrame:
+    """The monthly margin report's columns from ``monthly_margin_sums``."""
     profit = F.col("_rev") - F.col("_cogs")
-    return agg.select(
+    return sums.select(
         "product_category",
         *month_fields(),
         "total_order",
@@ -90,7 +90,16 @@ def monthly_margin(sales: DataFrame, stock: DataFrame, period: Period | None) ->
         dollars(F.col("_cogs")).alias("COGS"),
         dollars(profit).alias("profit"),
         rounded_ratio(profit, F.col("_rev"), 2, 100).alias("profit_margin"),
-    ).orderBy("year", "month", "product_category")
+    )
+
+
+def monthly_margin(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:
+    """Revenue, COGS, profit and margin per category and order month.
+
+    ``total_order`` counts line ids. Sorted by year, month, category.
+    """
+    sums = monthly_margin_sums(costed_net(sales, stock, period))
+    return monthly_margin_columns(sums).orderBy("year", "month", "product_category")
 
 
 def return_adjusted_margin(

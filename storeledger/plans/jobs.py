@@ -214,3 +214,34 @@ def active_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.active_customers_approx(_sales(spark, folder), _stock(spark, folder))
+
+
+def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from storeledger.operators import clusters
+
+    return clusters.rfm_kmeans_segments(_sales(spark, folder), REPORT_PERIOD, AS_OF)
+
+
+# Data quality ---------------------------------------------------------------
+
+
+def orphan_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_sales_lines(_sales(spark, folder), _stock(spark, folder))
+
+
+def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    updates = read_table(spark, folder, "order_item_updates")
+    return quality.duplicate_keys_report(_sales(spark, folder), _stock(spark, folder), updates)
+
+
+def status_text_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.status_text_profile(_sales(spark, folder))
+
+
+def input_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema and NULL report of the two inputs; raises if a column is missing."""
+    from storeledger.sources.tables import read_raw
+
+    tables = {name: read_raw(spark, folder, name) for name in ("order_items", "inventory_items")}
+    quality.check_input_schema(tables)
+    return quality.input_schema_report(tables)

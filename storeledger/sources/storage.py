@@ -18,6 +18,9 @@ from pyspark.sql import SparkSession
 
 _log = logging.getLogger(__name__)
 _CONF = "spark.checkpoint.dir"
+# Version of the on-disk layout of job tables and stream checkpoints; a new
+# layout starts from fresh folders instead of reading incompatible state.
+STATE_LAYOUT = "state-v2"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,4 +44,4 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     is what makes reruns overwrite and restarts resume.
     """
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "storeledger", job, tag)
+    return os.path.join(shared_dir(spark), "storeledger", STATE_LAYOUT, job, tag)

@@ -44,3 +44,12 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with the schema stored in its own Parquet files.
+
+    Used to check inputs: a declared schema would silently fill a missing
+    column with NULLs.
+    """
+    return spark.read.parquet(table_path(folder, name))
