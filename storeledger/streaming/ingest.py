@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeledger.operators import changes
 from storeledger.plans import writes
@@ -76,7 +77,8 @@ def merge_feed(
 
     feed = stream_table(spark, landing, "order_item_updates")
     run_available(feed.writeStream.foreachBatch(merge), paths.checkpoint("merge"))
-    return writes.read_keyed(spark, target).select(*ORDER_LINE_COLUMNS)
+    stored = changes.versioned_lines(lines).schema.add(writes.BUCKET, T.IntegerType())
+    return writes.read_keyed(spark, target, stored).select(*ORDER_LINE_COLUMNS)
 
 
 def stream_order_item_updates_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeledger.functions import Period, cents, dollars, month_start, utc_date
 from storeledger.operators.inventory import received_in, sell_through_columns, sell_through_sums
@@ -119,7 +120,8 @@ def rfm_metrics_stream(
         writes.upsert(spark, table, rows, "user_id", newest)
 
     run_available(per_user.writeStream.outputMode("update").foreachBatch(upsert), paths.checkpoint())
-    state = writes.read_keyed(spark, table)
+    stored = per_user.schema.add("_batch", T.LongType()).add(writes.BUCKET, T.IntegerType())
+    state = writes.read_keyed(spark, table, stored)
     recency = (F.datediff(F.lit(as_of), F.col("_last")) + 1).cast("long").alias("recency")
     return state.select("user_id", recency, "frequency", "spend_c").select(*metrics_columns())
 

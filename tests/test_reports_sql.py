@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from storeledger.operators import inventory, margin, rfm, sales, stock
-from storeledger.plans import jobs
+from storeledger.operators import changes, inventory, margin, quality, rfm, sales, stock
+from storeledger.plans import jobs, runs
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -51,6 +51,10 @@ CASES = {
     "rfm_rank_scores": (jobs.rfm_rank_scores, rfm.RFM_RANK_SCORES_SQL),
     "top_customers_by_clv": (jobs.top_customers_by_clv, rfm.TOP_CUSTOMERS_BY_CLV_SQL),
     "active_customers_monthly": (jobs.active_customers_monthly, rfm.ACTIVE_CUSTOMERS_MONTHLY_SQL),
+    "orphan_sales_lines": (jobs.orphan_sales_lines, quality.ORPHAN_SALES_LINES_SQL),
+    "duplicate_keys_report": (jobs.duplicate_keys_report, quality.DUPLICATE_KEYS_REPORT_SQL),
+    "status_text_profile": (jobs.status_text_profile, quality.STATUS_TEXT_PROFILE_SQL),
+    "apply_order_item_updates": (runs.apply_order_item_updates, changes.APPLY_ORDER_ITEM_UPDATES_SQL),
 }
 
 
@@ -60,7 +64,11 @@ def test_report_matches_sql(spark, sf001, name):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("name", ["monthly_margin", "sell_through", "rfm_segments", "gmroi"])
+@pytest.mark.parametrize(
+    "name",
+    ["monthly_margin", "sell_through", "rfm_segments", "gmroi", "stock_on_hand_month_end",
+     "rfm_rank_scores", "apply_order_item_updates", "duplicate_keys_report", "orphan_sales_lines"],
+)
 def test_report_matches_sql_on_odd_rows(spark, name):
     from tests.conftest import data_root
     import os
