@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 KEY = ["product_category", "year", "month"]
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+def _same_key(base: DataFrame, side: DataFrame, tag: str) -> Column:
+    """Null-safe equality of ``KEY`` with the ``tag``-prefixed key of ``side``."""
     cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
+    for k in KEY:
+        term = base[k].eqNullSafe(side[f"{tag}{k}"])
         cond = term if cond is None else cond & term
     return cond
 
 
+def _tagged(report: DataFrame, columns: Sequence[Column | str], tag: str) -> DataFrame:
+    return report.select(*[F.col(k).alias(f"{tag}{k}") for k in KEY], *columns)
+
+
 def _attach(base: DataFrame, report: DataFrame, columns: Sequence[str], tag: str) -> DataFrame:
-    side = report.select(*[F.col(k).alias(f"{tag}{k}") for k in KEY], *columns)
-    cond = None
-    for k in KEY:
-        term = base[k].eqNullSafe(side[f"{tag}{k}"])
-        cond = term if cond is None else cond & term
-    return base.join(side, cond, "left").drop(*[f"{tag}{k}" for k in KEY])
+    side = _tagged(report, columns, tag)
+    return base.join(side, _same_key(base, side, tag), "left").drop(*[f"{tag}{k}" for k in KEY])
 
 
 def category_month_scorecard(
@@ -72,36 +73,22 @@ def margin_consistency_checks(
     """Group-by-group agreement of totals that several reports share."""
     m = monthly.select(*KEY, "total_order", "revenue")
 
-    tier_units = tiers.groupBy(*KEY).agg(F.sum("units_sold").alias("_units"))
-    t = tier_units.select(*[F.col(k).alias(f"_t{k}") for k in KEY], "_units")
-    cond = None
-    for k in KEY:
-        term = m[k].eqNullSafe(t[f"_t{k}"])
-        cond = term if cond is None else cond & term
-    c1 = _check("tier_units", m.join(t, cond, "left"), F.col("_units") == F.col("total_order"))
+    t = _tagged(tiers.groupBy(*KEY).agg(F.sum("units_sold").alias("_units")), ["_units"], "_t")
+    c1 = _check("tier_units", m.join(t, _same_key(m, t, "_t"), "left"),
+                F.col("_units") == F.col("total_order"))
 
-    r = returns.select(*[F.col(k).alias(f"_r{k}") for k in KEY], "delivered_revenue")
-    cond = None
-    for k in KEY:
-        term = m[k].eqNullSafe(r[f"_r{k}"])
-        cond = term if cond is None else cond & term
+    r = _tagged(returns, ["delivered_revenue"], "_r")
     c2 = _check(
         "delivered_revenue",
-        m.join(r, cond, "left"),
+        m.join(r, _same_key(m, r, "_r"), "left"),
         F.col("delivered_revenue").eqNullSafe(F.col("revenue")),
     )
 
-    k_ = markup.where(F.col("year") == year).select(
-        *[F.col(k).alias(f"_k{k}") for k in KEY], F.col("total_revenue").alias("_markup_rev")
-    )
-    cond = None
-    for k in KEY:
-        term = m[k].eqNullSafe(k_[f"_k{k}"])
-        cond = term if cond is None else cond & term
+    k_ = _tagged(markup.where(F.col("year") == year), [F.col("total_revenue").alias("_mr")], "_k")
     c3 = _check(
-        "markup_2025" if year == 2025 else f"markup_{year}",
-        m.join(k_, cond, "left"),
-        F.col("_markup_rev").eqNullSafe(F.col("revenue")),
+        f"markup_{year}",
+        m.join(k_, _same_key(m, k_, "_k"), "left"),
+        F.col("_mr").eqNullSafe(F.col("revenue")),
     )
 
     c4 = _check(
@@ -110,16 +97,16 @@ def margin_consistency_checks(
         (F.col("units_sold") + F.col("dead_stock_units")) == F.col("total_stocked"),
     )
 
-    with_user = segments.agg(F.count("user_id").alias("_customers"))
-    counted = summary.agg(F.sum("customer_count").alias("_counted"))
-    c5 = _check(
-        "segment_count",
-        _one_row_pair(with_user, counted),
-        F.col("_customers") == F.coalesce(F.col("_counted"), F.lit(0)),
+    # Both totals as rows of one tiny union, so no single-row join is planned.
+    totals = segments.select(
+        F.col("user_id").isNotNull().cast("long").alias("_customers"),
+        F.lit(None).cast("long").alias("_counted"),
+    ).unionByName(
+        summary.select(F.lit(None).cast("long").alias("_customers"), F.col("customer_count").alias("_counted"))
+    )
+    both = totals.agg(
+        F.coalesce(F.sum("_customers"), F.lit(0)).alias("_customers"),
+        F.coalesce(F.sum("_counted"), F.lit(0)).alias("_counted"),
     )
+    c5 = _check("segment_count", both, F.col("_customers") == F.col("_counted"))
     return c1.unionByName(c2).unionByName(c3).unionByName(c4).unionByName(c5)
-
-
-def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Side by side two single-row aggregates, joined on a constant key."""
-    return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one").drop("_one")
