@@ -379,22 +379,34 @@ def rfm_rank_scores(
     histogram; customers then meet their value's counts in an equi-join.
     """
     metrics = rfm_metrics_cents(sales, period, as_of)
-    rec = rank_counts(metrics, "recency").select(
-        F.col("recency").alias("_rv"), F.col("above").alias("_above"), F.col("n").alias("_n")
+    # Both metrics share one histogram pass: (metric, value) rows, ranked per metric.
+    stacked = metrics.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("r").alias("metric"), F.col("recency").alias("value")),
+                F.struct(F.lit("m").alias("metric"), F.col("spend_c").alias("value")),
+            )
+        ).alias("mv")
+    ).select("mv.*")
+    ranks = rank_counts(stacked, "value", by=["metric"])
+    # n: customers with a recency, which is every customer once a period is set.
+    rec = ranks.where(F.col("metric") == "r").select(
+        F.col("value").alias("_rv"), F.col("above").alias("_above"), F.col("n").alias("_n")
     )
-    mon = rank_counts(metrics, "spend_c").select(
-        F.col("spend_c").alias("_mv"), F.col("below").alias("_below")
+    mon = ranks.where(F.col("metric") == "m").select(
+        F.col("value").alias("_mv"), F.col("below").alias("_below")
     )
-    joined = metrics.join(rec, metrics["recency"] == rec["_rv"], "left").join(
-        mon, metrics["spend_c"] == mon["_mv"], "left"
+    joined = (
+        metrics.join(rec, metrics["recency"] == rec["_rv"], "left")
+        .join(mon, metrics["spend_c"] == mon["_mv"], "left")
     )
-    n = F.col("_n")
+    total = F.col("_n")
     return joined.select(
         "user_id",
         "recency",
         dollars(F.col("spend_c")).alias("monetary"),
-        (1 + F.call_function("div", F.col("_above") * levels, n)).cast("long").alias("r_score"),
-        (1 + F.call_function("div", F.col("_below") * levels, n)).cast("long").alias("m_score"),
+        (1 + F.call_function("div", F.col("_above") * levels, total)).cast("long").alias("r_score"),
+        (1 + F.call_function("div", F.col("_below") * levels, total)).cast("long").alias("m_score"),
     ).orderBy("user_id")
 
 
