@@ -72,3 +72,16 @@ def rounded(expr: str, places: int) -> str:
 
 NET = "(status IS NOT NULL AND status NOT IN ('Cancelled', 'Returned'))"
 KEPT = "(status IS NOT NULL AND status <> 'Cancelled')"
+
+
+def for_year(sql: str, year: int, written_for: int = 2025) -> str:
+    """A statement written for calendar ``written_for`` restated for ``year``.
+
+    Every period bound and reference date in these statements is 1 January of
+    the report year or of the year after, so the restatement replaces those
+    two dates.
+    """
+    this, nxt = f"{written_for}-01-01", f"{written_for + 1}-01-01"
+    marker = "\x00NEXT\x00"
+    out = sql.replace(nxt, marker).replace(this, f"{year}-01-01")
+    return out.replace(marker, f"{year + 1}-01-01")

@@ -336,20 +336,27 @@ def order_count_approx(
 
 # Reference SQL (DuckDB) of the margin reports for calendar 2025.
 
-_COSTED_2025 = f"""
+def costed_sql(year: int = 2025, lines: str = "order_items") -> str:
+    """Costed net lines of a calendar year with cents and month start."""
+    return f"""
   SELECT oi.*, ii.product_category, ii.product_brand, ii.cost,
          {sq.cents('oi.sale_price')} AS p, {sq.cents('ii.cost')} AS c,
          {sq.month_start('oi.created_at')} AS month_start
-  FROM order_items oi JOIN inventory_items ii ON ii.id = oi.inventory_item_id
+  FROM {lines} oi JOIN inventory_items ii ON ii.id = oi.inventory_item_id
   WHERE oi.status IS NOT NULL AND oi.status NOT IN ('Cancelled', 'Returned')
-    AND {sq.in_year('oi.created_at', 2025)}
+    AND {sq.in_year('oi.created_at', year)}
 """
 
-MONTHLY_MARGIN_SQL = f"""
+
+_COSTED_2025 = costed_sql(2025)
+
+
+def monthly_margin_sql(year: int = 2025, lines: str = "order_items") -> str:
+    return f"""
 WITH g AS (
   SELECT product_category, month_start, count(id) AS total_order,
          sum(p) AS rev, sum(c) AS cogs
-  FROM ({_COSTED_2025}) GROUP BY 1, 2)
+  FROM ({costed_sql(year, lines)}) GROUP BY 1, 2)
 SELECT product_category, {sq.month_fields('month_start')}, total_order,
        {sq.dollars('rev')} AS revenue, {sq.dollars('cogs')} AS "COGS",
        {sq.dollars('rev - cogs')} AS profit,
@@ -357,6 +364,9 @@ SELECT product_category, {sq.month_fields('month_start')}, total_order,
 FROM g ORDER BY year, month, product_category NULLS FIRST
 """
 
+
+MONTHLY_MARGIN_SQL = monthly_margin_sql(2025)
+
 RETURN_ADJUSTED_MARGIN_SQL = f"""
 WITH t AS (
   SELECT ii.product_category, oi.status, {sq.month_start('oi.created_at')} AS month_start,

@@ -197,3 +197,21 @@ SELECT status, count(*) AS lines,
          AS counted_as_sale
 FROM order_items GROUP BY status
 """
+
+
+def _input_schema_sql() -> str:
+    parts = []
+    position = 0
+    for table, columns in REQUIRED_COLUMNS.items():
+        for column, _ in columns:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{column}' AS column_name, true AS present, "
+                f"count(*) FILTER (WHERE {column} IS NULL) AS null_rows, {position} AS position "
+                f"FROM {table}"
+            )
+            position += 1
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT table_name, column_name, present, null_rows FROM ({body}) ORDER BY position"
+
+
+INPUT_SCHEMA_CHECK_SQL = _input_schema_sql()

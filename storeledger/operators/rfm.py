@@ -562,17 +562,24 @@ def active_customers_approx(
 
 # Reference SQL (DuckDB) of the customer reports for calendar 2025.
 
-_METRICS_2025 = f"""
+def metrics_sql(year: int = 2025, lines: str = "order_items", null_user: bool = True) -> str:
+    """Per-customer recency (to 1 January of year + 1), frequency and spend in cents."""
+    as_of = f"DATE '{year + 1}-01-01'"
+    user = "" if null_user else "AND user_id IS NOT NULL"
+    return f"""
   SELECT user_id,
-         CAST(date_diff('day', max({sq.utc_date('created_at')}), DATE '2026-01-01') + 1 AS BIGINT)
+         CAST(date_diff('day', max({sq.utc_date('created_at')}), {as_of}) + 1 AS BIGINT)
            AS recency,
          count(DISTINCT order_id) AS frequency, sum({sq.cents('sale_price')}) AS spend
-  FROM order_items
-  WHERE {sq.NET} AND {sq.in_year('created_at', 2025)}
+  FROM {lines}
+  WHERE {sq.NET} AND {sq.in_year('created_at', year)} {user}
   GROUP BY user_id
 """
 
-_SCORED_2025 = f"""
+
+def scored_sql(metrics: str) -> str:
+    """Adds the fixed-threshold scores to a metrics statement (recency, frequency, spend)."""
+    return f"""
   SELECT *,
     CAST(CASE WHEN recency <= 30 THEN 5 WHEN recency <= 90 THEN 4 WHEN recency <= 180 THEN 3
               WHEN recency <= 270 THEN 2 ELSE 1 END AS BIGINT) AS r_score,
@@ -580,10 +587,13 @@ _SCORED_2025 = f"""
               WHEN frequency >= 4 THEN 5 END AS BIGINT) AS f_score,
     CAST(CASE WHEN spend < 3400 THEN 1 WHEN spend < 6790 THEN 2 WHEN spend < 13240 THEN 3
               WHEN spend < 22790 THEN 4 ELSE 5 END AS BIGINT) AS m_score
-  FROM ({_METRICS_2025})
+  FROM ({metrics})
 """
 
-_LABELLED_2025 = f"""
+
+def labelled_sql(metrics: str) -> str:
+    """Adds the three-digit code and the first-match segment."""
+    return f"""
   SELECT *,
     CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score,
     CASE
@@ -599,9 +609,14 @@ _LABELLED_2025 = f"""
       WHEN r_score <= 2 AND f_score BETWEEN 2 AND 3 AND m_score BETWEEN 2 AND 3 THEN 'Hibernating'
       ELSE 'Lost'
     END AS segment
-  FROM ({_SCORED_2025})
+  FROM ({scored_sql(metrics)})
 """
 
+
+_METRICS_2025 = metrics_sql(2025)
+_SCORED_2025 = scored_sql(_METRICS_2025)
+_LABELLED_2025 = labelled_sql(_METRICS_2025)
+
 _METRIC_COLUMNS = (
     f"user_id, recency, frequency, {sq.dollars('spend')} AS monetary, "
     f"{sq.ratio('spend', 'frequency * 100', 2)} AS avg_order_value"
@@ -615,21 +630,30 @@ RFM_LABELS_SQL = f"""
 SELECT user_id, r_score, f_score, m_score, rfm_score, segment FROM ({_LABELLED_2025})
 """
 
-RFM_SEGMENTS_SQL = f"""
+def segments_sql(year: int = 2025, lines: str = "order_items") -> str:
+    return f"""
 SELECT {_METRIC_COLUMNS}, r_score, f_score, m_score, rfm_score, segment
-FROM ({_LABELLED_2025}) ORDER BY rfm_score DESC NULLS LAST
+FROM ({labelled_sql(metrics_sql(year, lines))}) ORDER BY rfm_score DESC NULLS LAST
 """
 
-RFM_SEGMENT_SUMMARY_SQL = f"""
+
+def segment_summary_sql(year: int = 2025, lines: str = "order_items") -> str:
+    return f"""
 SELECT segment, count(user_id) AS customer_count, {sq.dollars('sum(spend)')} AS total_revenue,
        {sq.ratio('sum(spend)', 'count(spend) * 100', 2)} AS avg_order_value,
        {sq.ratio('sum(frequency)', 'count(frequency)', 2)} AS avg_frequency,
        {sq.ratio('sum(recency)', 'count(recency)', 0)} AS avg_recency_days,
        {sq.ratio('sum(CAST(frequency * spend AS HUGEINT) * 100000000 // (recency * 100))',
                  'count(spend) * 100000000', 2)} AS avg_clv_proxy
-FROM ({_LABELLED_2025}) GROUP BY segment ORDER BY total_revenue DESC NULLS LAST
+FROM ({labelled_sql(metrics_sql(year, lines))}) GROUP BY segment
+ORDER BY total_revenue DESC NULLS LAST
 """
 
+
+RFM_SEGMENTS_SQL = segments_sql(2025)
+
+RFM_SEGMENT_SUMMARY_SQL = segment_summary_sql(2025)
+
 RFM_SCORE_DISTRIBUTION_SQL = f"""
 SELECT r_score, f_score, m_score, count(*) AS customers FROM ({_SCORED_2025}) GROUP BY 1, 2, 3
 """
@@ -678,3 +702,26 @@ SELECT {sq.month_start('created_at')} AS month_start, count(DISTINCT user_id) AS
        count(DISTINCT order_id) AS net_orders, count(*) AS net_lines
 FROM order_items WHERE {sq.NET} AND created_at IS NOT NULL GROUP BY 1
 """
+
+RFM_SEGMENT_MIGRATION_SQL = f"""
+WITH a AS (SELECT user_id, segment FROM ({labelled_sql(metrics_sql(2024, null_user=False))})),
+b AS (SELECT user_id, segment FROM ({labelled_sql(metrics_sql(2025, null_user=False))}))
+SELECT coalesce(a.segment, 'None') AS from_segment, coalesce(b.segment, 'None') AS to_segment,
+       count(DISTINCT coalesce(a.user_id, b.user_id)) AS customers
+FROM a FULL OUTER JOIN b ON a.user_id = b.user_id
+GROUP BY 1, 2
+"""
+
+RFM_MONTHLY_SNAPSHOTS_SQL = f"""
+WITH a AS (SELECT CAST(m AS DATE) AS as_of
+           FROM range(DATE '2024-01-01', DATE '2026-02-01', INTERVAL 1 MONTH) t(m)),
+l AS (SELECT user_id, order_id, {sq.utc('created_at')} AS t, {sq.cents('sale_price')} AS c
+      FROM order_items WHERE {sq.NET} AND user_id IS NOT NULL AND created_at IS NOT NULL),
+m AS (SELECT a.as_of, l.user_id,
+             CAST(date_diff('day', max(CAST(l.t AS DATE)), a.as_of) + 1 AS BIGINT) AS recency,
+             count(DISTINCT l.order_id) AS frequency, sum(l.c) AS spend
+      FROM a JOIN l ON l.t >= a.as_of - INTERVAL 12 MONTH AND l.t < a.as_of
+      GROUP BY 1, 2)
+SELECT as_of, segment, count(*) AS customers FROM ({labelled_sql('SELECT * FROM m')})
+GROUP BY 1, 2
+"""

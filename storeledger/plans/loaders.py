@@ -64,3 +64,14 @@ def load_inventory_items(spark: SparkSession, folder: str) -> DataFrame:
     """Clean stock table: units with a receipt time, one per id."""
     out = job_dir(spark, "load_inventory_items", folder)
     return load_table(spark, folder, "inventory_items", stock_unit_rejection(), out)
+
+
+# Reference SQL (DuckDB) of the clean tables.
+
+LOAD_ORDER_ITEMS_SQL = """
+SELECT DISTINCT ON (id) * FROM order_items WHERE status IS NOT NULL AND created_at IS NOT NULL
+"""
+
+LOAD_INVENTORY_ITEMS_SQL = """
+SELECT DISTINCT ON (id) * FROM inventory_items WHERE created_at IS NOT NULL
+"""

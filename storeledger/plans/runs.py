@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions import Period, utc_clock
+from storeledger.functions import sqltext as sq
 from storeledger.operators import changes, checks, inventory, margin, rfm
 from storeledger.plans import writes
 from storeledger.plans.jobs import AS_OF, REPORT_PERIOD, REPORT_YEAR
@@ -220,3 +221,85 @@ def margin_consistency_checks(spark: SparkSession, folder: str) -> DataFrame:
         rfm.rfm_segment_summary(segments),
         REPORT_YEAR,
     )
+
+
+# Reference SQL (DuckDB): the rows each run writes, and the current-state margin.
+
+
+def _counts_sql(reports: dict[str, str], year_column: bool = False) -> str:
+    parts = []
+    for name, (sql, year) in reports.items():
+        y = f", CAST({'NULL' if year is None else year} AS BIGINT) AS year" if year_column else ""
+        parts.append(f"SELECT '{name.split('@')[0]}' AS report{y}, count(*) AS rows_written FROM ({sql})")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _margin_sqls(year: int) -> dict[str, str]:
+    return {
+        "monthly_margin": sq.for_year(margin.MONTHLY_MARGIN_SQL, year),
+        "return_adjusted_margin": sq.for_year(margin.RETURN_ADJUSTED_MARGIN_SQL, year),
+        "price_tier_margin": sq.for_year(margin.PRICE_TIER_MARGIN_SQL, year),
+        "below_cost_sales": sq.for_year(margin.BELOW_COST_SALES_SQL, year),
+    }
+
+
+def _inventory_sqls(year: int) -> dict[str, str]:
+    return {
+        "sell_through": sq.for_year(inventory.SELL_THROUGH_SQL, year),
+        "inventory_turnover": sq.for_year(inventory.INVENTORY_TURNOVER_SQL, year),
+        "gmroi": sq.for_year(inventory.GMROI_SQL, year),
+    }
+
+
+MARGIN_ANALYSIS_RUN_SQL = _counts_sql(
+    {**{k: (v, 2025) for k, v in _margin_sqls(2025).items()}, "markup": (margin.MARKUP_SQL, None)}
+)
+
+INVENTORY_ANALYSIS_RUN_SQL = _counts_sql({k: (v, 2025) for k, v in _inventory_sqls(2025).items()})
+
+RFM_ANALYSIS_RUN_SQL = _counts_sql(
+    {"rfm_segments": (rfm.RFM_SEGMENTS_SQL, 2025),
+     "rfm_segment_summary": (rfm.RFM_SEGMENT_SUMMARY_SQL, 2025)}
+)
+
+REPORTS_BACKFILL_BY_YEAR_SQL = _counts_sql(
+    {
+        **{
+            f"{name}@{year}": (sql, year)
+            for year in (2023, 2024, 2025)
+            for name, sql in {
+                **_margin_sqls(year),
+                **_inventory_sqls(year),
+                "rfm_segments": sq.for_year(rfm.RFM_SEGMENTS_SQL, year),
+                "rfm_segment_summary": sq.for_year(rfm.RFM_SEGMENT_SUMMARY_SQL, year),
+            }.items()
+        },
+        "markup": (margin.MARKUP_SQL, None),
+    },
+    year_column=True,
+)
+
+MONTHLY_MARGIN_CURRENT_STATE_SQL = margin.monthly_margin_sql(
+    2025, f"({changes.APPLY_ORDER_ITEM_UPDATES_SQL})"
+)
+
+CATEGORY_MONTH_SCORECARD_SQL = f"""
+WITH m AS ({margin.MONTHLY_MARGIN_SQL}),
+r AS ({margin.RETURN_ADJUSTED_MARGIN_SQL}),
+s AS ({inventory.SELL_THROUGH_SQL}),
+t AS ({inventory.INVENTORY_TURNOVER_SQL}),
+k AS (SELECT product_category, year, month FROM m UNION SELECT product_category, year, month FROM r
+      UNION SELECT product_category, year, month FROM s
+      UNION SELECT product_category, year, month FROM t)
+SELECT k.product_category, k.year, k.month, m.revenue, m.profit_margin, r.returned_revenue,
+       s.sell_through_rate_pct, t.turnover_approx
+FROM k
+LEFT JOIN m ON m.product_category IS NOT DISTINCT FROM k.product_category
+           AND m.year = k.year AND m.month = k.month
+LEFT JOIN r ON r.product_category IS NOT DISTINCT FROM k.product_category
+           AND r.year = k.year AND r.month = k.month
+LEFT JOIN s ON s.product_category IS NOT DISTINCT FROM k.product_category
+           AND s.year = k.year AND s.month = k.month
+LEFT JOIN t ON t.product_category IS NOT DISTINCT FROM k.product_category
+           AND t.year = k.year AND t.month = k.month
+"""

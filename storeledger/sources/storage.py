@@ -30,8 +30,13 @@ def shared_dir(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {_CONF} to a folder on shared storage; jobs keep tables and "
+                "stream checkpoints there"
+            )
         folder = tempfile.mkdtemp(prefix="storeledger-")
-        _log.warning("%s is unset; using local folder %s", _CONF, folder)
+        _log.warning("%s is unset; using local folder %s (local mode only)", _CONF, folder)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder

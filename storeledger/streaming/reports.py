@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.functions import Period, cents, dollars, month_start, utc_date
+from storeledger.functions import sqltext as sq
 from storeledger.operators.inventory import received_in, sell_through_columns, sell_through_sums
 from storeledger.operators.margin import costed_net, monthly_margin_columns, monthly_margin_sums
 from storeledger.operators.rfm import metrics_columns
@@ -206,3 +207,42 @@ def stream_below_cost_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Each net order line sold below its unit cost, emitted once."""
     paths = StreamPaths(spark, "stream_below_cost_alerts", folder)
     return below_cost_alerts_stream(spark, folder, _stock(spark, folder), paths)
+
+
+# Reference SQL (DuckDB): what each stream's table holds once all rows arrived.
+
+STREAM_DAILY_NET_REVENUE_SQL = f"""
+SELECT {sq.utc_date('oi.created_at')} AS day, ii.product_category, count(*) AS lines,
+       {sq.dollars('sum(' + sq.cents('oi.sale_price') + ')')} AS revenue
+FROM order_items oi JOIN inventory_items ii ON ii.id = oi.inventory_item_id
+WHERE oi.status IS NOT NULL AND oi.status NOT IN ('Cancelled', 'Returned')
+  AND oi.created_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STREAM_SELL_THROUGH_SQL = f"""
+WITH g AS (
+  SELECT product_category, {sq.month_start('created_at')} AS month_start, count(*) AS total_stocked,
+         CAST(count(*) FILTER (WHERE sold_at IS NOT NULL) AS BIGINT) AS units_sold,
+         CAST(count(*) FILTER (WHERE sold_at IS NULL) AS BIGINT) AS dead_stock_units,
+         sum(CASE WHEN sold_at IS NULL THEN {sq.cents('cost')} ELSE 0 END) AS dead
+  FROM inventory_items WHERE {sq.in_year('created_at', 2025)} GROUP BY 1, 2)
+SELECT product_category, {sq.month_fields('month_start')}, total_stocked, units_sold,
+       dead_stock_units, {sq.ratio('units_sold', 'total_stocked', 2, 100)} AS sell_through_rate_pct,
+       {sq.dollars('dead')} AS dead_stock_value
+FROM g
+"""
+
+STREAM_INVENTORY_RECEIPTS_SQL = f"""
+SELECT product_category, {sq.month_start('created_at')} AS month_start, count(*) AS units_received,
+       {sq.dollars('sum(' + sq.cents('cost') + ')')} AS inventory_cost_received
+FROM inventory_items GROUP BY 1, 2
+"""
+
+STREAM_BELOW_COST_ALERTS_SQL = f"""
+SELECT DISTINCT ON (oi.id) oi.id, oi.created_at, ii.product_category, oi.sale_price, ii.cost,
+       {sq.dollars(sq.cents('oi.sale_price') + ' - ' + sq.cents('ii.cost'))} AS loss
+FROM order_items oi JOIN inventory_items ii ON ii.id = oi.inventory_item_id
+WHERE oi.status IS NOT NULL AND oi.status NOT IN ('Cancelled', 'Returned')
+  AND {sq.cents('oi.sale_price')} < {sq.cents('ii.cost')}
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from storeledger.operators import changes, inventory, margin, quality, rfm, sales, stock
-from storeledger.plans import jobs, runs
+from storeledger.plans import jobs, loaders, runs
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -55,6 +55,15 @@ CASES = {
     "duplicate_keys_report": (jobs.duplicate_keys_report, quality.DUPLICATE_KEYS_REPORT_SQL),
     "status_text_profile": (jobs.status_text_profile, quality.STATUS_TEXT_PROFILE_SQL),
     "apply_order_item_updates": (runs.apply_order_item_updates, changes.APPLY_ORDER_ITEM_UPDATES_SQL),
+    "rfm_segment_migration": (jobs.rfm_segment_migration, rfm.RFM_SEGMENT_MIGRATION_SQL),
+    "rfm_monthly_snapshots": (jobs.rfm_monthly_snapshots, rfm.RFM_MONTHLY_SNAPSHOTS_SQL),
+    "monthly_margin_current_state": (
+        runs.monthly_margin_current_state, runs.MONTHLY_MARGIN_CURRENT_STATE_SQL),
+    "category_month_scorecard": (runs.category_month_scorecard, runs.CATEGORY_MONTH_SCORECARD_SQL),
+    "input_schema_check": (jobs.input_schema_check, quality.INPUT_SCHEMA_CHECK_SQL),
+    "load_order_items": (loaders.load_order_items, loaders.LOAD_ORDER_ITEMS_SQL),
+    "load_inventory_items": (loaders.load_inventory_items, loaders.LOAD_INVENTORY_ITEMS_SQL),
+    "reports_backfill_by_year": (runs.reports_backfill_by_year, runs.REPORTS_BACKFILL_BY_YEAR_SQL),
 }
 
 
