@@ -303,3 +303,40 @@ LEFT JOIN s ON s.product_category IS NOT DISTINCT FROM k.product_category
 LEFT JOIN t ON t.product_category IS NOT DISTINCT FROM k.product_category
            AND t.year = k.year AND t.month = k.month
 """
+
+
+def _key_join(a: str, b: str) -> str:
+    return (
+        f"{a}.product_category IS NOT DISTINCT FROM {b}.product_category "
+        f"AND {a}.year = {b}.year AND {a}.month = {b}.month"
+    )
+
+
+MARGIN_CONSISTENCY_CHECKS_SQL = f"""
+WITH m AS ({margin.MONTHLY_MARGIN_SQL}),
+t AS (SELECT product_category, year, month, sum(units_sold) AS u
+      FROM ({margin.PRICE_TIER_MARGIN_SQL}) GROUP BY 1, 2, 3),
+r AS ({margin.RETURN_ADJUSTED_MARGIN_SQL}),
+k AS (SELECT * FROM ({margin.MARKUP_SQL}) WHERE year = 2025),
+s AS ({inventory.SELL_THROUGH_SQL}),
+seg AS ({rfm.RFM_SEGMENTS_SQL}),
+sm AS ({rfm.RFM_SEGMENT_SUMMARY_SQL})
+SELECT 'tier_units' AS check_name, count(*) AS groups_compared,
+       count(*) FILTER (WHERE t.u IS NULL OR t.u <> m.total_order) AS groups_failed
+FROM m LEFT JOIN t ON {_key_join('m', 't')}
+UNION ALL
+SELECT 'delivered_revenue', count(*),
+       count(*) FILTER (WHERE r.delivered_revenue IS DISTINCT FROM m.revenue)
+FROM m LEFT JOIN r ON {_key_join('m', 'r')}
+UNION ALL
+SELECT 'markup_2025', count(*), count(*) FILTER (WHERE k.total_revenue IS DISTINCT FROM m.revenue)
+FROM m LEFT JOIN k ON {_key_join('m', 'k')}
+UNION ALL
+SELECT 'stock_balance', count(*),
+       count(*) FILTER (WHERE NOT coalesce(units_sold + dead_stock_units = total_stocked, false))
+FROM s
+UNION ALL
+SELECT 'segment_count', 1,
+       CASE WHEN (SELECT count(user_id) FROM seg) = (SELECT coalesce(sum(customer_count), 0) FROM sm)
+            THEN 0 ELSE 1 END
+"""

@@ -61,6 +61,7 @@ CASES = {
         runs.monthly_margin_current_state, runs.MONTHLY_MARGIN_CURRENT_STATE_SQL),
     "category_month_scorecard": (runs.category_month_scorecard, runs.CATEGORY_MONTH_SCORECARD_SQL),
     "input_schema_check": (jobs.input_schema_check, quality.INPUT_SCHEMA_CHECK_SQL),
+    "margin_consistency_checks": (runs.margin_consistency_checks, runs.MARGIN_CONSISTENCY_CHECKS_SQL),
     "load_order_items": (loaders.load_order_items, loaders.LOAD_ORDER_ITEMS_SQL),
     "load_inventory_items": (loaders.load_inventory_items, loaders.LOAD_INVENTORY_ITEMS_SQL),
     "reports_backfill_by_year": (runs.reports_backfill_by_year, runs.REPORTS_BACKFILL_BY_YEAR_SQL),
