@@ -29,9 +29,8 @@ from storeledger.functions import (
     utc_date,
 )
 from storeledger.functions import sqltext as sq
-from storeledger.operators.margin import category_profit_cents, priced
+from storeledger.operators.margin import category_profit_cents, costed_lines
 from storeledger.operators.quantiles import approx_percentiles, exact_percentiles
-from storeledger.operators.sales import costed_sales_lines, net_sales_lines
 
 DAYS_PER_MONTH = 30
 
@@ -120,9 +119,11 @@ def sell_through(stock: DataFrame, period: Period | None) -> DataFrame:
     )
 
 
-def shipped_cogs_cents(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:
+def shipped_cogs_cents(
+    sales: DataFrame, stock: DataFrame, period: Period | None, costed: DataFrame | None = None
+) -> DataFrame:
     """Per category and order month: ``units_sold`` and ``cogs_c`` (cents)."""
-    lines = priced(costed_sales_lines(net_sales_lines(sales, period, shipped_only=True), stock))
+    lines = costed_lines(sales, stock, period, shipped_only=True, costed=costed)
     return lines.groupBy(
         "product_category", month_start(lines, "created_at").alias("month_start")
     ).agg(F.count("id").alias("units_sold"), F.sum("cost_c").alias("cogs_c"))
@@ -162,6 +163,7 @@ def inventory_turnover(
     stock: DataFrame,
     period: Period | None,
     days_per_month: int = DAYS_PER_MONTH,
+    costed: DataFrame | None = None,
 ) -> DataFrame:
     """Monthly turnover (shipped COGS / receipts) and days on hand per category.
 
@@ -170,7 +172,7 @@ def inventory_turnover(
     Months with receipts but no sales do not appear; sales months without
     receipts get NULL ratios. Every month counts as ``days_per_month`` days.
     """
-    sold = shipped_cogs_cents(sales, stock, period)
+    sold = shipped_cogs_cents(sales, stock, period, costed)
     received = receipts_cents(stock, period).select(
         F.col("product_category").alias("_rc"), F.col("month_start").alias("_rm"), "received_c"
     )
@@ -212,14 +214,16 @@ def average_monthly_receipts(stock: DataFrame, period: Period | None) -> DataFra
     )
 
 
-def gmroi(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:
+def gmroi(
+    sales: DataFrame, stock: DataFrame, period: Period | None, costed: DataFrame | None = None
+) -> DataFrame:
     """Gross margin return on inventory per category.
 
     ``gmroi = gross profit / mean monthly receipt cost``, computed exactly as
     ``profit * months / total receipts``. Categories missing from either side,
     and the NULL category, have no row. Sorted by GMROI, largest first.
     """
-    profit = category_profit_cents(sales, stock, period)
+    profit = category_profit_cents(sales, stock, period, costed)
     avg = average_receipts_cents(stock, period).withColumnRenamed("product_category", "_ac")
     joined = profit.join(avg, profit["product_category"] == avg["_ac"], "inner")
     months, recv, gp = F.col("months"), F.col("received_c"), F.col("profit_c")

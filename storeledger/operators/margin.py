@@ -35,6 +35,8 @@ from storeledger.functions import (
 )
 from storeledger.functions import sqltext as sq
 from storeledger.operators.sales import (
+    KEPT_EXCLUDED,
+    NET_EXCLUDED,
     RETURNED,
     costed_sales_lines,
     kept_sales_lines,
@@ -50,14 +52,50 @@ def priced(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"price_c": cents("sale_price"), "cost_c": cents("cost")})
 
 
+def costed_lines(
+    sales: DataFrame,
+    stock: DataFrame | None,
+    period: Period | None,
+    excluded=NET_EXCLUDED,
+    unit_columns=("product_category", "cost"),
+    shipped_only: bool = False,
+    costed: DataFrame | None = None,
+) -> DataFrame:
+    """Sales lines of ``period`` joined to their units and priced in cents.
+
+    ``costed`` may hold lines already joined to their units (for example a
+    table written once by a workload run and shared by all its reports); the
+    status and period filters then apply to it and no join is planned.
+    """
+    if costed is not None:
+        return priced(net_sales_lines(costed, period, excluded, shipped_only))
+    lines = net_sales_lines(sales, period, excluded, shipped_only)
+    return priced(costed_sales_lines(lines, stock, unit_columns))
+
+
 def costed_net(
     sales: DataFrame,
-    stock: DataFrame,
+    stock: DataFrame | None,
     period: Period | None,
     unit_columns=("product_category", "cost"),
+    costed: DataFrame | None = None,
 ) -> DataFrame:
     """Net lines of ``period``, costed and priced in cents."""
-    return priced(costed_sales_lines(net_sales_lines(sales, period), stock, unit_columns))
+    return costed_lines(sales, stock, period, NET_EXCLUDED, unit_columns, costed=costed)
+
+
+def costed_kept_lines(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """All non-cancelled lines of all time with their unit's category and cost.
+
+    Every margin and inventory report filters this further, so a run can
+    join order lines to stock once, write the result, and pass it to each
+    report as ``costed``.
+    """
+    lines = kept_sales_lines(sales, None).select(
+        "id", "order_id", "user_id", "product_id", "status", "created_at", "shipped_at",
+        "sale_price", "inventory_item_id",
+    )
+    return costed_sales_lines(lines, stock).drop("inventory_item_id")
 
 
 def _by_category_month(lines: DataFrame, *extra: str):
@@ -93,17 +131,19 @@ def monthly_margin_columns(sums: DataFrame) -> DataFrame:
     )
 
 
-def monthly_margin(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:
+def monthly_margin(
+    sales: DataFrame, stock: DataFrame, period: Period | None, costed: DataFrame | None = None
+) -> DataFrame:
     """Revenue, COGS, profit and margin per category and order month.
 
     ``total_order`` counts line ids. Sorted by year, month, category.
     """
-    sums = monthly_margin_sums(costed_net(sales, stock, period))
+    sums = monthly_margin_sums(costed_net(sales, stock, period, costed=costed))
     return monthly_margin_columns(sums).orderBy("year", "month", "product_category")
 
 
 def return_adjusted_margin(
-    sales: DataFrame, stock: DataFrame, period: Period | None
+    sales: DataFrame, stock: DataFrame, period: Period | None, costed: DataFrame | None = None
 ) -> DataFrame:
     """Delivered against returned revenue and cost, and a return-charged margin.
 
@@ -111,7 +151,7 @@ def return_adjusted_margin(
     ``100 * (delivered profit - returned cost) / (delivered revenue -
     returned revenue)``. Sorted by year, month, category.
     """
-    lines = priced(costed_sales_lines(kept_sales_lines(sales, period), stock))
+    lines = costed_lines(sales, stock, period, KEPT_EXCLUDED, costed=costed)
     lines = lines.withColumn("_line_profit", F.col("price_c") - F.col("cost_c"))
     returned = F.col("status") == RETURNED
     kept = F.col("status") != RETURNED
@@ -135,12 +175,15 @@ def return_adjusted_margin(
     ).orderBy("year", "month", "product_category")
 
 
-def price_tier_margin(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:
+def price_tier_margin(
+    sales: DataFrame, stock: DataFrame, period: Period | None, costed: DataFrame | None = None
+) -> DataFrame:
     """Units, revenue, gross profit and margin per price tier, category, month.
 
     Sorted by margin, largest first; ties by category, month and tier.
     """
-    lines = costed_net(sales, stock, period).withColumn("price_tier", price_tier(F.col("price_c")))
+    lines = costed_net(sales, stock, period, costed=costed)
+    lines = lines.withColumn("price_tier", price_tier(F.col("price_c")))
     agg = _by_category_month(lines, "price_tier").agg(
         F.count("id").alias("units_sold"),
         F.sum("price_c").alias("_rev"),
@@ -159,13 +202,18 @@ def price_tier_margin(sales: DataFrame, stock: DataFrame, period: Period | None)
     )
 
 
-def markup(sales: DataFrame, stock: DataFrame, period: Period | None = None) -> DataFrame:
+def markup(
+    sales: DataFrame,
+    stock: DataFrame,
+    period: Period | None = None,
+    costed: DataFrame | None = None,
+) -> DataFrame:
     """Orders, lines, revenue, cost, profit, margin and markup on cost.
 
     Runs over all time unless a period is given. ``order_count`` is an exact
     distinct count of orders. Sorted by gross profit, largest first.
     """
-    lines = costed_net(sales, stock, period)
+    lines = costed_net(sales, stock, period, costed=costed)
     agg = _by_category_month(lines).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count("id").alias("line_items"),
@@ -187,12 +235,14 @@ def markup(sales: DataFrame, stock: DataFrame, period: Period | None = None) ->
     ).orderBy(F.desc("gross_profit"), "product_category", "year", "month")
 
 
-def below_cost_sales(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:
+def below_cost_sales(
+    sales: DataFrame, stock: DataFrame, period: Period | None, costed: DataFrame | None = None
+) -> DataFrame:
     """Count and total loss of lines sold strictly below unit cost.
 
     Sorted by total loss, worst (most negative) first.
     """
-    lines = costed_net(sales, stock, period).where(F.col("price_c") < F.col("cost_c"))
+    lines = costed_net(sales, stock, period, costed=costed).where(F.col("price_c") < F.col("cost_c"))
     agg = _by_category_month(lines).agg(
         F.count(F.lit(1)).alias("units_sold_below_cost"),
         F.sum(F.col("price_c") - F.col("cost_c")).alias("_loss"),
@@ -205,9 +255,11 @@ def below_cost_sales(sales: DataFrame, stock: DataFrame, period: Period | None)
     ).orderBy("total_loss", "product_category", "year", "month")
 
 
-def category_profit_cents(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:
+def category_profit_cents(
+    sales: DataFrame, stock: DataFrame, period: Period | None, costed: DataFrame | None = None
+) -> DataFrame:
     """Per category: ``revenue_c``, ``cogs_c`` and ``profit_c`` in cents."""
-    lines = costed_net(sales, stock, period)
+    lines = costed_net(sales, stock, period, costed=costed)
     return lines.groupBy("product_category").agg(
         F.sum("price_c").alias("revenue_c"),
         F.sum("cost_c").alias("cogs_c"),
@@ -262,7 +314,7 @@ def return_rate_by_category_month(
     sales: DataFrame, stock: DataFrame, period: Period | None
 ) -> DataFrame:
     """Share of kept lines, and of their revenue, that came back as returns."""
-    lines = priced(costed_sales_lines(kept_sales_lines(sales, period), stock))
+    lines = costed_lines(sales, stock, period, KEPT_EXCLUDED)
     returned = F.col("status") == RETURNED
     agg = _by_category_month(lines).agg(
         F.count(F.lit(1)).alias("lines"),

@@ -37,24 +37,41 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str = RUN_SCHEMA) -
     return spark.createDataFrame(rows, schema)
 
 
-def margin_reports(sales: DataFrame, stock: DataFrame, period: Period) -> dict[str, DataFrame]:
+def margin_reports(
+    sales: DataFrame, stock: DataFrame, period: Period, costed: DataFrame | None = None
+) -> dict[str, DataFrame]:
     return {
-        "monthly_margin": margin.monthly_margin(sales, stock, period),
-        "return_adjusted_margin": margin.return_adjusted_margin(sales, stock, period),
-        "price_tier_margin": margin.price_tier_margin(sales, stock, period),
-        "markup": margin.markup(sales, stock, None),
-        "below_cost_sales": margin.below_cost_sales(sales, stock, period),
+        "monthly_margin": margin.monthly_margin(sales, stock, period, costed),
+        "return_adjusted_margin": margin.return_adjusted_margin(sales, stock, period, costed),
+        "price_tier_margin": margin.price_tier_margin(sales, stock, period, costed),
+        "markup": margin.markup(sales, stock, None, costed),
+        "below_cost_sales": margin.below_cost_sales(sales, stock, period, costed),
     }
 
 
-def inventory_reports(sales: DataFrame, stock: DataFrame, period: Period) -> dict[str, DataFrame]:
+def inventory_reports(
+    sales: DataFrame, stock: DataFrame, period: Period, costed: DataFrame | None = None
+) -> dict[str, DataFrame]:
     return {
         "sell_through": inventory.sell_through(stock, period),
-        "inventory_turnover": inventory.inventory_turnover(sales, stock, period),
-        "gmroi": inventory.gmroi(sales, stock, period),
+        "inventory_turnover": inventory.inventory_turnover(sales, stock, period, costed=costed),
+        "gmroi": inventory.gmroi(sales, stock, period, costed),
     }
 
 
+def shared_costed_lines(sales: DataFrame, stock: DataFrame, out: str) -> DataFrame:
+    """Joins lines to stock once and writes the result for all reports of a run.
+
+    The written table also cuts the lineage: each report reads it back with
+    its own period and status filters pushed into the scan, instead of
+    repeating the order-line x stock shuffle join.
+    """
+    path = os.path.join(out, "costed_lines")
+    costed = margin.costed_kept_lines(sales, stock)
+    costed.write.mode("overwrite").parquet(path)
+    return sales.sparkSession.read.schema(costed.schema).parquet(path)
+
+
 def write_reports(reports: dict[str, DataFrame], out: str) -> list[tuple[str, int]]:
     return [(name, writes.write_report(df, os.path.join(out, name))) for name, df in reports.items()]
 
@@ -63,14 +80,16 @@ def margin_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the five margin reports (markup over all years) as tables."""
     sales, stock = _inputs(spark, folder)
     out = job_dir(spark, "margin_analysis_run", folder)
-    return _summary(spark, write_reports(margin_reports(sales, stock, REPORT_PERIOD), out))
+    costed = shared_costed_lines(sales, stock, out)
+    return _summary(spark, write_reports(margin_reports(sales, stock, REPORT_PERIOD, costed), out))
 
 
 def inventory_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Writes sell-through, turnover and GMROI as tables."""
     sales, stock = _inputs(spark, folder)
     out = job_dir(spark, "inventory_analysis_run", folder)
-    return _summary(spark, write_reports(inventory_reports(sales, stock, REPORT_PERIOD), out))
+    costed = shared_costed_lines(sales, stock, out)
+    return _summary(spark, write_reports(inventory_reports(sales, stock, REPORT_PERIOD, costed), out))
 
 
 def write_customer_reports(
@@ -122,29 +141,36 @@ def backfill(
     spark = sales.sparkSession
     redo = set(rerun_years)
     results: list[tuple[str, int | None, int]] = []
+    costed: DataFrame | None = None
     for year in years:
         period = Period.calendar_year(year)
-        as_of = period.end
-        reports = {**margin_reports(sales, stock, period), **inventory_reports(sales, stock, period)}
-        reports.pop("markup")
         for name in YEAR_BOUND:
             path = os.path.join(out, name, f"report_year={year}")
             if files.is_complete(spark, path) and year not in redo:
                 results.append((name, year, writes.read_back(spark, path).count()))
                 continue
+            if costed is None:
+                costed = shared_costed_lines(sales, stock, out)
             if name == "rfm_segments":
-                df = rfm.rfm_segments(sales, period, as_of)
+                df = rfm.rfm_segments(sales, period, period.end)
             elif name == "rfm_segment_summary":
                 seg = writes.read_back(spark, os.path.join(out, "rfm_segments", f"report_year={year}"))
                 df = rfm.rfm_segment_summary(seg)
             else:
+                reports = {
+                    **margin_reports(sales, stock, period, costed),
+                    **inventory_reports(sales, stock, period, costed),
+                }
                 df = reports[name]
             results.append((name, year, writes.write_report(df, path)))
     markup_path = os.path.join(out, "markup", "all_years")
     if files.is_complete(spark, markup_path) and not redo:
         results.append(("markup", None, writes.read_back(spark, markup_path).count()))
     else:
-        results.append(("markup", None, writes.write_report(margin.markup(sales, stock), markup_path)))
+        if costed is None:
+            costed = shared_costed_lines(sales, stock, out)
+        markup = margin.markup(sales, stock, None, costed)
+        results.append(("markup", None, writes.write_report(markup, markup_path)))
     return results
 
 
