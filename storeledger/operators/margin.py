@@ -298,6 +298,34 @@ def brand_margin(sales: DataFrame, stock: DataFrame, period: Period | None = Non
     ).orderBy(F.desc("gross_profit"), "product_brand", "year")
 
 
+def department_monthly_margin(
+    sales: DataFrame, stock: DataFrame, period: Period | None
+) -> DataFrame:
+    """Monthly margin per product department (from the stock unit) and category.
+
+    The monthly margin report one level finer: the stock table always
+    names a department (``Women`` or ``Men``), so the split is complete.
+    Sorted by year, month, department and category.
+    """
+    lines = costed_net(sales, stock, period, ("product_department", "product_category", "cost"))
+    agg = _by_category_month(lines, "product_department").agg(
+        F.count("id").alias("total_order"),
+        F.sum("price_c").alias("_rev"),
+        F.sum("cost_c").alias("_cogs"),
+    )
+    profit = F.col("_rev") - F.col("_cogs")
+    return agg.select(
+        "product_department",
+        "product_category",
+        *month_fields(),
+        "total_order",
+        dollars(F.col("_rev")).alias("revenue"),
+        dollars(F.col("_cogs")).alias("COGS"),
+        dollars(profit).alias("profit"),
+        rounded_ratio(profit, F.col("_rev"), 2, 100).alias("profit_margin"),
+    ).orderBy("year", "month", "product_department", "product_category")
+
+
 def below_cost_products(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:
     """Per product of the order line: units sold below cost and total loss."""
     lines = costed_net(sales, stock, period).where(F.col("price_c") < F.col("cost_c"))
@@ -542,3 +570,19 @@ FROM m a LEFT JOIN m b
   ON a.product_category IS NOT DISTINCT FROM b.product_category
  AND b.month_start = CAST(a.month_start - INTERVAL 1 MONTH AS DATE)
 """
+
+DEPARTMENT_MONTHLY_MARGIN_SQL = f"""
+WITH g AS (
+  SELECT ii.product_department, ii.product_category,
+         {sq.month_start('oi.created_at')} AS month_start, count(oi.id) AS total_order,
+         sum({sq.cents('oi.sale_price')}) AS rev, sum({sq.cents('ii.cost')}) AS cogs
+  FROM order_items oi JOIN inventory_items ii ON ii.id = oi.inventory_item_id
+  WHERE oi.status IS NOT NULL AND oi.status NOT IN ('Cancelled', 'Returned')
+    AND {sq.in_year('oi.created_at', 2025)}
+  GROUP BY 1, 2, 3)
+SELECT product_department, product_category, {sq.month_fields('month_start')}, total_order,
+       {sq.dollars('rev')} AS revenue, {sq.dollars('cogs')} AS "COGS",
+       {sq.dollars('rev - cogs')} AS profit,
+       {sq.ratio('rev - cogs', 'rev', 2, 100)} AS profit_margin
+FROM g
+"""

@@ -75,6 +75,10 @@ def brand_margin(spark: SparkSession, folder: str) -> DataFrame:
     return margin.brand_margin(_sales(spark, folder), _stock(spark, folder), None)
 
 
+def department_monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
+    return margin.department_monthly_margin(_sales(spark, folder), _stock(spark, folder), REPORT_PERIOD)
+
+
 def below_cost_products(spark: SparkSession, folder: str) -> DataFrame:
     return margin.below_cost_products(_sales(spark, folder), _stock(spark, folder), REPORT_PERIOD)
 

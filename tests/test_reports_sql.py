@@ -19,6 +19,8 @@ CASES = {
     "assign_price_tier": (jobs.assign_price_tier, sales.ASSIGN_PRICE_TIER_SQL),
     "category_profit": (jobs.category_profit, margin.CATEGORY_PROFIT_SQL),
     "brand_margin": (jobs.brand_margin, margin.BRAND_MARGIN_SQL),
+    "department_monthly_margin": (
+        jobs.department_monthly_margin, margin.DEPARTMENT_MONTHLY_MARGIN_SQL),
     "below_cost_products": (jobs.below_cost_products, margin.BELOW_COST_PRODUCTS_SQL),
     "return_rate_by_category_month": (
         jobs.return_rate_by_category_month, margin.RETURN_RATE_BY_CATEGORY_MONTH_SQL),
