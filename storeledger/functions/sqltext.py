@@ -1,4 +1,4 @@
-"""SQL text for the reference queries that test the Spark reports.
+"""SQL text for the plain-SQL statements that test the Spark reports.
 
 Each report module keeps a plain-SQL statement of what it computes, written
 for DuckDB over tables registered under their own names. These helpers spell

@@ -330,7 +330,7 @@ def days_to_sell_percentiles_approx(
     ).orderBy("product_category")
 
 
-# Reference SQL (DuckDB) of the inventory reports for calendar 2025.
+# SQL statements (DuckDB) of the inventory reports for calendar 2025.
 
 _DAYS = "date_diff('day', " + sq.utc_date("created_at") + ", " + sq.utc_date("sold_at") + ")"
 _RECEIVED_2025 = f"SELECT * FROM inventory_items WHERE {sq.in_year('created_at', 2025)}"

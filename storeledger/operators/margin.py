@@ -414,7 +414,7 @@ def order_count_approx(
     ).orderBy("year", "month", "product_category")
 
 
-# Reference SQL (DuckDB) of the margin reports for calendar 2025.
+# SQL statements (DuckDB) of the margin reports for calendar 2025.
 
 def costed_sql(year: int = 2025, lines: str = "order_items") -> str:
     """Costed net lines of a calendar year with cents and month start."""

@@ -560,7 +560,7 @@ def active_customers_approx(
     ).orderBy("month_start", "product_category")
 
 
-# Reference SQL (DuckDB) of the customer reports for calendar 2025.
+# SQL statements (DuckDB) of the customer reports for calendar 2025.
 
 def metrics_sql(year: int = 2025, lines: str = "order_items", null_user: bool = True) -> str:
     """Per-customer recency (to 1 January of year + 1), frequency and spend in cents."""

@@ -159,7 +159,7 @@ def turnover_on_average_stock(sales: DataFrame, stock: DataFrame, year: int) ->
     ).orderBy("product_category")
 
 
-# Reference SQL (DuckDB): positions at each month end by direct comparison.
+# SQL statements (DuckDB): positions at each month end by direct comparison.
 
 STOCK_ON_HAND_MONTH_END_SQL = f"""
 WITH u AS (SELECT DISTINCT ON (id) * FROM inventory_items),

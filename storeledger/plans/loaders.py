@@ -66,7 +66,7 @@ def load_inventory_items(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "inventory_items", stock_unit_rejection(), out)
 
 
-# Reference SQL (DuckDB) of the clean tables.
+# SQL statements (DuckDB) of the clean tables.
 
 LOAD_ORDER_ITEMS_SQL = """
 SELECT DISTINCT ON (id) * FROM order_items WHERE status IS NOT NULL AND created_at IS NOT NULL

@@ -249,7 +249,7 @@ def margin_consistency_checks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the rows each run writes, and the current-state margin.
+# SQL statements (DuckDB): the rows each run writes, and the current-state margin.
 
 
 def _counts_sql(reports: dict[str, str], year_column: bool = False) -> str:

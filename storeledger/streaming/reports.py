@@ -1,6 +1,6 @@
 """Reports kept current as order lines and stock rows arrive.
 
-No stream sets a watermark: the contracts of these reports keep every late
+No stream sets a watermark: these reports must keep every late
 row, and their state is bounded by calendar and category (or, for customers,
 by the customer base), not by the number of rows. Streams of order lines
 join the static stock table per micro-batch.
@@ -209,7 +209,7 @@ def stream_below_cost_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return below_cost_alerts_stream(spark, folder, _stock(spark, folder), paths)
 
 
-# Reference SQL (DuckDB): what each stream's table holds once all rows arrived.
+# SQL statements (DuckDB): what each stream's table holds once all rows arrived.
 
 STREAM_DAILY_NET_REVENUE_SQL = f"""
 SELECT {sq.utc_date('oi.created_at')} AS day, ii.product_category, count(*) AS lines,

@@ -2,7 +2,7 @@
 
 The rows and expected values are made up for this test and worked out by
 hand from the report definitions, so a misreading shared by the Spark code
-and the reference SQL still shows up here.
+and the plain-SQL statements still show up here.
 """
 
 from __future__ import annotations

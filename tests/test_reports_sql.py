@@ -1,4 +1,4 @@
-"""Every report against its reference SQL, run by DuckDB on the same files."""
+"""Every report against its plain-SQL statement, run by DuckDB on the same files."""
 
 from __future__ import annotations
 
