@@ -527,36 +527,36 @@ def active_customers_approx(
     """Approximate distinct customers per month and category.
 
     A HyperLogLog++ sketch per group keeps the shuffle at one small buffer
-    per group and task. Groups whose estimate is at most ``exact_below``
-    are then counted exactly, which costs a distinct pass over only those
-    small groups' lines and makes small counts exact.
+    per group and task. Each line then learns its group's estimate (the
+    estimates form a table of groups, which adaptive execution broadcasts
+    once it has measured it), and a second aggregation counts distinct
+    users exactly, but only in groups estimated at ``exact_below`` or fewer:
+    other lines contribute a NULL, which partial aggregation collapses.
+    Small counts are therefore exact, large ones approximate.
     """
     lines = costed_net(sales, stock, period)
     lines = lines.withColumn("month_start", month_start(lines, "created_at"))
     keys = ["month_start", "product_category"]
     approx = lines.groupBy(*keys).agg(F.approx_count_distinct("user_id", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") <= exact_below).select(
-        F.col("month_start").alias("_sm"), F.col("product_category").alias("_sc")
+    est = approx.withColumnsRenamed({"month_start": "_am", "product_category": "_ac"})
+    tagged = lines.join(
+        est,
+        lines["month_start"].eqNullSafe(est["_am"])
+        & lines["product_category"].eqNullSafe(est["_ac"]),
+        "inner",
     )
-    cond = lines["month_start"].eqNullSafe(small["_sm"]) & lines["product_category"].eqNullSafe(
-        small["_sc"]
+    small = F.col("_approx") <= exact_below
+    counted = tagged.groupBy(*keys).agg(
+        F.max("_approx").alias("_approx"),
+        F.count_distinct(F.when(small, F.col("user_id"))).alias("_exact"),
     )
-    exact = (
-        lines.join(small, cond, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("user_id").alias("_exact"))
-        .withColumnsRenamed({"month_start": "_em", "product_category": "_ec"})
-    )
-    joined = approx.join(
-        exact,
-        approx["month_start"].eqNullSafe(exact["_em"])
-        & approx["product_category"].eqNullSafe(exact["_ec"]),
-        "left",
-    )
-    return joined.select(
+    return counted.select(
         "month_start",
         "product_category",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias("customers_approx"),
+        F.when(F.col("_approx") <= exact_below, F.col("_exact"))
+        .otherwise(F.col("_approx"))
+        .cast("long")
+        .alias("customers_approx"),
     ).orderBy("month_start", "product_category")
 
 
