@@ -225,23 +225,31 @@ def monthly_margin_current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_month_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin, returns, sell-through and turnover side by side per category-month.
+
+    The three sales reports share one costed-lines frame, so Spark can plan
+    the order-line x stock join once and reuse its exchange.
+    """
     sales, stock = _inputs(spark, folder)
+    costed = margin.costed_kept_lines(sales, stock)
     return checks.category_month_scorecard(
-        margin.monthly_margin(sales, stock, REPORT_PERIOD),
-        margin.return_adjusted_margin(sales, stock, REPORT_PERIOD),
+        margin.monthly_margin(sales, stock, REPORT_PERIOD, costed),
+        margin.return_adjusted_margin(sales, stock, REPORT_PERIOD, costed),
         inventory.sell_through(stock, REPORT_PERIOD),
-        inventory.inventory_turnover(sales, stock, REPORT_PERIOD),
+        inventory.inventory_turnover(sales, stock, REPORT_PERIOD, costed=costed),
     )
 
 
 def margin_consistency_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Group-by-group agreement of totals shared by the reports."""
     sales, stock = _inputs(spark, folder)
+    costed = margin.costed_kept_lines(sales, stock)
     segments = rfm.rfm_segments(sales, REPORT_PERIOD, AS_OF)
     return checks.margin_consistency_checks(
-        margin.monthly_margin(sales, stock, REPORT_PERIOD),
-        margin.price_tier_margin(sales, stock, REPORT_PERIOD),
-        margin.return_adjusted_margin(sales, stock, REPORT_PERIOD),
-        margin.markup(sales, stock, None),
+        margin.monthly_margin(sales, stock, REPORT_PERIOD, costed),
+        margin.price_tier_margin(sales, stock, REPORT_PERIOD, costed),
+        margin.return_adjusted_margin(sales, stock, REPORT_PERIOD, costed),
+        margin.markup(sales, stock, None, costed),
         inventory.sell_through(stock, REPORT_PERIOD),
         segments,
         rfm.rfm_segment_summary(segments),
