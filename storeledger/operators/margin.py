@@ -338,19 +338,19 @@ def below_cost_products(sales: DataFrame, stock: DataFrame, period: Period | Non
     ).orderBy("total_loss", "product_id")
 
 
-def return_rate_by_category_month(
-    sales: DataFrame, stock: DataFrame, period: Period | None
-) -> DataFrame:
-    """Share of kept lines, and of their revenue, that came back as returns."""
-    lines = costed_lines(sales, stock, period, KEPT_EXCLUDED)
+def return_rate_sums(lines: DataFrame) -> DataFrame:
+    """Kept and returned line counts and cents per category and month."""
     returned = F.col("status") == RETURNED
-    agg = _by_category_month(lines).agg(
+    return _by_category_month(lines).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(returned).alias("returned_lines"),
         _sum_when(returned, "price_c").alias("_rr"),
         F.sum("price_c").alias("_rev"),
     )
-    return agg.select(
+
+
+def return_rate_columns(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "product_category",
         F.year("month_start").cast("long").alias("year"),
         F.month("month_start").cast("long").alias("month"),
@@ -358,7 +358,15 @@ def return_rate_by_category_month(
         "returned_lines",
         rounded_ratio(F.col("returned_lines"), F.col("lines"), 2, 100).alias("return_rate_pct"),
         rounded_ratio(F.col("_rr"), F.col("_rev"), 2, 100).alias("returned_revenue_pct"),
-    ).orderBy("year", "month", "product_category")
+    )
+
+
+def return_rate_by_category_month(
+    sales: DataFrame, stock: DataFrame, period: Period | None
+) -> DataFrame:
+    """Share of kept lines, and of their revenue, that came back as returns."""
+    lines = costed_lines(sales, stock, period, KEPT_EXCLUDED)
+    return return_rate_columns(return_rate_sums(lines)).orderBy("year", "month", "product_category")
 
 
 def category_revenue_growth(

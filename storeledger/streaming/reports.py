@@ -15,7 +15,15 @@ from pyspark.sql import types as T
 from storeledger.functions import Period, cents, dollars, month_start, utc_date
 from storeledger.functions import sqltext as sq
 from storeledger.operators.inventory import received_in, sell_through_columns, sell_through_sums
-from storeledger.operators.margin import costed_net, monthly_margin_columns, monthly_margin_sums
+from storeledger.operators.margin import (
+    costed_lines,
+    costed_net,
+    monthly_margin_columns,
+    monthly_margin_sums,
+    return_rate_columns,
+    return_rate_sums,
+)
+from storeledger.operators.sales import KEPT_EXCLUDED
 from storeledger.operators.rfm import metrics_columns
 from storeledger.operators.sales import net_sales_lines
 from storeledger.plans import writes
@@ -44,6 +52,27 @@ def stream_monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_margin_stream(spark, folder, _stock(spark, folder), REPORT_PERIOD, paths)
 
 
+def return_rate_stream(
+    spark: SparkSession, landing: str, stock: DataFrame, period: Period, paths: StreamPaths
+) -> DataFrame:
+    """Return rates per category and month, kept current from the line stream.
+
+    The state is four counters per category and month; each micro-batch
+    rewrites the small result table with every group.
+    """
+    lines = stream_table(spark, landing, "order_items")
+    sums = return_rate_sums(costed_lines(lines, stock, period, KEPT_EXCLUDED))
+    table = paths.table("return_rate_by_category_month")
+    complete_to_table(sums, return_rate_columns, paths.checkpoint(), table)
+    return spark.read.parquet(table).orderBy("year", "month", "product_category")
+
+
+def stream_return_rate_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2025 return-rate report per category and month, from the line stream."""
+    paths = StreamPaths(spark, "stream_return_rate_by_category_month", folder)
+    return return_rate_stream(spark, folder, _stock(spark, folder), REPORT_PERIOD, paths)
+
+
 def daily_net_revenue_stream(
     spark: SparkSession, landing: str, stock: DataFrame, paths: StreamPaths
 ) -> DataFrame:

@@ -79,6 +79,23 @@ def test_rfm_metrics_stream(spark, sf001, landing):
     same(out, jobs.rfm_metrics(spark, sf001))
 
 
+def test_return_rate_stream(spark, sf001, landing):
+    paths = StreamPaths(spark, "test_return_rate", landing)
+    stock = read_table(spark, sf001, "inventory_items")
+    for _ in land(sf001, "order_items", landing, parts=4):
+        out = reports.return_rate_stream(spark, landing, stock, jobs.REPORT_PERIOD, paths)
+    same(out, jobs.return_rate_by_category_month(spark, sf001))
+
+
+def test_return_rate_stream_odd_rows(spark, landing):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    paths = StreamPaths(spark, "test_return_rate_odd", landing)
+    stock = read_table(spark, odd, "inventory_items")
+    for _ in land(odd, "order_items", landing, parts=2):
+        out = reports.return_rate_stream(spark, landing, stock, jobs.REPORT_PERIOD, paths)
+    same(out, jobs.return_rate_by_category_month(spark, odd))
+
+
 def test_sell_through_stream(spark, sf001, landing):
     paths = StreamPaths(spark, "test_sell_through", landing)
     for _ in land(sf001, "inventory_items", landing):
