@@ -468,31 +468,51 @@ def rfm_monthly_snapshots(
     """Segment sizes at every month start from ``first`` to ``last``.
 
     Each snapshot A segments customers over net lines in the trailing
-    ``window_months`` before A. Lines are first reduced to one row per
-    (user, order, month); each such row then fans out to the at most
-    ``window_months`` snapshots whose window holds its month, and a single
-    aggregation computes every snapshot at once instead of one scan each.
+    ``window_months`` before A. Lines are reduced to one row per (user,
+    order, month). A distinct order must count once per snapshot even when
+    its lines span months, so each (order, month) row owns the snapshots
+    from the month after it up to its order's next month (or the end of its
+    window): those ranges never overlap. Rows then collapse to (user,
+    month, end of ownership), which keeps a customer with a huge number of
+    orders at a few rows per month, and only those rows fan out to the at
+    most ``window_months`` snapshots that see them. One aggregation then
+    computes every snapshot at once.
     """
     from storeledger.functions.calendar import add_months
 
     c = config or RfmConfig()
     span = Period(add_months(first.replace(day=1), -window_months), add_months(last.replace(day=1), 1))
     lines = net_sales_lines(sales, span).where(F.col("user_id").isNotNull())
-    monthly = lines.groupBy(
+    per_order = lines.groupBy(
         "user_id", "order_id", month_start(lines, "created_at").alias("_m")
     ).agg(
         F.max(utc_date(lines, "created_at")).alias("_last"),
         F.sum(cents("sale_price")).alias("_spend"),
     )
-    snapshots = F.sequence(
-        F.add_months("_m", 1), F.add_months("_m", window_months), F.expr("INTERVAL 1 MONTH")
+    horizon = F.add_months("_m", window_months)
+    following = Window.partitionBy("user_id", "order_id").orderBy("_m")
+    owned = per_order.select(
+        "user_id",
+        "_m",
+        "_last",
+        "_spend",
+        F.least(F.lead("_m").over(following), horizon).alias("_end"),
+        F.col("order_id").isNotNull().cast("long").alias("_n"),
+    )
+    per_month = owned.groupBy("user_id", "_m", "_end").agg(
+        F.max("_last").alias("_last"),
+        F.sum("_spend").alias("_spend"),
+        F.sum("_n").alias("_n"),
     )
-    fanned = monthly.select("*", F.explode(snapshots).alias("as_of")).where(
+    snapshots = F.sequence(F.add_months("_m", 1), horizon, F.expr("INTERVAL 1 MONTH"))
+    fanned = per_month.select("*", F.explode(snapshots).alias("as_of")).where(
         (F.col("as_of") >= F.lit(first)) & (F.col("as_of") <= F.lit(last))
     )
     per_user = fanned.groupBy("as_of", "user_id").agg(
         F.max("_last").alias("_last"),
-        F.count_distinct("order_id").alias("frequency"),
+        F.sum(F.when(F.col("as_of") <= F.col("_end"), F.col("_n")).otherwise(F.lit(0))).alias(
+            "frequency"
+        ),
         F.sum("_spend").alias("spend_c"),
     )
     metrics = per_user.withColumn(

@@ -206,3 +206,42 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         rfm.rfm_segments(sales.repartition(11), YEAR, AS_OF)
     ).collect()
     assert c == d
+
+
+def test_monthly_snapshots_match_one_segmentation_per_month(spark):
+    # Made-up lines: orders whose lines fall in months 1, 11, 12, 13 and 20
+    # apart, lines without an order id or user, and one customer with many
+    # orders in the same months.
+    rows = []
+    spans = [(at(2024, 3, 5), at(2024, 4, 2)), (at(2024, 2, 1), at(2025, 1, 31)),
+             (at(2024, 5, 9), at(2025, 5, 9)), (at(2024, 6, 30, 23, 59, 59), at(2025, 7, 1)),
+             (at(2023, 11, 15), at(2025, 7, 20))]
+    for k, (a, b) in enumerate(spans):
+        rows.append((len(rows), 100 + k, 1 + k % 2, 1, "Complete", a, None, 25.0 + k))
+        rows.append((len(rows), 100 + k, 1 + k % 2, 1, "Shipped", b, None, 40.0))
+    for k in range(40):
+        when = at(2025, 1 + k % 12, 1 + k % 28, k % 24)
+        rows.append((len(rows), 500 + k % 30, 7, 1, "Complete", when, None, 10.0 + k))
+    rows.append((len(rows), None, 3, 1, "Complete", at(2025, 2, 2), None, 99.0))
+    rows.append((len(rows), None, 3, 1, "Complete", at(2025, 9, 2), None, 1.0))
+    rows.append((len(rows), 900, None, 1, "Complete", at(2025, 2, 2), None, 5.0))
+    rows.append((len(rows), 901, 4, 1, "Cancelled", at(2025, 2, 2), None, 5.0))
+    rows.append((len(rows), 902, 5, 1, "Complete", at(2025, 12, 31, 23, 59, 59), None, 300.0))
+    df = spark.createDataFrame(rows, SALES_DDL)
+
+    from storeledger.functions.calendar import add_months
+
+    first, last = dt.date(2024, 1, 1), dt.date(2026, 1, 1)
+    got = {
+        (r.as_of, r.segment): r.customers
+        for r in rfm.rfm_monthly_snapshots(df, first, last).collect()
+    }
+    want = {}
+    month = first
+    while month <= last:
+        window = Period(add_months(month, -12), month)
+        seg = rfm.rfm_segments(df.where(F.col("user_id").isNotNull()), window, month)
+        for r in seg.groupBy("segment").count().collect():
+            want[(month, r.segment)] = r["count"]
+        month = add_months(month, 1)
+    assert got == want
