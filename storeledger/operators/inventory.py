@@ -244,17 +244,25 @@ def center_sell_through(
     """Sell-through and dead stock value per distribution centre.
 
     Units whose centre is NULL or unknown form one row with NULL id and name.
-    The centre table is a dimension; Spark broadcasts it when its measured
-    size is under the broadcast threshold and shuffles otherwise.
+    Units are counted per centre id before the centre table is joined, so
+    a centre holding most of the stock is one partial aggregate per task,
+    and the join (broadcast or shuffled, as Spark measures it) sees one row
+    per centre id. A centre id listed twice counts its units under each of
+    its rows, as a join of the units themselves would.
     """
     units = received_in(stock, period)
-    dims = centers.select(F.col("id").alias("center_id"), F.col("name").alias("center_name"))
-    joined = units.join(dims, units["product_distribution_center_id"] == dims["center_id"], "left")
     sold = F.col("sold_at").isNotNull()
+    per_id = units.groupBy(F.col("product_distribution_center_id").alias("_cid")).agg(
+        F.count(F.lit(1)).alias("_stocked"),
+        F.count_if(sold).alias("_sold"),
+        F.sum(F.when(~sold, cents("cost")).otherwise(F.lit(0))).alias("_dead"),
+    )
+    dims = centers.select(F.col("id").alias("center_id"), F.col("name").alias("center_name"))
+    joined = per_id.join(dims, per_id["_cid"] == dims["center_id"], "left")
     agg = joined.groupBy("center_id", "center_name").agg(
-        F.count(F.lit(1)).alias("total_stocked"),
-        F.count_if(sold).alias("units_sold"),
-        F.sum(F.when(~sold, cents("cost")).otherwise(F.lit(0))).alias("_dead_c"),
+        F.sum("_stocked").alias("total_stocked"),
+        F.sum("_sold").alias("units_sold"),
+        F.sum("_dead").alias("_dead_c"),
     )
     return agg.select(
         "center_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -245,3 +246,38 @@ def test_monthly_snapshots_match_one_segmentation_per_month(spark):
             want[(month, r.segment)] = r["count"]
         month = add_months(month, 1)
     assert got == want
+
+
+def test_center_sell_through_matches_unit_level_join(spark):
+    # Made-up centres: id 2 is listed twice under different names, id 9 is
+    # unknown, and one unit has no centre.
+    centers = spark.createDataFrame(
+        [(1, "North"), (2, "East"), (2, "East annex"), (3, "Empty")], "id bigint, name string"
+    )
+    units = []
+    for k in range(30):
+        centre = [1, 1, 1, 2, 9, None][k % 6]
+        sold = at(2025, 6, 1) if k % 3 == 0 else None
+        cost = None if k == 7 else 1.005 + k
+        units.append((k, centre, at(2025, 1 + k % 12, 3), sold, cost))
+    units.append((99, 1, at(2024, 12, 31, 23, 59, 59), None, 50.0))
+    stock = spark.createDataFrame(
+        units,
+        "id bigint, product_distribution_center_id bigint, created_at timestamp, "
+        "sold_at timestamp, cost double",
+    )
+    got = sorted((tuple(r) for r in inventory.center_sell_through(stock, centers, YEAR).collect()), key=repr)
+
+    in_year = stock.where((F.col("created_at") >= at(2025, 1, 1)) & (F.col("created_at") < at(2026, 1, 1)))
+    dims = centers.select(F.col("id").alias("center_id"), F.col("name").alias("center_name"))
+    flat = in_year.join(dims, in_year["product_distribution_center_id"] == dims["center_id"], "left")
+    want = []
+    for r in flat.groupBy("center_id", "center_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("sold_at").isNotNull()).alias("s"),
+        F.sum(F.when(F.col("sold_at").isNull(), F.round(F.col("cost") * 100).cast("long")).otherwise(0)).alias("d"),
+    ).collect():
+        pct = float(Decimal(100 * r.s / r.n).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        want.append((r.center_id, r.center_name, r.n, r.s, pct, (r.d or 0) / 100))
+    assert got == sorted(want, key=repr)
+    assert {(r[0], r[1]) for r in got} == {(1, "North"), (2, "East"), (2, "East annex"), (None, None)}
