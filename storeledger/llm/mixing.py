@@ -100,47 +100,78 @@ def _thresholds(places: DataFrame, targets: DataFrame) -> DataFrame:
     return borders
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
-    """How much of every document the mix takes.
-
-    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its
-    source), ``copies`` (whole copies taken), ``cut_words`` (words from the
-    start of one more copy) and ``taken`` (all words taken). At most one
-    document per source is cut, the one at its border, so that the source meets
-    its target to the word. A target above a source's size takes every document
-    once or twice before the threshold decides on another copy. Null and empty
-    texts have size 0; rows that repeat an id share one place and are cut or
-    taken alike. Reruns choose the same documents.
-    """
-    place = F.xxhash64(F.coalesce("doc_id", F.lit(-1)).cast("long"))
-    places = stored(
-        docs.select("doc_id", "source", word_count("text").alias("size"), place.alias("place")),
-        "places",
-    )
+def _place(doc_id: str) -> Column:
+    return F.xxhash64(F.coalesce(doc_id, F.lit(-1)).cast("long"))
+
+
+def measured(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` in words and ``place``, kept on storage."""
+    size = word_count("text").alias("size")
+    return stored(docs.select("doc_id", "source", size, _place("doc_id").alias("place")), "places")
+
+
+def source_borders(places: DataFrame) -> DataFrame:
+    """One row per source: its target, whole copies, border and words due there."""
     targets = source_targets(places)
     whole = F.floor(F.round("target") / F.greatest("source_size", F.lit(1)))
     targets = targets.withColumn("copies", whole).withColumn(
         "due", F.round("target").cast("long") - F.col("copies") * F.col("source_size")
     )
-    borders = _thresholds(places, stored(targets, "targets"))
+    return _thresholds(places, stored(targets, "targets"))
+
+
+def with_share(docs: DataFrame, borders: DataFrame, size: Column) -> DataFrame:
+    """``docs`` with a struct ``share``: how much of each document the mix takes.
+
+    Its fields are ``source_size`` and ``target`` (of the source), ``copies``
+    (whole copies taken) and ``cut_words`` (words from the start of one more
+    copy). At most one document per source is cut, the one at its border, so
+    that the source meets its target to the word. A target above a source's
+    size takes every document once or twice before the threshold decides on
+    another copy. Empty texts have size 0; rows that repeat an id are treated
+    alike. Reruns choose the same documents.
+    """
     # Places are unsigned: flipping the top bit makes signed comparison agree.
     lowest = F.lit(-(2**63))
-    ahead = (F.col("due") > 0) & (
-        F.col("place").bitwiseXOR(lowest) < F.col("border").bitwiseXOR(lowest)
+    place = _place("doc_id")
+    due, border = F.col("_border.due"), F.col("_border.border")
+    ahead = (due > 0) & (place.bitwiseXOR(lowest) < border.bitwiseXOR(lowest))
+    at_border = (due > 0) & (place == border)
+    share = F.struct(
+        F.col("_border.source_size").alias("source_size"),
+        F.col("_border.target").alias("target"),
+        (F.col("_border.copies") + F.when(ahead, 1).otherwise(0)).alias("copies"),
+        F.when(at_border, F.least(due, size)).otherwise(F.lit(0)).cast("long").alias("cut_words"),
     )
-    at_border = (F.col("due") > 0) & (F.col("place") == F.col("border"))
-    cut = F.when(at_border, F.least("due", "size")).otherwise(F.lit(0))
-    return (
-        places.join(borders, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("copies", F.col("copies") + F.when(ahead, 1).otherwise(0))
-        .withColumn("cut_words", cut)
-        .select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            "copies",
-            "cut_words",
-            (F.col("copies") * F.col("size") + F.col("cut_words")).alias("taken"),
-        )
+    rows = borders.select(F.struct(*borders.columns).alias("_border"))
+    return docs.join(rows, F.col("source").eqNullSafe(F.col("_border.of"))).select(
+        *[docs[name] for name in docs.columns], share.alias("share")
+    )
+
+
+def mix_sources(docs: DataFrame) -> DataFrame:
+    """What the mix takes of every document, in words.
+
+    Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``copies``,
+    ``cut_words`` and ``taken`` (all words taken, repeats counted).
+    """
+    places = measured(docs)
+    shared = with_share(places, source_borders(places), F.col("size"))
+    taken = F.col("copies") * F.col("size") + F.col("cut_words")
+    return shared.select("doc_id", "size", "share.*").withColumn("taken", taken)
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: rows of ``docs``, repeated or left out as it asks.
+
+    All columns stay; the text of a cut copy ends after its last taken word.
+    """
+    shared = with_share(docs, source_borders(measured(docs)), word_count("text"))
+    cut = F.col("share.cut_words")
+    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    start = F.array_join(F.slice(pieces, F.lit(1), cut.cast("int")), "")
+    copies = F.concat(
+        F.array_repeat("text", F.col("share.copies").cast("int")),
+        F.when(cut > 0, F.array(start)).otherwise(F.array()),
     )
+    return shared.withColumn("text", F.explode(copies)).select(*docs.columns)

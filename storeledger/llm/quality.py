@@ -8,13 +8,14 @@ The ratio also grows with length, so every length has its own band.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from storeledger.llm.words import map_rows, utf8, window_hashes, word_hashes
+from storeledger.llm.words import utf8, window_hashes, word_hashes
 
 SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -28,10 +29,9 @@ CHUNK_BYTES = 4096
 # A text goes if more than this share of its chunks lies outside the band.
 MAX_BAD_CHUNKS = 0.3
 
-SCHEMA = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, base_failed boolean, ratio double, n_chunks long, "
-    "n_bad_chunks long, kept boolean"
+VERDICT = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "base_failed boolean, ratio double, n_chunks long, n_bad_chunks long, kept boolean"
 )
 
 
@@ -67,37 +67,49 @@ def in_band(size: int, packed: int) -> bool:
     return least <= size / packed <= most
 
 
+def judge(text: bytes) -> tuple:
+    """Counts, compression ratio and verdict of one text, as in ``VERDICT``."""
+    words = text.split()
+    repeats = repeated_words(words)
+    failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
+    packer = zstandard.ZstdCompressor(level=3)
+    packed = len(packer.compress(text))
+    chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)]
+    bad = sum(not in_band(len(chunk), len(packer.compress(chunk))) for chunk in chunks)
+    fits = in_band(len(text), packed) and bad <= MAX_BAD_CHUNKS * len(chunks)
+    return (
+        len(words),
+        len(text.translate(None, SPACE).decode("utf-8", "replace")),
+        len(text) - len(text.translate(None, SYMBOLS)),
+        duplicate_lines(text),
+        repeats,
+        failed,
+        len(text) / packed,
+        len(chunks),
+        bad,
+        fits and not failed,
+    )
+
+
+def quality(text: str) -> Column:
+    """Struct of ``VERDICT`` for a text column.
+
+    A null, empty or blank text has no words and fails the base rules.
+    """
+
+    @F.pandas_udf(VERDICT)
+    def verdicts(texts: pd.Series) -> pd.DataFrame:
+        names = [field.split()[0] for field in VERDICT.split(", ")]
+        return pd.DataFrame([judge(text or b"") for text in texts], columns=names)
+
+    return verdicts(utf8(text))
+
+
 def score_quality(docs: DataFrame) -> DataFrame:
-    """Counts, compression ratio and verdict for every document.
+    """``doc_id`` and the verdict's columns for every row of ``docs``."""
+    return docs.select("doc_id", quality("text").alias("verdict")).select("doc_id", "verdict.*")
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null,
-    empty or blank text has no words and fails the base rules. Equal rows get
-    equal results; an empty table gives no rows.
-    """
 
-    def rows_of(text: bytes | None, doc_id: int | None) -> Iterator[tuple]:
-        text = text or b""
-        words = text.split()
-        repeats = repeated_words(words)
-        failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
-        bare = text.translate(None, SPACE)
-        packer = zstandard.ZstdCompressor(level=3)
-        packed = len(packer.compress(text))
-        chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)]
-        bad = sum(not in_band(len(c), len(packer.compress(c))) for c in chunks)
-        fits = in_band(len(text), packed) and bad <= MAX_BAD_CHUNKS * len(chunks)
-        yield (
-            doc_id,
-            len(words),
-            len(bare.decode("utf-8", "replace")),
-            len(text) - len(text.translate(None, SYMBOLS)),
-            duplicate_lines(text),
-            repeats,
-            failed,
-            len(text) / packed,
-            len(chunks),
-            bad,
-            fits and not failed,
-        )
-
-    return map_rows(docs.select(utf8("text"), "doc_id"), SCHEMA, rows_of)
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass, with all their columns."""
+    return docs.filter(quality("text")["kept"])
