@@ -120,33 +120,33 @@ def source_borders(places: DataFrame) -> DataFrame:
     return _thresholds(places, stored(targets, "targets"))
 
 
-def with_share(docs: DataFrame, borders: DataFrame, size: Column) -> DataFrame:
+def with_share(docs: DataFrame, borders: DataFrame) -> DataFrame:
     """``docs`` with a struct ``share``: how much of each document the mix takes.
 
-    Its fields are ``source_size`` and ``target`` (of the source), ``copies``
-    (whole copies taken) and ``cut_words`` (words from the start of one more
-    copy). At most one document per source is cut, the one at its border, so
-    that the source meets its target to the word. A target above a source's
-    size takes every document once or twice before the threshold decides on
-    another copy. Empty texts have size 0; rows that repeat an id are treated
-    alike. Reruns choose the same documents.
+    ``docs`` needs ``doc_id``, ``source`` and ``size``. The fields of ``share``
+    are ``source_size`` and ``target`` (of the source), ``copies`` (whole copies
+    taken) and ``cut_words`` (words from the start of one more copy). At most
+    one document per source is cut, the one at its border, so that the source
+    meets its target to the word. A target above a source's size takes every
+    document once or twice before the threshold decides on another copy. Empty
+    texts have size 0; rows that repeat an id are treated alike. Reruns choose
+    the same documents.
     """
     # Places are unsigned: flipping the top bit makes signed comparison agree.
     lowest = F.lit(-(2**63))
     place = _place("doc_id")
-    due, border = F.col("_border.due"), F.col("_border.border")
+    due, border = F.col("due"), F.col("border")
     ahead = (due > 0) & (place.bitwiseXOR(lowest) < border.bitwiseXOR(lowest))
     at_border = (due > 0) & (place == border)
+    cut = F.when(at_border, F.least(due, "size")).otherwise(F.lit(0)).cast("long")
     share = F.struct(
-        F.col("_border.source_size").alias("source_size"),
-        F.col("_border.target").alias("target"),
-        (F.col("_border.copies") + F.when(ahead, 1).otherwise(0)).alias("copies"),
-        F.when(at_border, F.least(due, size)).otherwise(F.lit(0)).cast("long").alias("cut_words"),
-    )
-    rows = borders.select(F.struct(*borders.columns).alias("_border"))
-    return docs.join(rows, F.col("source").eqNullSafe(F.col("_border.of"))).select(
-        *[docs[name] for name in docs.columns], share.alias("share")
+        "source_size",
+        "target",
+        (F.col("copies") + F.when(ahead, 1).otherwise(0)).alias("copies"),
+        cut.alias("cut_words"),
     )
+    joined = docs.join(borders, F.col("source").eqNullSafe(F.col("of")))
+    return joined.select(*docs.columns, share.alias("share"))
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     ``cut_words`` and ``taken`` (all words taken, repeats counted).
     """
     places = measured(docs)
-    shared = with_share(places, source_borders(places), F.col("size"))
+    shared = with_share(places, source_borders(places))
     taken = F.col("copies") * F.col("size") + F.col("cut_words")
     return shared.select("doc_id", "size", "share.*").withColumn("taken", taken)
 
@@ -166,7 +166,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     All columns stay; the text of a cut copy ends after its last taken word.
     """
-    shared = with_share(docs, source_borders(measured(docs)), word_count("text"))
+    rows = docs.select(
+        "doc_id", "source", "text", word_count("text").alias("size"), F.struct("*").alias("row")
+    )
+    shared = with_share(rows, source_borders(measured(docs)))
     cut = F.col("share.cut_words")
     pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     start = F.array_join(F.slice(pieces, F.lit(1), cut.cast("int")), "")
@@ -174,4 +177,5 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         F.array_repeat("text", F.col("share.copies").cast("int")),
         F.when(cut > 0, F.array(start)).otherwise(F.array()),
     )
-    return shared.withColumn("text", F.explode(copies)).select(*docs.columns)
+    taken = shared.select("row", F.explode(copies).alias("text"))
+    return taken.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -95,7 +95,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     exact copies costs no comparisons. Within a band, members are first
     compared with its smallest member; only those that are still in different
     groups afterwards are compared with each other. Repeated rows of one id get
-    the same result.
+    the same result; rows without an id join groups but never link others.
     """
     profiles = stored(set_profiles(docs), "profiles")
     firsts = profiles.groupBy("set_name").agg(F.min("doc_id").alias("first_id"))
@@ -145,5 +145,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
-        (F.col("doc_id") == component).alias("kept"),
+        F.col("doc_id").eqNullSafe(component).alias("kept"),
     )

@@ -4,9 +4,8 @@ Texts are recompressed: in every pass, runs of one symbol and then pairs of
 neighbours are replaced by new symbols. A new symbol's name is a hash of its
 parts, so all tasks give the same name to the same words without exchanging
 a dictionary, and equal passages end up with equal symbols inside, whatever
-surrounds them. A passage that occurs twice therefore shares its symbols; one
-shuffle of them shows which windows can repeat at all, and only those are
-compared with each other.
+surrounds them. A passage that occurs twice therefore shares its symbols: they
+show which windows can repeat at all, and only those are compared.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.llm.tables import stored
 from storeledger.llm.words import joined, map_rows, mixed, utf8, window_hashes, word_hashes
 
 WINDOW_WORDS = 20
@@ -86,51 +86,60 @@ def _words(text: bytes | None) -> np.ndarray:
 
 
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, starts)``: windows whose words also start earlier in the corpus.
+    """``(doc_id, starts)``: windows whose words also stand in a document of
+    smaller id. Repeats inside one document need no other and aren't listed.
 
-    Earlier means a smaller id, or a smaller position in the same document.
+    Groups are only ever counted or reduced to their smallest id before they
+    are joined, so a passage found in a third of all documents is never
+    gathered in one task.
     """
 
-    def anchors_of(doc_id: int | None, text: bytes | None) -> Iterator[tuple]:
-        anchor, windows = anchors(_words(text), length)
-        if not len(anchor):
-            return
-        found = np.unique(anchor)
-        distinct, times = np.unique(windows, return_counts=True)
-        twice = np.isin(found, anchor[np.isin(windows, distinct[times > 1])])
-        for name, again in zip(found.view(np.int64).tolist(), twice.tolist(), strict=True):
-            yield name, doc_id, again
-
-    names = map_rows(texts, "name long, doc_id long, twice boolean", anchors_of)
-    everywhere = Window.partitionBy("name")
-    repeated = (
-        names.withColumn("documents", F.count("*").over(everywhere))
-        .filter("twice or documents > 1")
-        .groupBy("doc_id")
-        .agg(F.collect_set("name").alias("names"))
-    )
+    def anchors_of(doc_id: int, text: bytes | None) -> Iterator[tuple]:
+        anchor, _ = anchors(_words(text), length)
+        for name in np.unique(anchor).view(np.int64).tolist():
+            yield name, doc_id
+
+    texts = texts.filter("doc_id is not null")
+    names = stored(map_rows(texts, "name long, doc_id long", anchors_of), "anchors")
+    shared = names.groupBy("name").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    repeated = names.join(shared.filter("a < b").select("name"), "name")
+    repeated = repeated.groupBy("doc_id").agg(F.collect_list("name").alias("names"))
 
-    def windows_of(doc_id: int | None, text: bytes | None, names: list[int]) -> Iterator[tuple]:
+    def windows_of(doc_id: int, text: bytes | None, names: list[int]) -> Iterator[tuple]:
         anchor, windows = anchors(_words(text), length)
         chosen = np.flatnonzero(np.isin(anchor, np.array(names, np.int64).view(np.uint64)))
-        a, w = anchor[chosen].view(np.int64).tolist(), windows[chosen].view(np.int64).tolist()
-        for name, window, start in zip(a, w, chosen.tolist(), strict=True):
-            yield name, window, doc_id, start
-
-    candidates = map_rows(
-        texts.join(repeated, "doc_id").select("doc_id", "text", "names"),
-        "name long, window long, doc_id long, start int",
-        windows_of,
+        distinct, first = np.unique(windows[chosen], return_index=True)
+        starts = chosen[first].tolist()
+        for window, start in zip(distinct.view(np.int64).tolist(), starts, strict=True):
+            yield window, doc_id, start
+
+    candidates = stored(
+        map_rows(
+            texts.join(repeated, "doc_id").select("doc_id", "text", "names"),
+            "window long, doc_id long, start int",
+            windows_of,
+        ),
+        "windows",
     )
-    earlier = Window.partitionBy("window", "name").orderBy("doc_id", "start")
+    firsts = candidates.groupBy("window").agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    )
+    firsts = firsts.filter("first_id < last_id").select("window", "first_id")
     return (
-        candidates.withColumn("place", F.row_number().over(earlier))
-        .filter("place > 1")
+        candidates.join(firsts, "window")
+        .filter("first_id < doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"))
     )
 
 
+def _seen_before(windows: np.ndarray) -> np.ndarray:
+    """Positions of windows that also start earlier in the same text."""
+    again = np.ones(len(windows), bool)
+    again[np.unique(windows, return_index=True)[1]] = False
+    return np.flatnonzero(again)
+
+
 def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """Remove every word inside a window of ``length`` words that also starts
     earlier in the corpus; the first occurrence of a passage stays.
@@ -138,8 +147,8 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_removed``, the kept ``text`` (words
     joined by single spaces, UTF-8 bytes) and its ``kept_sha256``. Windows are
     judged on the texts as given. Null, empty and short texts lose nothing.
-    ``doc_id`` should be unique; rows that repeat an id are read as one more
-    copy of the text and get the same removals.
+    ``doc_id`` should be unique: rows that repeat an id don't count as earlier
+    than each other, and rows without one only lose what they repeat themselves.
     """
     texts = docs.select("doc_id", utf8("text"))
     repeats = repeated_windows(texts, length)
@@ -147,10 +156,12 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     def rows_of(doc_id: int | None, text: bytes | None, starts: list[int] | None) -> Iterator[tuple]:
         words = (text or b"").split()
         kept = words
-        if starts:
+        own = _seen_before(window_hashes(word_hashes(words), length))
+        gone = np.union1d(own, np.array(starts or [], np.int64))
+        if len(gone):
             cover = np.zeros(len(words) + 1, np.int64)
-            np.add.at(cover, starts, 1)
-            np.add.at(cover, np.array(starts) + length, -1)
+            cover[gone] += 1
+            cover[gone + length] -= 1
             kept = [words[i] for i in np.flatnonzero(np.cumsum(cover)[:-1] == 0)]
         left = b" ".join(kept)
         yield doc_id, len(words), len(words) - len(kept), left, hashlib.sha256(left).hexdigest()

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.llm.words import joined, map_rows, utf8, word_hashes
+from storeledger.llm.words import joined, map_rows, mixed, utf8, word_hashes
 
 # Size of the weight table; also the bound of what is sent to every executor.
 FEATURE_BITS = 20
@@ -23,20 +23,24 @@ MAX_TRAINING_ROWS = 10_000
 EPOCHS = 10
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.1
 THRESHOLD = 0.3
-_STRIP = b".,;:!?\"'()[]{}"
+_STRIP = b".,;:!?\"'()[]{}*#$%&"
+# Besides whole words, their first bytes: inflected and compound forms of an
+# insult share a stem.
+STEM_BYTES = (5, 7)
 _SKIP = np.uint64(0x632BE59BD9B4E019)
 
 
 def features(text: bytes | None) -> np.ndarray:
-    """Distinct hashed words, word pairs and pairs with one word between.
+    """Distinct hashed words, stems, word pairs and pairs with one word between.
 
     Words are lower-cased and lose punctuation at their ends. Slot 0 is the
     constant term, which is all that an empty text has.
     """
-    words = word_hashes([w.strip(_STRIP) for w in (text or b"").lower().split()])
-    found = np.concatenate(
-        [words, joined(words[:-1], words[1:]), joined(words[:-2] ^ _SKIP, words[2:])]
-    )
+    plain = [word.strip(_STRIP) for word in (text or b"").lower().split()]
+    words = word_hashes(plain)
+    stems = [mixed(word_hashes([w[:n] for w in plain]) + np.uint64(n)) for n in STEM_BYTES]
+    pairs = [joined(words[:-1], words[1:]), joined(words[:-2] ^ _SKIP, words[2:])]
+    found = np.concatenate([words, *stems, *pairs])
     slots = (found >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
     return np.unique(np.append(slots, 0))
 
