@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.components import component_roots
 from storeledger.llm.tables import stored
-from storeledger.llm.words import map_rows, mixed, utf8, window_hashes, word_hashes
+from storeledger.llm.words import map_rows, map_to_arrays, mixed, utf8, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
@@ -85,6 +85,39 @@ def verified_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_rows(both.select("a", "b", "text_a", "text_b"), "a long, b long", rows_of)
 
 
+def _apart(banded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows of ``banded`` in bands whose members aren't all in one group yet,
+    with the ``root`` of each member's group."""
+    rooted = banded.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+        *banded.columns, F.coalesce("root", "doc_id").alias("root")
+    )
+    bands = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return rooted.join(bands.filter("low < high").select("band"), "band")
+
+
+def _with_common(banded: DataFrame, texts: DataFrame) -> DataFrame:
+    """``banded`` with ``common``: how many shingles of a document occur in any
+    other document of ``banded``. It can't share more with any of them."""
+
+    def elements(doc_id: int, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        own = shingles(text)
+        return own.view(np.int64), np.full(len(own), doc_id)
+
+    members = texts.join(banded.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
+    found = map_to_arrays(members, "element long, doc_id long", elements)
+    lonely = found.groupBy("element").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")
+    )
+    lonely = lonely.filter("doc_id = last_id").groupBy("doc_id").agg(F.count("*").alias("alone"))
+    rows = banded.join(lonely, "doc_id", "left")
+    return rows.select(*banded.columns, (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
+def _can_match(common: str, size: str, other_size: str) -> str:
+    """SQL: whether sets of these sizes with ``common`` shared elements are similar."""
+    return f"100 * {common} >= {SIMILAR_PERCENT} * ({size} + {other_size} - {common})"
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose shingle sets overlap by 85 % or more, directly or
     through others.
@@ -92,10 +125,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (smallest id of the
     group) and ``kept`` (whether the document is that one). Null and empty
     texts stand alone. Equal sets count once from the start, so a group of
-    exact copies costs no comparisons. Within a band, members are first
-    compared with its smallest member; only those that are still in different
-    groups afterwards are compared with each other. Repeated rows of one id get
-    the same result; rows without an id join groups but never link others.
+    exact copies costs no comparisons. Repeated rows of one id get the same
+    result; rows without an id join groups but never link others.
+
+    Within a band, members are first compared with its smallest member, then
+    those still apart with its most typical one (fewest shingles that nobody
+    shares). Pairs are formed only of what is left after that and shares enough
+    shingles with others to be similar to anything at all.
     """
     profiles = stored(set_profiles(docs), "profiles")
     firsts = profiles.groupBy("set_name").agg(F.min("doc_id").alias("first_id"))
@@ -108,37 +144,47 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "size")).alias("lead"), F.count("*").alias("members")
     )
     shared = stored(banded.join(leads.filter("members > 1").drop("members"), "band"), "bands")
-
-    close = f"100 * least(size, {{0}}) >= {SIMILAR_PERCENT} * greatest(size, {{0}})"
-    led = (
+    tried = (
         shared.filter("doc_id <> lead.doc_id")
-        .filter(close.format("lead.size"))
+        .filter(_can_match("least(size, lead.size)", "size", "lead.size"))
         .select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b"))
         .distinct()
     )
     members = shared.select("doc_id").distinct()
-    texts = stored(docs.select("doc_id", utf8("text")).join(members, "doc_id"), "texts")
-    texts = texts.dropDuplicates(["doc_id"])
-    links = stored(verified_links(led, texts), "links")
-    roots = component_roots(links)
-
-    apart = shared.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "doc_id", "size", F.coalesce("root", "doc_id").alias("root")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text"))
+    texts = stored(texts.join(members, "doc_id"), "texts").dropDuplicates(["doc_id"])
+    roots = component_roots(stored(verified_links(tried, texts), "links"))
+
+    left = stored(_apart(shared.drop("lead"), roots), "apart")
+    left = stored(_with_common(left.drop("root"), texts), "apart")
+    typical = left.groupBy("band").agg(
+        F.min("size").alias("smallest"),
+        F.min(F.struct((F.col("size") - F.col("common")).alias("alone"), "doc_id", "size")).alias("typical"),
     )
-    mixed_bands = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    apart = stored(apart.join(mixed_bands.filter("low < high").select("band"), "band"), "apart")
-    others = apart.toDF("band", "b", "other_size", "other_root")
-    rest = (
-        apart.join(others, "band")
+    left = left.join(typical, "band")
+    left = left.filter(_can_match("common", "size", "greatest(smallest, common)"))
+    pairs = (
+        left.filter("doc_id <> typical.doc_id")
+        .filter(_can_match("least(common, typical.size)", "size", "typical.size"))
+        .select(F.least("doc_id", "typical.doc_id").alias("a"), F.greatest("doc_id", "typical.doc_id").alias("b"))
+        .distinct()
+        .join(tried, ["a", "b"], "left_anti")
+    )
+    roots = _linked(roots, stored(verified_links(pairs, texts), "links"))
+
+    left = stored(_apart(left.select("band", "doc_id", "size", "common"), roots), "apart")
+    own_bands = left.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
+    left = left.join(own_bands, "doc_id").select("band", "doc_id", "size", "common", "root", "bands")
+    others = left.toDF("band", "b", "other_size", "other_common", "other_root", "other_bands")
+    # A pair that shares several bands is formed in the first of them only.
+    pairs = (
+        left.join(others, "band")
         .filter("root < other_root")
-        .filter(close.format("other_size"))
+        .filter(_can_match("least(common, other_common)", "size", "other_size"))
+        .filter("band = array_min(array_intersect(bands, other_bands))")
         .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
-        .distinct()
-        .join(led, ["a", "b"], "left_anti")
     )
-    more = stored(verified_links(rest, texts), "links")
-    if not more.isEmpty():
-        roots = component_roots(links.union(more))
+    roots = _linked(roots, stored(verified_links(pairs, texts), "links"))
 
     component = F.coalesce("root", "first_id", "doc_id")
     return named.join(roots, F.col("first_id") == F.col("node"), "left").select(
@@ -147,3 +193,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"),
     )
+
+
+def _linked(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after groups that ``links`` connect have become one."""
+    if links.isEmpty():
+        return roots
+    return component_roots(roots.toDF("a", "b").union(links))
