@@ -21,7 +21,7 @@ Formula quirks kept on purpose, because they define the reports:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions import (
@@ -375,22 +375,14 @@ def category_revenue_growth(
     """Monthly net revenue per category against the previous calendar month.
 
     ``prev_revenue`` is NULL when the category had no row for the month just
-    before (a gap is not bridged). The previous month is found with an
-    equi-join on the aggregated table, which is small: categories × months.
+    before (a gap is not bridged). The window runs over the aggregated rows,
+    one per category and month.
     """
     lines = costed_net(sales, stock, period)
     monthly = _by_category_month(lines).agg(F.sum("price_c").alias("_rev"))
-    prev = monthly.select(
-        F.col("product_category").alias("_pc"),
-        F.add_months("month_start", 1).alias("_next"),
-        F.col("_rev").alias("_prev"),
-    )
-    joined = monthly.join(
-        prev,
-        monthly["product_category"].eqNullSafe(prev["_pc"])
-        & (monthly["month_start"] == prev["_next"]),
-        "left",
-    )
+    in_order = Window.partitionBy("product_category").orderBy("month_start")
+    adjacent = F.add_months(F.lag("month_start").over(in_order), 1) == F.col("month_start")
+    joined = monthly.withColumn("_prev", F.when(adjacent, F.lag("_rev").over(in_order)))
     return joined.select(
         "product_category",
         "month_start",

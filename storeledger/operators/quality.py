@@ -157,11 +157,13 @@ def status_text_profile(
 def orphan_sales_lines(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Distinct order lines whose stock unit is NULL or unknown, with a reason.
 
-    An anti-join against the stock ids: both sides shuffle on the unit id
-    (or the ids are broadcast when adaptive execution finds them small).
+    Lines with a unit id are anti-joined with the stock ids. Those without one
+    need no join, which would send them all to one task.
     """
     units = stock.select(F.col("id").alias("_unit_id"))
-    orphans = sales.join(units, sales["inventory_item_id"] == units["_unit_id"], "left_anti")
+    named = sales.where(F.col("inventory_item_id").isNotNull())
+    orphans = named.join(units, named["inventory_item_id"] == units["_unit_id"], "left_anti")
+    orphans = orphans.union(sales.where(F.col("inventory_item_id").isNull()))
     reason = F.when(F.col("inventory_item_id").isNull(), "no_unit_id").otherwise("unknown_unit")
     return (
         orphans.dropDuplicates(["id"])

@@ -82,8 +82,9 @@ def exact_percentiles(
     # Ranks wanted per group: for each quantile the lower and upper neighbour.
     wanted = []
     for i, q in enumerate(quantiles):
-        h = F.lit(float(q)) * (F.col("n") - 1).cast("double")
-        lo = F.floor(h).cast("long")
+        # Whole ten-thousandths, so that no rank is off by a rounding error.
+        h = F.lit(round(q * 10_000)) * (F.col("n") - 1)
+        lo = F.floor(h / 10_000).cast("long")
         hi = F.least(lo + 1, F.col("n") - 1)
         wanted.append(F.struct(F.lit(i).alias("qi"), F.lit(0).alias("side"), lo.alias("r"), h.alias("h")))
         wanted.append(F.struct(F.lit(i).alias("qi"), F.lit(1).alias("side"), hi.alias("r"), h.alias("h")))
@@ -110,7 +111,7 @@ def exact_percentiles(
         lo_v = F.max(F.when((F.col("qi") == i) & (F.col("side") == 0), F.col("_v")))
         hi_v = F.max(F.when((F.col("qi") == i) & (F.col("side") == 1), F.col("_v")))
         h = F.max(F.when(F.col("qi") == i, F.col("h")))
-        aggs.append((lo_v + (h - F.floor(h)) * (hi_v - lo_v)).alias(f"p{i}"))
+        aggs.append(((lo_v * 10_000 + (h % 10_000) * (hi_v - lo_v)) / 10_000).alias(f"p{i}"))
     return picked.groupBy(*by).agg(F.max("n").alias("n"), *aggs)
 
 

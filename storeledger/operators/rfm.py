@@ -30,7 +30,6 @@ from storeledger.functions import (
     cents,
     dollars,
     month_start,
-    rounded_double,
     rounded_ratio,
     utc_date,
 )
@@ -346,12 +345,17 @@ def rfm_percentiles(
     sales: DataFrame, period: Period | None, as_of: dt.date | None = None,
     quantiles: Sequence[float] = PERCENTILES,
 ) -> DataFrame:
-    """Exact interpolated percentiles of recency and monetary, for thresholds."""
+    """Exact interpolated percentiles of recency and monetary, for thresholds.
+
+    Values are interpolated as whole hundredths: a result that lies half-way
+    between two cents is then exact, and rounds away from zero.
+    """
     values = _metric_values(rfm_metrics_cents(sales, period, as_of))
+    values = values.withColumn("value", F.round(F.col("value") * 100))
     pct = exact_percentiles(values, "value", quantiles, by=["metric"])
     return pct.select(
         "metric",
-        *[rounded_double(F.col(f"p{i}"), 2).alias(f"p{int(round(q * 100))}") for i, q in enumerate(quantiles)],
+        *[(F.round(f"p{i}") / 100).alias(f"p{int(round(q * 100))}") for i, q in enumerate(quantiles)],
     ).orderBy(F.desc("metric"))
 
 
@@ -541,43 +545,21 @@ def active_customers_monthly(sales: DataFrame, period: Period | None = None) ->
 
 
 def active_customers_approx(
-    sales: DataFrame, stock: DataFrame, period: Period | None = None,
-    rsd: float = 0.01, exact_below: int = 200,
+    sales: DataFrame, stock: DataFrame, period: Period | None = None, log_entries: int = 13
 ) -> DataFrame:
     """Approximate distinct customers per month and category.
 
-    A HyperLogLog++ sketch per group keeps the shuffle at one small buffer
-    per group and task. Each line then learns its group's estimate (the
-    estimates form a table of groups, which adaptive execution broadcasts
-    once it has measured it), and a second aggregation counts distinct
-    users exactly, but only in groups estimated at ``exact_below`` or fewer:
-    other lines contribute a NULL, which partial aggregation collapses.
-    Small counts are therefore exact, large ones approximate.
+    A theta sketch per group holds up to ``2**log_entries`` hashed customers, so
+    counts below that are exact and larger ones within about 2 %. The shuffle
+    carries one bounded sketch per group and task.
     """
     lines = costed_net(sales, stock, period)
-    lines = lines.withColumn("month_start", month_start(lines, "created_at"))
-    keys = ["month_start", "product_category"]
-    approx = lines.groupBy(*keys).agg(F.approx_count_distinct("user_id", rsd).alias("_approx"))
-    est = approx.withColumnsRenamed({"month_start": "_am", "product_category": "_ac"})
-    tagged = lines.join(
-        est,
-        lines["month_start"].eqNullSafe(est["_am"])
-        & lines["product_category"].eqNullSafe(est["_ac"]),
-        "inner",
-    )
-    small = F.col("_approx") <= exact_below
-    counted = tagged.groupBy(*keys).agg(
-        F.max("_approx").alias("_approx"),
-        F.count_distinct(F.when(small, F.col("user_id"))).alias("_exact"),
+    customers = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries))
+    return (
+        lines.groupBy(month_start(lines, "created_at").alias("month_start"), "product_category")
+        .agg(F.coalesce(customers, F.lit(0)).cast("long").alias("customers_approx"))
+        .orderBy("month_start", "product_category")
     )
-    return counted.select(
-        "month_start",
-        "product_category",
-        F.when(F.col("_approx") <= exact_below, F.col("_exact"))
-        .otherwise(F.col("_approx"))
-        .cast("long")
-        .alias("customers_approx"),
-    ).orderBy("month_start", "product_category")
 
 
 # SQL statements (DuckDB) of the customer reports for calendar 2025.
@@ -686,13 +668,13 @@ FROM ({_METRICS_2025}) GROUP BY frequency
 
 RFM_PERCENTILES_SQL = f"""
 WITH m AS ({_METRICS_2025}),
-v AS (SELECT 'recency' AS metric, CAST(recency AS DOUBLE) AS value FROM m
-      UNION ALL SELECT 'monetary', {sq.dollars('spend')} FROM m)
+v AS (SELECT 'recency' AS metric, CAST(recency * 100 AS DOUBLE) AS hundredths FROM m
+      UNION ALL SELECT 'monetary', CAST(spend AS DOUBLE) FROM m)
 SELECT metric,
-       {sq.rounded('quantile_cont(value, 0.25)', 2)} AS p25,
-       {sq.rounded('quantile_cont(value, 0.5)', 2)} AS p50,
-       {sq.rounded('quantile_cont(value, 0.75)', 2)} AS p75,
-       {sq.rounded('quantile_cont(value, 0.9)', 2)} AS p90
+       round(quantile_cont(hundredths, 0.25)) / 100 AS p25,
+       round(quantile_cont(hundredths, 0.5)) / 100 AS p50,
+       round(quantile_cont(hundredths, 0.75)) / 100 AS p75,
+       round(quantile_cont(hundredths, 0.9)) / 100 AS p90
 FROM v GROUP BY metric
 """
 

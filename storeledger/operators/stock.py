@@ -49,7 +49,13 @@ def month_end_positions(stock: DataFrame, first: dt.date, last: dt.date) -> Data
     ``units_on_hand``, ``cost_c_on_hand`` (cents) and ``costed_units``
     (units with a known cost) for every category and month of the range.
     """
-    units = distinct_units(stock).select("product_category", "created_at", "sold_at", "cost")
+    # Copies of a unit are identical, so filtering first keeps or drops them all.
+    following = add_months(last.replace(day=1), 1)
+    units = stock.where(
+        (F.col("created_at").isNull() | before(stock, "created_at", following))
+        & (F.col("sold_at").isNull() | ~before(stock, "sold_at", first.replace(day=1)))
+    )
+    units = distinct_units(units).select("product_category", "created_at", "sold_at", "cost")
     lo = first.year * 12 + first.month - 1
     hi = last.year * 12 + last.month - 1
     # A unit is on hand at the end of month M when M >= its receipt month
@@ -118,8 +124,8 @@ def stock_on_hand_month_end(stock: DataFrame, first: dt.date, last: dt.date) ->
 
 def dead_stock_aging(stock: DataFrame, as_of: dt.date) -> DataFrame:
     """Unsold units received before ``as_of`` by category and age band."""
-    units = distinct_units(stock)
-    units = units.where(F.col("sold_at").isNull() & before(units, "created_at", as_of))
+    units = stock.where(F.col("sold_at").isNull() & before(stock, "created_at", as_of))
+    units = distinct_units(units)
     age = F.datediff(F.lit(as_of), utc_date(units, "created_at"))
     band = None
     for limit, label in AGE_BANDS:

@@ -131,17 +131,18 @@ def backfill(
     years: Iterable[int],
     rerun_years: Iterable[int] = (),
 ) -> list[tuple[str, int | None, int]]:
-    """Writes every year-bound report for each year, plus markup once.
+    """Writes every year-bound report for each year, plus markup over all years.
 
     Each (report, year) is its own partition folder ``report_year=Y``. A
     partition that committed earlier is skipped unless its year is in
     ``rerun_years``, so a stopped backfill resumes where it stopped and ends
-    equal to one uninterrupted run.
+    equal to one uninterrupted run. Markup is written anew whenever a year was.
     """
     spark = sales.sparkSession
     redo = set(rerun_years)
     results: list[tuple[str, int | None, int]] = []
     costed: DataFrame | None = None
+    changed = False
     for year in years:
         period = Period.calendar_year(year)
         for name in YEAR_BOUND:
@@ -163,8 +164,9 @@ def backfill(
                 }
                 df = reports[name]
             results.append((name, year, writes.write_report(df, path)))
+            changed = True
     markup_path = os.path.join(out, "markup", "all_years")
-    if files.is_complete(spark, markup_path) and not redo:
+    if files.is_complete(spark, markup_path) and not changed:
         results.append(("markup", None, writes.read_back(spark, markup_path).count()))
     else:
         if costed is None:
@@ -174,11 +176,16 @@ def backfill(
     return results
 
 
-def reports_backfill_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """All ten reports for every calendar year present, resumable."""
+def reports_backfill_by_year(
+    spark: SparkSession, folder: str, rerun_years: Iterable[int] = ()
+) -> DataFrame:
+    """All ten reports for every calendar year present, resumable.
+
+    Years in ``rerun_years`` are computed again and overwritten.
+    """
     sales, stock = _inputs(spark, folder)
     out = job_dir(spark, "reports_backfill_by_year", folder)
-    rows = backfill(sales, stock, out, years_present(sales))
+    rows = backfill(sales, stock, out, years_present(sales), rerun_years)
     return _summary(spark, rows, BACKFILL_SCHEMA)
 
 
@@ -190,13 +197,12 @@ def apply_changes_to_table(
 ) -> None:
     """Upserts the valid changes of ``feed`` into the line table ``target``.
 
-    The table is created from ``lines`` the first time. Invalid changes are
+    ``lines`` go in with every run, as the oldest version of each line: new ones
+    appear and none replaces a change. Invalid changes are
     appended to ``quarantine`` (a replay rewrites the same rows because the
     quarantine is keyed on change id and deduplicated on read).
     """
-    if not writes.keyed_table_ready(spark, target):
-        writes.upsert(spark, target, changes.versioned_lines(lines), "id", changes.latest_versions)
-    versioned = changes.versioned_changes(feed)
+    versioned = changes.versioned_lines(lines).unionByName(changes.versioned_changes(feed))
     writes.upsert(spark, target, versioned, "id", changes.latest_versions)
     if quarantine is not None:
         bad = changes.invalid_changes(feed)

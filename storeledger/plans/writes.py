@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.sources import files
+from storeledger.sources.storage import new_scratch_path
 
 BUCKET = "_bucket"
+# Fits tables up to some tens of GB; choose more for larger ones, so that one
+# bucket stays near a GB. A table keeps the number it was created with.
 DEFAULT_BUCKETS = 64
 # Written once a keyed table's first upsert has committed; dynamic partition
 # overwrite does not leave Spark's own _SUCCESS marker at the table root.
@@ -48,27 +51,35 @@ def upsert(
     """Merges ``updates`` into the bucketed table at ``path`` by ``key``.
 
     ``resolve`` reduces the union of the stored rows and the updates of the
-    touched buckets to one row per key. The merged rows are checkpointed to
-    the shared checkpoint folder before the buckets are replaced, because a
-    job may not overwrite files it is still reading. Replaying the same
-    updates gives the same table whenever ``resolve`` is idempotent.
+    touched buckets to one row per key. The merged rows are written to a
+    scratch folder before the buckets are replaced, because a job may not
+    overwrite files it is still reading; the folder goes once they are.
+    Replaying the same updates gives the same table whenever ``resolve`` is
+    idempotent.
     """
     incoming = with_bucket(updates, key, buckets)
     if keyed_table_ready(spark, path):
         stored = spark.read.schema(incoming.schema).parquet(path)
-        touched = incoming.select(BUCKET).distinct()
-        current = stored.join(touched, BUCKET, "left_semi")
+        # At most one number per bucket; as literals they prune the scan.
+        touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
+        current = stored.where(F.col(BUCKET).isin(touched))
         columns = [c for c in stored.columns if c != BUCKET]
         combined = current.select(*columns).unionByName(incoming.select(*columns))
     else:
         combined = incoming.drop(BUCKET)
-    merged = with_bucket(resolve(combined), key, buckets).checkpoint(eager=True)
+    scratch = new_scratch_path(spark)
+    merged = with_bucket(resolve(combined), key, buckets)
+    merged.write.parquet(scratch)
     (
-        merged.write.mode("overwrite")
+        spark.read.schema(merged.schema)
+        .parquet(scratch)
+        .hint("rebalance", BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
+    files.remove(spark, scratch)
     if not keyed_table_ready(spark, path):
         files.touch(spark, path.rstrip("/") + "/" + READY_MARKER)
 

@@ -26,6 +26,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller itself wrote, with all it holds."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Creates an empty marker file at ``path`` (overwriting one left before)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -13,6 +13,7 @@ import hashlib
 import logging
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def new_scratch_path(spark: SparkSession) -> str:
+    """A path below the shared folder that nothing has used before."""
+    return os.path.join(shared_dir(spark), "storeledger", "scratch", uuid.uuid4().hex)
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` run over the tables in ``source``.
 

@@ -30,20 +30,17 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream table ``name``: every new ``<name>*.parquet`` file in ``folder``.
+    """Stream table ``name``: all that arrives at ``<folder>/<name>*.parquet``,
+    be it single files or directories of part files.
 
     Files are taken in arrival (modification) order; the file source records
     which files each micro-batch read in the query's checkpoint, so a
     restarted query neither skips nor repeats a file.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{name}*.parquet"))
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:

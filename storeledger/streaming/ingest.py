@@ -58,15 +58,15 @@ def merge_feed(
 ) -> DataFrame:
     """Merges each micro-batch of the change feed into the order-line table.
 
-    The table starts as ``lines``. Each batch upserts the buckets its ids
+    First ``lines`` go in as the oldest version of each line, so that new ones
+    appear and none replaces a change. Each batch upserts the buckets its ids
     touch, keeping per id the change of greatest ``(updated_at, change_id)``,
     so a late change never overwrites a newer one and a replayed batch
     changes nothing.
     """
     target = paths.table("order_lines")
     quarantine = paths.table("quarantine")
-    if not writes.keyed_table_ready(spark, target):
-        writes.upsert(spark, target, changes.versioned_lines(lines), "id", changes.latest_versions)
+    writes.upsert(spark, target, changes.versioned_lines(lines), "id", changes.latest_versions)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
