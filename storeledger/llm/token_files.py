@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,38 +18,67 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storeledger.llm.words import utf8
+from storeledger.llm.words import in_chunks, utf8
 
 END_ID = 2
 _SCHEMA = "doc_id long, ids array<int>"
-# Words whose ids a task remembers at most, before it starts afresh.
-_REMEMBERED = 1_000_000
+# Words whose ids a worker remembers at most, before it starts afresh.
+_REMEMBERED = 2_000_000
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
     For a tokenizer that drops white space and never joins what it separates,
-    a text's ids are those of its words in a row.
+    a text's ids are those of its words in a row. Every text ends with ``end_id``.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, end_id: int) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._ids: dict[bytes, np.ndarray] = {}
-
-    def encode(self, text: bytes) -> list[np.ndarray]:
-        """The ids of every word of ``text``, in order."""
-        words = text.split()
-        if len(self._ids) > _REMEMBERED:
-            self._ids.clear()
-        new = [word for word in dict.fromkeys(words) if word not in self._ids]
-        if new:
-            found = self._tokenizer.encode_batch_fast(
-                [word.decode("utf-8", "replace") for word in new], add_special_tokens=False
-            )
-            for word, encoding in zip(new, found, strict=True):
-                self._ids[word] = np.array(encoding.ids, np.int32)
-        return [self._ids[word] for word in words]
+        self._end_id = end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        # Word number -> its ids, ids[starts[number]:starts[number + 1]].
+        self._numbers: dict[bytes | None, int] = {None: 0}
+        self._ids = np.array([self._end_id], np.int32)
+        self._starts = np.array([0, 1])
+
+    def _learn(self, words: list[bytes]) -> None:
+        found = [self._ids]
+        for first in range(0, len(words), 10_000):
+            part = [word.decode("utf-8", "replace") for word in words[first : first + 10_000]]
+            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            own = [encoding.ids for encoding in encodings]
+            sizes = np.fromiter(map(len, own), np.int64, len(own))
+            self._starts = np.append(self._starts, self._starts[-1] + np.cumsum(sizes))
+            found.append(np.fromiter(chain.from_iterable(own), np.int32, sizes.sum()))
+        self._numbers.update(zip(words, range(len(self._numbers), len(self._numbers) + len(words))))
+        self._ids = np.concatenate(found)
+
+    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the offsets at which texts begin and end."""
+        words: list[bytes | None] = []
+        ends = []
+        for text in texts:
+            words.extend((text or b"").split())
+            words.append(None)
+            ends.append(len(words))
+        if len(self._numbers) > _REMEMBERED:
+            self._forget()
+        self._learn(list(set(words).difference(self._numbers)))
+        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+        start = self._starts[numbers]
+        size = self._starts[numbers + 1] - start
+        upto = np.append(0, np.cumsum(size))
+        ids = self._ids[np.repeat(start - upto[:-1], size) + np.arange(upto[-1])]
+        return ids, upto[np.append(0, ends)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
+    """The worker's encoder; later tasks find the words of earlier ones in it."""
+    return WordEncoder(tokenizer_json, end_id)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
@@ -61,21 +92,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         definition = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
-        end = np.array([end_id], np.int32)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                pieces: list[np.ndarray] = []
-                offsets = [0]
-                for text in part.column(1):
-                    own = [*encoder.encode(text.as_py() or b""), end]
-                    pieces.extend(own)
-                    offsets.append(offsets[-1] + sum(map(len, own)))
-                ids = pa.ListArray.from_arrays(
-                    pa.array(offsets, pa.int32()), pa.array(np.concatenate(pieces))
-                )
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], names=["doc_id", "ids"])
+        encoder = _encoder(definition, end_id)
+        for batch in in_chunks(batches, 1):
+            ids, offsets = encoder.encode(batch.column(1).to_pylist())
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["doc_id", "ids"])
 
     (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text"))
