@@ -23,7 +23,7 @@ from storeledger.llm.words import in_chunks, utf8
 END_ID = 2
 _SCHEMA = "doc_id long, ids array<int>"
 # Words whose ids a worker remembers at most, before it starts afresh.
-_REMEMBERED = 2_000_000
+_REMEMBERED = 500_000
 
 
 class WordEncoder:
