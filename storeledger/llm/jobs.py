@@ -42,8 +42,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its group of near-duplicates."""
-    return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+    """Every document with its group of near-duplicates, from 85 % of shared shingles."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"), similar_percent=85)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

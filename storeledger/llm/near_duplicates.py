@@ -10,6 +10,7 @@ Documents that agree on a band of slots are compared on their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import xxhash
@@ -21,11 +22,12 @@ from storeledger.llm.tables import stored
 from storeledger.llm.words import map_rows, map_to_arrays, mixed, utf8, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-SIMILAR_PERCENT = 85
-# A pair at 85 % agrees on at least one of 36 bands of 7 slots but for one
-# time in a million; a pair at 40 % does so one time in 17.
-BANDS, ROWS = 36, 7
-SLOTS = BANDS * ROWS
+SIMILAR_PERCENT = 80
+SLOTS = 252
+# Part of the pairs at the wanted similarity that may agree on no band at all.
+# At 80 % that gives 42 bands of 6 slots, which miss three pairs in a million,
+# at 85 % 36 bands of 7, which miss one.
+MAX_MISSED = 5e-6
 _RANKS = np.arange(1, SLOTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 _SLOT = np.uint64(0xD1B54A32D192ED03)
 
@@ -55,15 +57,25 @@ def signature(elements: np.ndarray) -> np.ndarray:
     return least
 
 
-def set_profiles(docs: DataFrame) -> DataFrame:
+def band_rows(similar_percent: int) -> int:
+    """Slots per band: as many as still find pairs of this similarity."""
+    for rows in range(SLOTS, 0, -1):
+        if (1 - (similar_percent / 100) ** rows) ** (SLOTS // rows) <= MAX_MISSED:
+            return rows
+    raise ValueError(f"{SLOTS} slots can't find pairs that share only {similar_percent} %")
+
+
+def set_profiles(docs: DataFrame, similar_percent: int) -> DataFrame:
     """Per document the size and 128-bit name of its set, and its band hashes."""
+    rows = band_rows(similar_percent)
+    bands_end = SLOTS // rows * rows
 
     def rows_of(text: bytes | None, doc_id: int | None) -> Iterator[tuple]:
         own = shingles(text)
         if not len(own):
             yield doc_id, 0, None, None
             return
-        slots = signature(own).reshape(BANDS, ROWS)
+        slots = signature(own)[:bands_end].reshape(-1, rows)
         bands = [xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) for i, band in enumerate(slots)]
         bands = np.array(bands, np.uint64).view(np.int64)
         yield doc_id, len(own), xxhash.xxh3_128_digest(own.tobytes()), bands
@@ -72,13 +84,13 @@ def set_profiles(docs: DataFrame) -> DataFrame:
     return map_rows(docs.select(utf8("text"), "doc_id"), schema, rows_of)
 
 
-def verified_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def verified_links(pairs: DataFrame, texts: DataFrame, similar_percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
 
     def rows_of(a: int, b: int, text_a: bytes, text_b: bytes) -> Iterator[tuple]:
         one, two = shingles(text_a), shingles(text_b)
         common = len(np.intersect1d(one, two, assume_unique=True))
-        if 100 * common >= SIMILAR_PERCENT * (len(one) + len(two) - common):
+        if 100 * common >= similar_percent * (len(one) + len(two) - common):
             yield a, b
 
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -113,14 +125,14 @@ def _with_common(banded: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.select(*banded.columns, (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
 
 
-def _can_match(common: str, size: str, other_size: str) -> str:
+def _can_match(similar_percent: int, common: str, size: str, other_size: str) -> str:
     """SQL: whether sets of these sizes with ``common`` shared elements are similar."""
-    return f"100 * {common} >= {SIMILAR_PERCENT} * ({size} + {other_size} - {common})"
+    return f"100 * {common} >= {similar_percent} * ({size} + {other_size} - {common})"
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets overlap by 85 % or more, directly or
-    through others.
+def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Group documents whose shingle sets overlap by ``similar_percent`` or more,
+    directly or through others.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (smallest id of the
     group) and ``kept`` (whether the document is that one). Null and empty
@@ -133,7 +145,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shares). Pairs are formed only of what is left after that and shares enough
     shingles with others to be similar to anything at all.
     """
-    profiles = stored(set_profiles(docs), "profiles")
+    can_match = partial(_can_match, similar_percent)
+    profiles = stored(set_profiles(docs, similar_percent), "profiles")
     firsts = profiles.groupBy("set_name").agg(F.min("doc_id").alias("first_id"))
     named = profiles.join(firsts.filter("set_name is not null"), "set_name", "left")
     distinct_sets = named.filter("doc_id = first_id").dropDuplicates(["doc_id"])
@@ -146,14 +159,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = stored(banded.join(leads.filter("members > 1").drop("members"), "band"), "bands")
     tried = (
         shared.filter("doc_id <> lead.doc_id")
-        .filter(_can_match("least(size, lead.size)", "size", "lead.size"))
+        .filter(can_match("least(size, lead.size)", "size", "lead.size"))
         .select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b"))
         .distinct()
     )
     members = shared.select("doc_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text"))
     texts = stored(texts.join(members, "doc_id"), "texts").dropDuplicates(["doc_id"])
-    roots = component_roots(stored(verified_links(tried, texts), "links"))
+    roots = component_roots(stored(verified_links(tried, texts, similar_percent), "links"))
 
     left = stored(_apart(shared.drop("lead"), roots), "apart")
     left = stored(_with_common(left.drop("root"), texts), "apart")
@@ -162,15 +175,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min(F.struct((F.col("size") - F.col("common")).alias("alone"), "doc_id", "size")).alias("typical"),
     )
     left = left.join(typical, "band")
-    left = left.filter(_can_match("common", "size", "greatest(smallest, common)"))
+    left = left.filter(can_match("common", "size", "greatest(smallest, common)"))
     pairs = (
         left.filter("doc_id <> typical.doc_id")
-        .filter(_can_match("least(common, typical.size)", "size", "typical.size"))
+        .filter(can_match("least(common, typical.size)", "size", "typical.size"))
         .select(F.least("doc_id", "typical.doc_id").alias("a"), F.greatest("doc_id", "typical.doc_id").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    roots = _linked(roots, stored(verified_links(pairs, texts), "links"))
+    roots = _linked(roots, stored(verified_links(pairs, texts, similar_percent), "links"))
 
     left = stored(_apart(left.select("band", "doc_id", "size", "common"), roots), "apart")
     own_bands = left.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
@@ -180,11 +193,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = (
         left.join(others, "band")
         .filter("root < other_root")
-        .filter(_can_match("least(common, other_common)", "size", "other_size"))
+        .filter(can_match("least(common, other_common)", "size", "other_size"))
         .filter("band = array_min(array_intersect(bands, other_bands))")
         .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
     )
-    roots = _linked(roots, stored(verified_links(pairs, texts), "links"))
+    roots = _linked(roots, stored(verified_links(pairs, texts, similar_percent), "links"))
 
     component = F.coalesce("root", "first_id", "doc_id")
     return named.join(roots, F.col("first_id") == F.col("node"), "left").select(

@@ -26,7 +26,7 @@ def shingle_set(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(own[i : i + 5]) for i in range(len(own) - 4)}
 
 
-def near_duplicates(docs: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
+def near_duplicates(docs: dict[int, str | None], percent: int) -> dict[int, tuple[int, int, bool]]:
     """Size of the set, smallest linked id and whether it is the document's own."""
     sets = {i: shingle_set(text) for i, text in sorted(docs.items())}
     group = {i: i for i in sets}
@@ -34,10 +34,10 @@ def near_duplicates(docs: dict[int, str | None]) -> dict[int, tuple[int, int, bo
     for x, a in enumerate(ids):
         for b in ids[x + 1 :]:
             one, two = sets[a], sets[b]
-            if not one or not two or 100 * min(len(one), len(two)) < 85 * max(len(one), len(two)):
+            if not one or not two or 100 * min(len(one), len(two)) < percent * max(len(one), len(two)):
                 continue
             common = len(one & two)
-            if 100 * common >= 85 * (len(one) + len(two) - common) and group[a] != group[b]:
+            if 100 * common >= percent * (len(one) + len(two) - common) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
     return {i: (len(sets[i]), group[i], group[i] == i) for i in ids}

@@ -61,9 +61,20 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA).repartition(5)
 
 
-def test_near_duplicates(docs):
-    got = near_duplicates.near_duplicates(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == plain.near_duplicates(TEXTS)
+@pytest.mark.parametrize(("options", "percent"), [({}, 80), ({"similar_percent": 85}, 85)])
+def test_near_duplicates(docs, options, percent):
+    got = near_duplicates.near_duplicates(docs, **options).collect()
+    expected = plain.near_duplicates(TEXTS, percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
+
+
+def test_pair_between_80_and_85_percent_is_one_group(spark):
+    words = [f"w{i}" for i in range(150)]
+    near = [f"new{i}" if i in (20, 70, 120) else word for i, word in enumerate(words)]
+    pair = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string")
+    kept = lambda groups: sorted(r.doc_id for r in groups.filter("kept").collect())
+    assert kept(near_duplicates.near_duplicates(pair)) == [1]
+    assert kept(near_duplicates.near_duplicates(pair, similar_percent=85)) == [1, 2]
 
 
 def test_shared_lines(docs):
