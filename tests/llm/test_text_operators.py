@@ -158,6 +158,22 @@ def test_benchmark_passages_with_replaced_words_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(2, 9), (3, 9)]
 
 
+def test_parts_of_a_long_benchmark_item_are_found_at_any_place(spark):
+    item = [f"w{i}" for i in range(38)]
+    around = lambda part: " ".join(["before", *part, "after"])
+    replaced = lambda part: ["other" if i in (2, 7, 12, 18) else word for i, word in enumerate(part)]
+    parts = {start: item[start : start + 20] for start in range(19)}
+    texts = {start: around(part) for start, part in parts.items()}
+    texts |= {100 + start: around(replaced(part)) for start, part in parts.items()}
+    texts |= {200 + start: around(item[start : start + 14]) for start in range(25)}
+    texts |= {300: around(item[3:11]), 400: around(item[3:10])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.matched_percent, r.passage_words) for r in decontamination.contaminated(docs, benchmark).collect()}
+    expected = {start: (100, 20) for start in parts} | {100 + start: (80, 20) for start in parts}
+    assert got == expected | {200 + start: (100, 14) for start in range(25)} | {300: (100, 8)}
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Invented words stand for insults; every other text is harmless.
     rnd = random.Random(3)
