@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from storeledger.llm.tables import stored
 
 DAMPING = 0.75
-MAX_PASSES = 20
-# Passes end once the ranks of all hosts together move by less than this.
-TOLERANCE = 0.005
+# Passes end once no host's trust or distrust grows by more than this part of
+# itself. A host just reached grows by all of it, however little that is.
+TOLERANCE = 0.001
 # A host is blocked if more than this part of its rank is distrust.
 MAX_DISTRUST = 0.5
 _LINK = r"""(?i)\b(?:href|src|action)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -104,7 +104,8 @@ def _linked_hosts(html: str) -> Column:
 def host_ranks(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``(host, trust, distrust)`` for seeds and all hosts they reach.
 
-    ``seeds`` holds ``host`` and the starting ``trust`` and ``distrust``.
+    ``seeds`` holds ``host`` and the starting ``trust`` and ``distrust``. Ranks
+    only grow from pass to pass, by less each time, so passes do come to an end.
     """
     start = seeds.select(
         "host",
@@ -114,7 +115,7 @@ def host_ranks(seeds: DataFrame, links: DataFrame) -> DataFrame:
     ranks = stored(start, "ranks")
     if links.isEmpty():
         return ranks
-    for _ in range(MAX_PASSES):
+    while True:
         forward = ranks.filter("trust > 0").join(links, "host")
         forward = forward.select(
             F.col("to").alias("host"),
@@ -131,14 +132,14 @@ def host_ranks(seeds: DataFrame, links: DataFrame) -> DataFrame:
         moved = moved.agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         moved = stored(moved, "ranks")
         old = ranks.toDF("host", "old_trust", "old_distrust")
-        change = F.abs(F.col("trust") - F.coalesce("old_trust", F.lit(0.0))) + F.abs(
-            F.col("distrust") - F.coalesce("old_distrust", F.lit(0.0))
-        )
-        total = moved.join(old, "host", "left").agg(F.sum(change)).first()[0] or 0.0
+        growth = [
+            F.when(F.col(kind) > 0, 1 - F.coalesce(f"old_{kind}", F.lit(0.0)) / F.col(kind))
+            for kind in ("trust", "distrust")
+        ]
+        most = moved.join(old, "host", "left").agg(F.max(F.greatest(*growth))).first()[0]
         ranks = moved
-        if total < TOLERANCE:
-            break
-    return ranks
+        if (most or 0.0) <= TOLERANCE:
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -220,6 +220,15 @@ def test_url_rules_and_links(spark):
     }
 
 
+def test_distrust_reaches_distant_hosts_among_many_blocked_ones(spark):
+    pages = [(i, f"http://bad{i}.net/", "") for i in range(40)]
+    chain = ["bad0.net", *(f"farm{i}.test" for i in range(22))]
+    for i, host in enumerate(chain[1:]):
+        pages.append((100 + i, f"http://{host}/", f'<a href="http://{chain[i]}/">x</a>'))
+    got = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), URL_RULES)
+    assert {r.host for r in got.collect() if r.verdict == "allow"} == set()
+
+
 def test_chat_format_reads_back(spark):
     # Made-up turns that hold the format's own control strings.
     turns = [
