@@ -8,6 +8,7 @@ looked into and no stage computes another's work again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeledger.llm import decontamination, mixing, near_duplicates, quality, token_files
 from storeledger.llm.jobs import tokenizer_file
@@ -20,9 +21,24 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    copies = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near-duplicates, the one with the smallest id.
+
+    Rows are told apart by numbers of their own, so that rows that repeat an id or
+    have none are compared like all others.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    numbered = stored(numbered, "numbered")
+    groups = near_duplicates.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    members = numbered.select("row", "doc.doc_id").join(
+        groups.select(F.col("doc_id").alias("row"), "component_id"), "row"
+    )
+    members = stored(members, "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    firsts = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("size"))
+    firsts = stored(firsts.filter("size > 1").select("component_id", "first.row"), "firsts")
+    copies = members.join(firsts.withColumnRenamed("row", "kept_row"), "component_id")
+    copies = stored(copies.filter("row <> kept_row").select("row"), "copies")
+    return numbered.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ import random
 import struct
 import tempfile
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from storeledger.llm import (
     chat,
     decontamination,
@@ -279,3 +281,14 @@ def test_rows_without_or_with_repeated_ids(spark):
     assert removed == {(None, 0), (5, 0), (7, 60)}
     assert mixing.mix_sources(table).count() == 5
     assert lines.without_lines(table, lines.dropped_line_bitmaps(table, 2)).count() >= 5
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near = " ".join(words), " ".join([*words[:-1], "other"])
+    single = " ".join(f"v{i}" for i in range(100))
+    lone = " ".join(f"u{i}" for i in range(100))
+    rows = [(None, near), (7, text), (5, text), (5, text), (None, text), (None, lone), (None, lone), (9, single)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, text), (None, lone), (9, single)])
