@@ -8,6 +8,8 @@ the bucket that holds the border is split further, and nothing is sorted.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
 # Each histogram splits a bucket into 2**16; four of them tell all ids apart.
 _BITS = 16
+_log = logging.getLogger(__name__)
 
 
 def word_count(text: str) -> Column:
@@ -161,21 +164,46 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     return shared.select("doc_id", "size", "share.*").withColumn("taken", taken)
 
 
+def _taken_whole(words_due: Column, size: Column) -> Column:
+    """Whether all of a border document is nearer to the words due than none of it."""
+    return 2 * words_due > size
+
+
+def target_gaps(places: DataFrame, borders: DataFrame) -> DataFrame:
+    """``source``, ``target`` and ``gap``: words that whole documents leave missing
+    from a source's target, below zero if they exceed it."""
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("place") == F.col("border"))
+    taken = F.when(_taken_whole(F.col("due"), F.col("size")), F.col("size")).otherwise(0)
+    return (
+        borders.filter("due > 0")
+        .join(places, same)
+        .groupBy(F.col("of").alias("source"))
+        .agg(F.first("target").alias("target"), (F.first("due") - F.sum(taken)).alias("gap"))
+    )
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated or left out as it asks.
 
-    All columns stay; the text of a cut copy ends after its last taken word.
+    Documents stay whole. The one at a source's border is taken if that brings the
+    source nearer to its target; the log says how many words then remain.
     """
-    rows = docs.select(
-        "doc_id", "source", "text", word_count("text").alias("size"), F.struct("*").alias("row")
+    places = measured(docs)
+    borders = source_borders(places)
+    gaps = target_gaps(places, borders).agg(
+        F.count("*").alias("sources"),
+        F.sum(F.greatest("gap", F.lit(0))).alias("missing"),
+        F.sum(F.greatest(-F.col("gap"), F.lit(0))).alias("over"),
     )
-    shared = with_share(rows, source_borders(measured(docs)))
-    cut = F.col("share.cut_words")
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    start = F.array_join(F.slice(pieces, F.lit(1), cut.cast("int")), "")
-    copies = F.concat(
-        F.array_repeat("text", F.col("share.copies").cast("int")),
-        F.when(cut > 0, F.array(start)).otherwise(F.array()),
+    left = gaps.first()
+    _log.info(
+        "Whole documents leave %d sources off their targets: %d words missing, %d too many",
+        left.sources,
+        left.missing or 0,
+        left.over or 0,
     )
-    taken = shared.select("row", F.explode(copies).alias("text"))
-    return taken.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    rows = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("row"))
+    shared = with_share(rows, borders)
+    whole = _taken_whole(F.col("share.cut_words"), F.col("size"))
+    copies = (F.col("share.copies") + F.when(whole, 1).otherwise(0)).cast("int")
+    return shared.select(F.explode(F.array_repeat("row", copies)).alias("row")).select("row.*")

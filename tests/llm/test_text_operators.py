@@ -121,11 +121,18 @@ def test_mix_meets_its_targets(docs):
     assert taken == pytest.approx(targets, abs=1)
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    words = {r.doc_id: r.taken for r in got if r.taken}
-    found: dict[int, int] = {}
+    found = Counter()
     for row in mixed.collect():
-        found[row.doc_id] = found.get(row.doc_id, 0) + len(plain.words(row.text))
-    assert {i: n for i, n in found.items() if n} == words
+        assert row.text == TEXTS[row.doc_id]
+        found[row.doc_id] += 1
+    # A document that the targets would cut is there if more than half of it is due.
+    assert found == Counter({r.doc_id: r.copies + (2 * r.cut_words > r["size"]) for r in got})
+    mixed_words = dict.fromkeys(sizes, 0)
+    for i, n in found.items():
+        mixed_words[sources[i]] += n * len(plain.words(TEXTS[i]))
+    places = mixing.measured(docs)
+    gaps = {r.source: r.gap for r in mixing.target_gaps(places, mixing.source_borders(places)).collect()}
+    assert {s: n + gaps.get(s, 0) for s, n in mixed_words.items()} == taken
 
 
 def test_token_files_hold_every_id(docs, spark):
