@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm import (
+    alignment,
     decontamination,
     lines,
     mixing,
@@ -17,6 +18,7 @@ from storeledger.llm import (
     token_files,
     toxicity,
     urls,
+    warc,
 )
 from storeledger.llm.tables import read, scratch_path
 
@@ -27,11 +29,13 @@ URL_RULES = (
     urls.Rule("allow", "org", "/fr/"),
 )
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
-def tokenizer_file() -> str:
-    """The tokenizer of the token files, in the folder ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer's file, by default that of the token files, in the folder
+    ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +90,16 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(read(spark, folder, "documents"), tokenizer_file(), path)
     return token_files.token_index(spark, path)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and say what the archives hold."""
+    path = scratch_path(spark, "warc")
+    warc.write_archives(read(spark, folder, "pages"), path)
+    return warc.archive_index(spark, path)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up and go together."""
+    files = map(tokenizer_file, ALIGNED_TOKENIZERS)
+    return alignment.align_tokenizers(read(spark, folder, "documents"), *files)
