@@ -37,7 +37,8 @@ PARTS = 16
 # task when their counts come back.
 WAYS = 128
 RUNS_PER_TASK = 16
-_BATCH_BYTES = 8_000_000
+# The tokenizers' results are large until only the ids are left of them.
+_WORDS_AT_ONCE = 10_000
 # A pair's code: its part, second id and first id, so that codes sort in that order.
 _PART, _ID = 48, 24
 # A single space between other characters: both tokenizers begin a token there.
@@ -103,6 +104,10 @@ class Aligner:
     def _encode(self, words: list[str]) -> tuple[np.ndarray, ...]:
         """Ids of both tokenizers for all words in a row, how many each word has, and
         which words have the same bytes in both. The others get no ids."""
+        parts = [self._encode_some(words[i : i + _WORDS_AT_ONCE]) for i in range(0, len(words), _WORDS_AT_ONCE)]
+        return tuple(map(np.concatenate, zip(*parts or [self._encode_some([])], strict=True)))
+
+    def _encode_some(self, words: list[str]) -> tuple[np.ndarray, ...]:
         spaced = [" " + word for word in words]
         a = [e.ids for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
         b = self._b.encode(words, num_threads=1)
@@ -284,7 +289,7 @@ def align_tokenizers(docs: DataFrame, byte_bpe_file: str, piece_model_file: str)
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         aligner = _aligner(byte_bpe, piece_model)
         first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(in_chunks(batches, 1, _BATCH_BYTES), first):
+        for number, batch in enumerate(in_chunks(batches, 1), first):
             counts, *pairs = aligner.align(batch.column(1).to_pylist())
             for doc, (doc_id, own) in enumerate(zip(batch.column(0).to_pylist(), counts, strict=True)):
                 yield number, doc, doc_id, *own, None, None, None

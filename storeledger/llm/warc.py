@@ -109,7 +109,7 @@ def write_archives(
     url is left out. Rows that repeat a page id are records of their own.
     """
     captured = captured or dt.datetime.now(dt.timezone.utc)
-    chunks = stored(payload_chunks(pages, chunk_bytes), "warc-chunks")
+    chunks = stored(payload_chunks(pages, chunk_bytes), "warc-chunks", "zstd")
     rows = chunks.join(plan_records(chunks, min_revisit_bytes), "record", "left")
     revisit = F.col("original").isNotNull()
     rows = rows.filter(~revisit | (F.col("chunk") == 0))
