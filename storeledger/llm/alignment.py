@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from storeledger.llm.streams import map_cells, map_stream
@@ -37,8 +38,9 @@ PARTS = 16
 # task when their counts come back.
 WAYS = 128
 RUNS_PER_TASK = 16
-# The tokenizers' results are large until only the ids are left of them.
-_WORDS_AT_ONCE = 10_000
+_WORDS_AT_ONCE = 500
+# How the byte-level tokenizer cuts a text before it merges bytes.
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A pair's code: its part, second id and first id, so that codes sort in that order.
 _PART, _ID = 48, 24
 # A single space between other characters: both tokenizers begin a token there.
@@ -74,21 +76,21 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Aligner:
-    """Tokenizes texts with a byte-level BPE (A) and a piece model (B).
+    """Tokenizes texts with a byte-level BPE (A), whose ids follow the order of its
+    merges, and a piece model (B).
 
     Both cut a text at single spaces, so each distinct word of a batch, with the
     space before it, is encoded and aligned once.
     """
 
     def __init__(self, byte_bpe: str, piece_model: bytes) -> None:
-        self._a = Tokenizer.from_str(byte_bpe)
-        self._a.encode_special_tokens = True
         letters = _byte_letters()
-        vocabulary = self._a.get_vocab(with_added_tokens=False)
+        vocabulary = Tokenizer.from_str(byte_bpe).get_vocab(with_added_tokens=False)
         self._a_bytes = [b""] * (1 + max(vocabulary.values()))
         for token, number in vocabulary.items():
-            if all(letter in letters for letter in token):
-                self._a_bytes[number] = bytes(letters[letter] for letter in token)
+            self._a_bytes[number] = bytes(letters[letter] for letter in token)
+        ranks = {token: number for number, token in enumerate(self._a_bytes) if token}
+        self._a = Encoding("bytes", pat_str=_WORD, mergeable_ranks=ranks, special_tokens={})
         self._b = SentencePieceProcessor(model_proto=piece_model)
         pieces = [(i, self._b.id_to_piece(i)) for i in range(self._b.get_piece_size())]
         if any("▁" in piece.lstrip("▁") for _, piece in pieces):
@@ -101,31 +103,32 @@ class Aligner:
         self._b_sizes = np.array(list(map(len, self._b_bytes)))
         self._names = np.array(list(map(str, range(max(len(self._a_bytes), len(pieces))))), object)
 
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, ...]:
-        """Ids of both tokenizers for all words in a row, how many each word has, and
-        which words have the same bytes in both. The others get no ids."""
-        parts = [self._encode_some(words[i : i + _WORDS_AT_ONCE]) for i in range(0, len(words), _WORDS_AT_ONCE)]
-        return tuple(map(np.concatenate, zip(*parts or [self._encode_some([])], strict=True)))
-
-    def _encode_some(self, words: list[str]) -> tuple[np.ndarray, ...]:
-        spaced = [" " + word for word in words]
-        a = [e.ids for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = self._b.encode(words, num_threads=1)
-        text = "".join(spaced).encode()
-        bytes_a, bytes_b = (
-            b"".join(map(table.__getitem__, chain.from_iterable(ids)))
-            for table, ids in ((self._a_bytes, a), (self._b_bytes, b))
-        )
-        same = np.ones(len(words), bool)
-        if not text == bytes_a == bytes_b:
-            for i, word in enumerate(spaced):
-                own_a = b"".join(map(self._a_bytes.__getitem__, a[i]))
-                own_b = b"".join(map(self._b_bytes.__getitem__, b[i]))
-                if not word.encode() == own_a == own_b:
-                    same[i], a[i], b[i] = False, [], []
-        counts = [np.fromiter(map(len, ids), np.int64, len(words)) for ids in (a, b)]
-        flat = [np.fromiter(chain.from_iterable(i), np.int64, n.sum()) for i, n in zip((a, b), counts)]
-        return *flat, *counts, same
+    def _encode(self, words: list[str], n_plain: int) -> tuple[np.ndarray, ...]:
+        """Ids of both tokenizers for all words in a row, and the bytes of each word.
+
+        Words that have other bytes in one of them get no ids and no bytes. The first
+        ``n_plain`` neither begin nor end with white space, so that they can be encoded
+        many at a time.
+        """
+        found = [(np.empty(0, np.int64),) * 3]
+        for low in range(0, n_plain, _WORDS_AT_ONCE):
+            found += self._encode_some(words[low : min(n_plain, low + _WORDS_AT_ONCE)])
+        for word in words[n_plain:]:
+            found += self._encode_some([word])
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def _encode_some(self, words: list[str]) -> list[tuple]:
+        text = " ".join(words)
+        a, b = self._a.encode_to_numpy(" " + text), self._b.encode(text)
+        own = b" " + text.encode()
+        bytes_a = b"".join(map(self._a_bytes.__getitem__, a.tolist()))
+        if own == bytes_a == b"".join(map(self._b_bytes.__getitem__, b)):
+            sizes = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1
+            return [(a.astype(np.int64), np.array(b, np.int64), sizes)]
+        if len(words) == 1:
+            return [(np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(1, np.int64))]
+        half = len(words) // 2
+        return self._encode_some(words[:half]) + self._encode_some(words[half:])
 
     def align(self, texts: Sequence[bytes | None]) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]:
         """Counts and digest of each text, and the pairs linked in them.
@@ -141,17 +144,21 @@ class Aligner:
             except UnicodeDecodeError:
                 pass
             ends.append(len(words))
-        distinct = dict.fromkeys(words)
-        distinct = dict(zip(distinct, range(len(distinct)), strict=True))
-        used = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
-        a, b, n_a, n_b, same = self._encode(list(distinct))
+        distinct = list(set(words))
+        odd = [word for word in distinct if word[0].isspace() or word[-1].isspace()]
+        n_plain = len(distinct) - len(odd)
+        distinct = [*set(distinct).difference(odd), *odd] if odd else distinct
+        number = dict(zip(distinct, range(len(distinct)), strict=True))
+        used = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        a, b, sizes = self._encode(distinct, n_plain)
 
         # Groups end where a token of A and one of B end at the same byte.
         end_a, end_b = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
         last_a, last_b = np.isin(end_a, end_b), np.isin(end_b, end_a)
         group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
-        n_words = len(distinct)
-        upto_a, upto_b = np.append(0, np.cumsum(n_a)), np.append(0, np.cumsum(n_b))
+        n_words, word_ends = len(distinct), np.append(0, np.cumsum(sizes))
+        upto_a = np.searchsorted(end_a, word_ends, side="right")
+        upto_b = np.searchsorted(end_b, word_ends, side="right")
         n_groups = np.diff(np.append(0, np.cumsum(last_a))[upto_a])
 
         # In a group the ids of A stand before those of B.
@@ -175,9 +182,10 @@ class Aligner:
         n_links = np.diff(upto_link)
 
         ends = np.array(ends)
-        bad = np.append(0, np.cumsum(~same[used]))[ends]
+        bad = np.append(0, np.cumsum(sizes[used] == 0))[ends]
         whole = bad[1:] == bad[:-1]
-        sums = [np.diff(np.append(0, np.cumsum(n[used]))[ends]) for n in (n_a, n_b, n_groups, n_links)]
+        per_word = np.diff(upto_a), np.diff(upto_b), n_groups, n_links
+        sums = [np.diff(np.append(0, np.cumsum(n[used]))[ends]) for n in per_word]
         counts = []
         for i, own_counts in enumerate((np.stack(sums, axis=1) * whole[:, None]).tolist()):
             joined = "".join(map(groups.__getitem__, used[ends[i] : ends[i + 1]].tolist()))[:-1]
