@@ -15,12 +15,13 @@ order gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.sources.schema import ORDER_LINE_COLUMNS
 
 VERSION_COLUMNS = ["_source", "_updated_at", "_change_id"]
+HISTORY_COLUMNS = ["version", "valid_from", "valid_to", "is_current"]
 
 
 def is_valid_change() -> F.Column:
@@ -65,6 +66,26 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return best.select("id", "_row.*")
 
 
+def newer_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Versioned ``rows`` whose line ``stored`` lacks or has in an older version."""
+    version = F.struct(*VERSION_COLUMNS)
+    held = stored.select(F.col("id").alias("_held"), version.alias("_held_version"))
+    both = rows.join(held, F.col("id") == F.col("_held"), "left")
+    return both.where(F.col("_held").isNull() | (version > F.col("_held_version"))).select(*rows.columns)
+
+
+def unseen_versions(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Versioned ``rows`` that ``stored`` lacks, or has with a smaller change id."""
+    held = stored.select(*[F.col(c).alias(f"_held{c}") for c in ("id", *VERSION_COLUMNS)])
+    seen = (
+        (F.col("id") == F.col("_heldid"))
+        & (F.col("_source") == F.col("_held_source"))
+        & F.col("_updated_at").eqNullSafe(F.col("_held_updated_at"))
+        & (F.coalesce("_change_id", F.lit(-1)) <= F.coalesce("_held_change_id", F.lit(-1)))
+    )
+    return rows.join(held, seen, "left_anti")
+
+
 def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Versioned lines ``current`` with the valid ``changes`` applied."""
     return latest_versions(current.unionByName(versioned_changes(changes)))
@@ -76,6 +97,40 @@ def apply_order_item_updates(lines: DataFrame, changes: DataFrame) -> DataFrame:
     return state.select(*ORDER_LINE_COLUMNS)
 
 
+def numbered_versions(rows: DataFrame) -> DataFrame:
+    """Versioned rows, possibly repeated, as each line's history.
+
+    Of rows of one line with the same source and time the greatest change id counts.
+    ``version`` runs from 1 in order of time, each valid until the next. Numbers and
+    ends are worked out anew from the rows, so a late change takes its place between
+    versions that are already there, and rows that were seen before change nothing.
+    """
+    payload = [c for c in rows.columns if c not in ("id", "_source", "_updated_at", *HISTORY_COLUMNS)]
+    latest = F.max_by(F.struct(*payload), F.coalesce("_change_id", F.lit(-1)))
+    kept = rows.groupBy("id", "_source", "_updated_at").agg(latest.alias("_row"))
+    kept = kept.select("id", "_source", "_updated_at", "_row.*")
+    in_time = Window.partitionBy("id").orderBy("_source", "_updated_at")
+    return kept.withColumns(
+        {
+            "version": F.row_number().over(in_time).cast("long"),
+            "valid_from": F.col("_updated_at"),
+            "valid_to": F.lead("_updated_at").over(in_time),
+            "is_current": F.lead("id").over(in_time).isNull(),
+        }
+    ).select(*rows.columns)
+
+
+def unnumbered_versions(rows: DataFrame) -> DataFrame:
+    """Versioned rows with the history's columns still empty."""
+    return rows.selectExpr(
+        "*",
+        "cast(null as bigint) as version",
+        "cast(null as timestamp) as valid_from",
+        "cast(null as timestamp) as valid_to",
+        "cast(null as boolean) as is_current",
+    )
+
+
 APPLY_ORDER_ITEM_UPDATES_SQL = """
 WITH c AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, change_id DESC) AS rn
@@ -86,3 +141,15 @@ SELECT * FROM w
 UNION ALL
 SELECT * FROM b WHERE id NOT IN (SELECT id FROM w)
 """
+
+ORDER_LINE_HISTORY_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (id) *, NULL::TIMESTAMPTZ AS valid_from, 0 AS source FROM order_items
+  UNION ALL
+  SELECT * EXCLUDE (change_id, updated_at, rn), updated_at, 1 FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, updated_at ORDER BY change_id DESC) AS rn
+    FROM order_item_updates WHERE status IS NOT NULL AND updated_at IS NOT NULL) WHERE rn = 1)
+SELECT id, row_number() OVER w AS version, * EXCLUDE (id, valid_from, source), valid_from,
+       lead(valid_from) OVER w AS valid_to, lead(id) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY id ORDER BY source, valid_from)
+"""

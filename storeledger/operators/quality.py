@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeledger.operators.sales import NET_EXCLUDED, sale_status_filter
+from storeledger.functions import sqltext as sq
+from storeledger.operators.sales import KEPT_EXCLUDED, NET_EXCLUDED, RETURNED, sale_status_filter
 
 KNOWN_STATUSES: tuple[str, ...] = ("Complete", "Shipped", "Processing", "Cancelled", "Returned")
 
@@ -134,6 +135,38 @@ def duplicate_keys_report(sales: DataFrame, stock: DataFrame, changes: DataFrame
     )
 
 
+def stock_sales_reconciliation(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """Units whose sale the stock table and the order lines tell differently.
+
+    One row per unit and issue: ``sold_without_line`` (a sale date but no kept line),
+    ``line_without_sale`` (net lines but no sale date), ``sold_twice`` (two or more net
+    lines) and ``sold_before_received``. Lines and units count once per id.
+    """
+    lines = sales.where(sale_status_filter(KEPT_EXCLUDED) & F.col("inventory_item_id").isNotNull())
+    lines = lines.select("id", "inventory_item_id", "status").distinct()
+    per_unit = lines.groupBy(F.col("inventory_item_id").alias("_unit")).agg(
+        F.count("*").alias("_kept"), F.count_if(F.col("status") != RETURNED).alias("_net")
+    )
+    units = stock.select("id", "product_category", "cost", "created_at", "sold_at").distinct()
+    both = units.join(per_unit, F.col("id") == F.col("_unit"), "left")
+    net, sold = F.coalesce("_net", F.lit(0)), F.col("sold_at").isNotNull()
+    issues = F.array_compact(
+        F.array(
+            F.when(sold & F.col("_kept").isNull(), "sold_without_line"),
+            F.when(~sold & (net >= 1), "line_without_sale"),
+            F.when(net >= 2, "sold_twice"),
+            F.when(F.col("sold_at") < F.col("created_at"), "sold_before_received"),
+        )
+    )
+    return both.select(
+        F.col("id").alias("inventory_item_id"),
+        F.explode(issues).alias("issue"),
+        "product_category",
+        "cost",
+        net.alias("net_lines"),
+    )
+
+
 def status_text_profile(
     sales: DataFrame,
     known: Sequence[str] = KNOWN_STATUSES,
@@ -217,3 +250,16 @@ def _input_schema_sql() -> str:
 
 
 INPUT_SCHEMA_CHECK_SQL = _input_schema_sql()
+
+STOCK_SALES_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (id) * FROM order_items WHERE {sq.KEPT}),
+u AS (SELECT DISTINCT ON (id) * FROM inventory_items),
+j AS (SELECT u.*, (SELECT count(*) FROM l WHERE l.inventory_item_id = u.id) AS kept,
+             (SELECT count(*) FROM l WHERE l.inventory_item_id = u.id AND status <> 'Returned') AS net
+      FROM u),
+i AS (SELECT *, 'sold_without_line' AS issue FROM j WHERE sold_at IS NOT NULL AND kept = 0
+      UNION ALL SELECT *, 'line_without_sale' FROM j WHERE sold_at IS NULL AND net > 0
+      UNION ALL SELECT *, 'sold_twice' FROM j WHERE net > 1
+      UNION ALL SELECT *, 'sold_before_received' FROM j WHERE sold_at < created_at)
+SELECT id AS inventory_item_id, issue, product_category, cost, net AS net_lines FROM i
+"""

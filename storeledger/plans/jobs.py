@@ -14,7 +14,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.functions import Period
-from storeledger.operators import inventory, margin, quality, rfm, sales, stock
+from storeledger.operators import (
+    baskets,
+    cohorts,
+    inventory,
+    margin,
+    products,
+    quality,
+    rfm,
+    sales,
+    stock,
+)
 from storeledger.sources import read_table
 from storeledger.sources.schema import ORDER_LINE_COLUMNS
 
@@ -226,9 +236,33 @@ def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.rfm_kmeans_segments(_sales(spark, folder), REPORT_PERIOD, AS_OF)
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.customer_cohort_retention(_sales(spark, folder))
+
+
+# Products -------------------------------------------------------------------
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(_sales(spark, folder))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_abc_classes(_sales(spark, folder), REPORT_PERIOD)
+
+
+def replenishment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    catalogue = read_table(spark, folder, "products")
+    return products.replenishment_plan(_sales(spark, folder), _stock(spark, folder), catalogue, AS_OF)
+
+
 # Data quality ---------------------------------------------------------------
 
 
+def stock_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.stock_sales_reconciliation(_sales(spark, folder), _stock(spark, folder))
+
+
 def orphan_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_sales_lines(_sales(spark, folder), _stock(spark, folder))
 

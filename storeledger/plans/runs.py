@@ -8,6 +8,7 @@ own tables and a restarted backfill finds the years already complete.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from collections.abc import Callable, Iterable
 
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 
 from storeledger.functions import Period, utc_clock
 from storeledger.functions import sqltext as sq
-from storeledger.operators import changes, checks, inventory, margin, rfm
+from storeledger.operators import changes, checks, inventory, margin, propensity, rfm
 from storeledger.plans import writes
 from storeledger.plans.jobs import AS_OF, REPORT_PERIOD, REPORT_YEAR
 from storeledger.sources import files, read_table
 from storeledger.sources.schema import ORDER_LINE_COLUMNS
 from storeledger.sources.storage import job_dir
 
+_log = logging.getLogger(__name__)
 RUN_SCHEMA = "report string, rows_written bigint"
 BACKFILL_SCHEMA = "report string, year bigint, rows_written bigint"
 
@@ -193,20 +195,31 @@ def reports_backfill_by_year(
 
 
 def apply_changes_to_table(
-    spark: SparkSession, target: str, lines: DataFrame, feed: DataFrame, quarantine: str | None
+    spark: SparkSession, target: str, lines: DataFrame | None, feed: DataFrame, quarantine: str | None
 ) -> None:
     """Upserts the valid changes of ``feed`` into the line table ``target``.
 
-    ``lines`` go in with every run, as the oldest version of each line: new ones
-    appear and none replaces a change. Invalid changes are
-    appended to ``quarantine`` (a replay rewrites the same rows because the
-    quarantine is keyed on change id and deduplicated on read).
+    ``lines`` go in as the oldest version of each line: new ones appear and none
+    replaces a change. Only rows newer than what the table holds are written, so a run
+    without news rewrites nothing. Invalid changes go to ``quarantine``, once each.
     """
-    versioned = changes.versioned_lines(lines).unionByName(changes.versioned_changes(feed))
+    versioned = changes.versioned_changes(feed)
+    if lines is not None:
+        versioned = changes.versioned_lines(lines).unionByName(versioned)
+    if writes.keyed_table_ready(spark, target):
+        versioned = changes.newer_rows(versioned, writes.read_keyed(spark, target))
     writes.upsert(spark, target, versioned, "id", changes.latest_versions)
     if quarantine is not None:
-        bad = changes.invalid_changes(feed)
-        writes.upsert(spark, quarantine, bad, "change_id", lambda df: df.dropDuplicates(["change_id"]))
+        set_aside(spark, quarantine, feed)
+
+
+def set_aside(spark: SparkSession, quarantine: str, feed: DataFrame) -> None:
+    """Adds the invalid changes of ``feed`` that aren't there yet to ``quarantine``."""
+    bad = changes.invalid_changes(feed)
+    if writes.keyed_table_ready(spark, quarantine):
+        known = writes.read_keyed(spark, quarantine).select("change_id")
+        bad = bad.join(known, "change_id", "left_anti")
+    writes.upsert(spark, quarantine, bad, "change_id", lambda df: df.dropDuplicates(["change_id"]))
 
 
 def apply_order_item_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,6 +232,34 @@ def apply_order_item_updates(spark: SparkSession, folder: str) -> DataFrame:
     return writes.read_keyed(spark, target).select(*ORDER_LINE_COLUMNS)
 
 
+def extend_history(
+    spark: SparkSession, target: str, lines: DataFrame, feed: DataFrame, quarantine: str | None
+) -> None:
+    """Adds what ``lines`` and ``feed`` tell anew to the history table ``target``.
+
+    The versions of a line share a bucket, so a late change is put between them there;
+    lines without news aren't touched.
+    """
+    rows = changes.versioned_lines(lines).unionByName(changes.versioned_changes(feed))
+    if writes.keyed_table_ready(spark, target):
+        rows = changes.unseen_versions(rows, writes.read_keyed(spark, target))
+    writes.upsert(spark, target, changes.unnumbered_versions(rows), "id", changes.numbered_versions)
+    if quarantine is not None:
+        set_aside(spark, quarantine, feed)
+
+
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps every version of every order line in a stored table; returns them all."""
+    base = job_dir(spark, "order_line_history", folder)
+    target = os.path.join(base, "versions")
+    lines = read_table(spark, folder, "order_items")
+    feed = read_table(spark, folder, "order_item_updates")
+    extend_history(spark, target, lines, feed, os.path.join(base, "quarantine"))
+    first, *rest = ORDER_LINE_COLUMNS
+    kept = ["valid_from", "valid_to", "is_current"]
+    return writes.read_keyed(spark, target).select(first, "version", *rest, *kept)
+
+
 def monthly_margin_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly margin report over order lines after the change feed."""
     sales, stock = _inputs(spark, folder)
@@ -227,6 +268,26 @@ def monthly_margin_current_state(spark: SparkSession, folder: str) -> DataFrame:
     return margin.monthly_margin(current, stock, REPORT_PERIOD)
 
 
+# Scores ---------------------------------------------------------------------
+
+SCORE_DATES = (dt.date(2025, 10, 1), AS_OF)
+
+
+def repeat_purchase_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores customers as of both dates; writes scores and their ranking quality.
+
+    The quality, known for the first date only, is logged as well.
+    """
+    out = job_dir(spark, "repeat_purchase_scores", folder)
+    scores = propensity.repeat_purchase_scores(read_table(spark, folder, "order_items"), SCORE_DATES, AS_OF)
+    writes.write_report(scores, os.path.join(out, "scores"))
+    scores = spark.read.schema(scores.schema).parquet(os.path.join(out, "scores"))
+    writes.write_report(propensity.ranking_quality(scores), os.path.join(out, "ranking_quality"))
+    for row in writes.read_back(spark, os.path.join(out, "ranking_quality")).collect():
+        _log.info("repeat purchase scores: %s", row.asDict())
+    return scores
+
+
 # Cross-report views ---------------------------------------------------------
 
 

@@ -1,29 +1,42 @@
 """Writing report tables and upserting keyed tables.
 
 Report tables are small, fully recomputed results: a run overwrites them.
-Keyed tables (current order lines, per-customer streams) are partitioned by
-a hash bucket of their key; an upsert rewrites only the buckets its rows
-touch, with Spark's dynamic partition overwrite, so a micro-batch of changes
-costs in proportion to the buckets it hits, not to the whole table.
+Keyed tables (current order lines, per-customer streams) are partitioned by a
+hash bucket of their key. An upsert writes the buckets its rows touch as new
+files beside the old ones, then publishes a small manifest that names the folder
+of each bucket. Until that one step the table is as before, whatever fails, and
+its cost is in proportion to the buckets touched, not to the whole table.
 """
 
 from __future__ import annotations
 
+import json
+import os
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeledger.sources import files
-from storeledger.sources.storage import new_scratch_path
 
 BUCKET = "_bucket"
+VERSION = "_version"
 # Fits tables up to some tens of GB; choose more for larger ones, so that one
 # bucket stays near a GB. A table keeps the number it was created with.
 DEFAULT_BUCKETS = 64
-# Written once a keyed table's first upsert has committed; dynamic partition
-# overwrite does not leave Spark's own _SUCCESS marker at the table root.
-READY_MARKER = "_KEYED_TABLE_READY"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The state of a keyed table: which folder holds each bucket."""
+
+    number: int
+    buckets: int
+    schema: str
+    folders: dict[str, str]
 
 
 def write_report(df: DataFrame, path: str) -> int:
@@ -40,6 +53,26 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
+def _manifest(spark: SparkSession, path: str) -> Manifest | None:
+    """The newest manifest of the table at ``path``."""
+    folder = os.path.join(path, "manifests")
+    published = [name for name in files.names(spark, folder) if name.endswith(".json")]
+    if not published:
+        return None
+    return Manifest(**json.loads(files.read_text(spark, os.path.join(folder, max(published)))))
+
+
+def _read(spark: SparkSession, path: str, manifest: Manifest) -> DataFrame:
+    """The rows a manifest names, with their bucket."""
+    schema = T.StructType.fromJson(json.loads(manifest.schema)).add(BUCKET, T.IntegerType())
+    if not manifest.folders:
+        return spark.createDataFrame([], schema)
+    data = os.path.join(path, "data")
+    found = [f"{data}/{VERSION}={v}/{BUCKET}={bucket}" for bucket, v in manifest.folders.items()]
+    reader = spark.read.schema(T.StructType([*schema.fields]).add(VERSION, T.StringType()))
+    return reader.option("basePath", data).parquet(*found).select(*schema.names)
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -50,46 +83,48 @@ def upsert(
 ) -> None:
     """Merges ``updates`` into the bucketed table at ``path`` by ``key``.
 
-    ``resolve`` reduces the union of the stored rows and the updates of the
-    touched buckets to one row per key. The merged rows are written to a
-    scratch folder before the buckets are replaced, because a job may not
-    overwrite files it is still reading; the folder goes once they are.
-    Replaying the same updates gives the same table whenever ``resolve`` is
-    idempotent.
+    ``resolve`` reduces the union of the stored rows and the updates of the touched
+    buckets to the rows to keep, one or several per key. Without updates nothing is
+    written. A table keeps the number of ``buckets`` it was created with. Replaying the
+    same updates gives the same table whenever ``resolve`` is idempotent. Files that a
+    newer manifest no longer names stay, for readers that still use them. Of two
+    upserts at the same time one fails and changes nothing.
     """
+    old = _manifest(spark, path)
+    buckets = old.buckets if old else buckets
     incoming = with_bucket(updates, key, buckets)
-    if keyed_table_ready(spark, path):
-        stored = spark.read.schema(incoming.schema).parquet(path)
-        # At most one number per bucket; as literals they prune the scan.
-        touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
-        current = stored.where(F.col(BUCKET).isin(touched))
-        columns = [c for c in stored.columns if c != BUCKET]
-        combined = current.select(*columns).unionByName(incoming.select(*columns))
-    else:
-        combined = incoming.drop(BUCKET)
-    scratch = new_scratch_path(spark)
-    merged = with_bucket(resolve(combined), key, buckets)
-    merged.write.parquet(scratch)
+    # At most one number per bucket; as literals they prune the scan.
+    touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
+    if old and not touched:
+        return
+    combined = incoming.drop(BUCKET)
+    if old:
+        current = _read(spark, path, old).where(F.col(BUCKET).isin(touched))
+        combined = current.select(*combined.columns).unionByName(combined)
+    merged = resolve(combined)
+    version = f"v{uuid.uuid4().hex}"
     (
-        spark.read.schema(merged.schema)
-        .parquet(scratch)
+        with_bucket(merged, key, buckets)
         .hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
+        .write.partitionBy(BUCKET)
+        .parquet(os.path.join(path, "data", f"{VERSION}={version}"))
     )
-    files.remove(spark, scratch)
-    if not keyed_table_ready(spark, path):
-        files.touch(spark, path.rstrip("/") + "/" + READY_MARKER)
+    written = files.names(spark, os.path.join(path, "data", f"{VERSION}={version}"))
+    folders = {b: v for b, v in (old.folders if old else {}).items() if int(b) not in touched}
+    folders |= {n.partition("=")[2]: version for n in written if n.startswith(BUCKET + "=")}
+    number = old.number + 1 if old else 1
+    state = Manifest(number, buckets, merged.schema.json(), folders)
+    files.publish_text(spark, os.path.join(path, "manifests", f"{number:012d}.json"), json.dumps(vars(state)))
 
 
 def keyed_table_ready(spark: SparkSession, path: str) -> bool:
     """True once the first upsert into the keyed table at ``path`` committed."""
-    return files.exists(spark, path.rstrip("/") + "/" + READY_MARKER)
+    return _manifest(spark, path) is not None
 
 
-def read_keyed(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A bucketed keyed table without its bucket column."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).drop(BUCKET)
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a keyed table, without their bucket."""
+    manifest = _manifest(spark, path)
+    if manifest is None:
+        raise FileNotFoundError(f"no keyed table at {path}")
+    return _read(spark, path, manifest).drop(BUCKET)

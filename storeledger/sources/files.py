@@ -6,6 +6,8 @@ Going through the JVM keeps them valid for every store Spark can write to
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,13 +28,31 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Deletes a folder that the caller itself wrote, with all it holds."""
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``; none if it doesn't exist."""
     fs, hpath = _fs_and_path(spark, path)
-    fs.delete(hpath, True)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file that readers see whole or not at all.
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Creates an empty marker file at ``path`` (overwriting one left before)."""
+    Fails if ``path`` exists: of two writers only one succeeds.
+    """
     fs, hpath = _fs_and_path(spark, path)
-    fs.create(hpath, True).close()
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        raise FileExistsError(path)

@@ -13,7 +13,6 @@ import hashlib
 import logging
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +20,7 @@ _log = logging.getLogger(__name__)
 _CONF = "spark.checkpoint.dir"
 # Version of the on-disk layout of job tables and stream checkpoints; a new
 # layout starts from fresh folders instead of reading incompatible state.
-STATE_LAYOUT = "state-v2"
+STATE_LAYOUT = "state-v3"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,11 +42,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def new_scratch_path(spark: SparkSession) -> str:
-    """A path below the shared folder that nothing has used before."""
-    return os.path.join(shared_dir(spark), "storeledger", "scratch", uuid.uuid4().hex)
-
-
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` run over the tables in ``source``.
 

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from storeledger.operators import changes
 from storeledger.plans import writes
 from storeledger.plans.loaders import order_line_rejection
+from storeledger.plans.runs import apply_changes_to_table
 from storeledger.sources import read_table, stream_table
-from storeledger.sources import files
 from storeledger.sources.schema import ORDER_ITEMS, ORDER_LINE_COLUMNS
 from storeledger.streaming.runner import StreamPaths, run_available
 
@@ -59,26 +57,22 @@ def merge_feed(
     """Merges each micro-batch of the change feed into the order-line table.
 
     First ``lines`` go in as the oldest version of each line, so that new ones
-    appear and none replaces a change. Each batch upserts the buckets its ids
-    touch, keeping per id the change of greatest ``(updated_at, change_id)``,
+    appear and none replaces a change. Each batch upserts the buckets in which it
+    has news, keeping per id the change of greatest ``(updated_at, change_id)``,
     so a late change never overwrites a newer one and a replayed batch
     changes nothing.
     """
-    target = paths.table("order_lines")
-    quarantine = paths.table("quarantine")
-    writes.upsert(spark, target, changes.versioned_lines(lines), "id", changes.latest_versions)
+    target, quarantine = paths.table("order_lines"), paths.table("quarantine")
+    feed = stream_table(spark, landing, "order_item_updates")
+    apply_changes_to_table(spark, target, lines, spark.createDataFrame([], feed.schema), quarantine)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
-        writes.upsert(spark, target, changes.versioned_changes(batch), "id", changes.latest_versions)
-        bad = changes.invalid_changes(batch)
-        writes.upsert(spark, quarantine, bad, "change_id", lambda df: df.dropDuplicates(["change_id"]))
+        apply_changes_to_table(spark, target, None, batch, quarantine)
         batch.unpersist()
 
-    feed = stream_table(spark, landing, "order_item_updates")
     run_available(feed.writeStream.foreachBatch(merge), paths.checkpoint("merge"))
-    stored = changes.versioned_lines(lines).schema.add(writes.BUCKET, T.IntegerType())
-    return writes.read_keyed(spark, target, stored).select(*ORDER_LINE_COLUMNS)
+    return writes.read_keyed(spark, target).select(*ORDER_LINE_COLUMNS)
 
 
 def stream_order_item_updates_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from storeledger.operators import changes, inventory, margin, quality, rfm, sales, stock
+from storeledger.operators import (
+    baskets,
+    changes,
+    cohorts,
+    inventory,
+    margin,
+    products,
+    quality,
+    rfm,
+    sales,
+    stock,
+)
 from storeledger.plans import jobs, loaders, runs
 from tests.compare import assert_same_rows
 
@@ -66,6 +77,15 @@ CASES = {
     "margin_consistency_checks": (runs.margin_consistency_checks, runs.MARGIN_CONSISTENCY_CHECKS_SQL),
     "load_order_items": (loaders.load_order_items, loaders.LOAD_ORDER_ITEMS_SQL),
     "load_inventory_items": (loaders.load_inventory_items, loaders.LOAD_INVENTORY_ITEMS_SQL),
+    "products_bought_together": (
+        jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "product_abc_classes": (jobs.product_abc_classes, products.PRODUCT_ABC_CLASSES_SQL),
+    "replenishment_plan": (jobs.replenishment_plan, products.REPLENISHMENT_PLAN_SQL),
+    "customer_cohort_retention": (
+        jobs.customer_cohort_retention, cohorts.CUSTOMER_COHORT_RETENTION_SQL),
+    "stock_sales_reconciliation": (
+        jobs.stock_sales_reconciliation, quality.STOCK_SALES_RECONCILIATION_SQL),
+    "order_line_history": (runs.order_line_history, changes.ORDER_LINE_HISTORY_SQL),
     "reports_backfill_by_year": (runs.reports_backfill_by_year, runs.REPORTS_BACKFILL_BY_YEAR_SQL),
 }
 
@@ -79,7 +99,9 @@ def test_report_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize(
     "name",
     ["monthly_margin", "sell_through", "rfm_segments", "gmroi", "stock_on_hand_month_end",
-     "rfm_rank_scores", "apply_order_item_updates", "duplicate_keys_report", "orphan_sales_lines"],
+     "rfm_rank_scores", "apply_order_item_updates", "duplicate_keys_report", "orphan_sales_lines",
+     "products_bought_together", "product_abc_classes", "replenishment_plan",
+     "customer_cohort_retention", "stock_sales_reconciliation", "order_line_history"],
 )
 def test_report_matches_sql_on_odd_rows(spark, name):
     from tests.conftest import data_root
