@@ -57,7 +57,12 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]]:
 
 
 def render(role: str, text: str) -> str:
-    """One turn, escaped only if it would otherwise not read back as it is."""
+    """One turn, escaped if it holds the start of a control string or would not read
+    back as it is.
+
+    A text that only opens a turn does read back, but a tokenizer would see a turn in
+    it that nobody wrote.
+    """
 
     def reads_back(formatted: str) -> bool:
         try:
@@ -66,7 +71,7 @@ def render(role: str, text: str) -> str:
             return False
 
     plain = f"{START}{role}\n{text}{END}\n"
-    if reads_back(plain):
+    if "<|" not in role + text and reads_back(plain):
         return plain
     safe = f"{START}{quote(role, safe='')}\n{escape(text)}{END}\n"
     if not reads_back(safe):
