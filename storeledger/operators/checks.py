@@ -70,25 +70,34 @@ def margin_consistency_checks(
     summary: DataFrame,
     year: int,
 ) -> DataFrame:
-    """Group-by-group agreement of totals that several reports share."""
+    """Group-by-group agreement of totals that several reports share.
+
+    A missing total counts as 0: where no net line of a group has a price, one
+    report shows 0 and another NULL. A group that a report lacks fails.
+    """
+
+    def agree(found: str) -> Column:
+        return F.col("_found") & (F.coalesce(found, F.lit(0.0)) == F.coalesce("revenue", F.lit(0.0)))
+
     m = monthly.select(*KEY, "total_order", "revenue")
 
     t = _tagged(tiers.groupBy(*KEY).agg(F.sum("units_sold").alias("_units")), ["_units"], "_t")
     c1 = _check("tier_units", m.join(t, _same_key(m, t, "_t"), "left"),
                 F.col("_units") == F.col("total_order"))
 
-    r = _tagged(returns, ["delivered_revenue"], "_r")
+    found = F.lit(True).alias("_found")
+    r = _tagged(returns, ["delivered_revenue", found], "_r")
     c2 = _check(
         "delivered_revenue",
         m.join(r, _same_key(m, r, "_r"), "left"),
-        F.col("delivered_revenue").eqNullSafe(F.col("revenue")),
+        agree("delivered_revenue"),
     )
 
-    k_ = _tagged(markup.where(F.col("year") == year), [F.col("total_revenue").alias("_mr")], "_k")
+    k_ = _tagged(markup.where(F.col("year") == year), [F.col("total_revenue").alias("_mr"), found], "_k")
     c3 = _check(
         f"markup_{year}",
         m.join(k_, _same_key(m, k_, "_k"), "left"),
-        F.col("_mr").eqNullSafe(F.col("revenue")),
+        agree("_mr"),
     )
 
     c4 = _check(

@@ -10,6 +10,7 @@ recency measured to 2026-01-01, markup and trend reports over all time.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,11 @@ from storeledger.operators import (
     sales,
     stock,
 )
+from storeledger.plans import writes
 from storeledger.sources import read_table
 from storeledger.sources.schema import ORDER_LINE_COLUMNS
+from storeledger.sources.storage import job_dir
+from storeledger.sources.tables import read_raw
 
 REPORT_YEAR = 2025
 REPORT_PERIOD = Period.calendar_year(REPORT_YEAR)
@@ -277,9 +281,12 @@ def status_text_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_schema_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Schema and NULL report of the two inputs; raises if a column is missing."""
-    from storeledger.sources.tables import read_raw
+    """Schema and NULL report of the two inputs.
 
+    The report is written first; then the run fails if a column is missing.
+    """
     tables = {name: read_raw(spark, folder, name) for name in ("order_items", "inventory_items")}
+    path = os.path.join(job_dir(spark, "input_schema_check", folder), "report")
+    writes.write_report(quality.input_schema_report(tables), path)
     quality.check_input_schema(tables)
-    return quality.input_schema_report(tables)
+    return writes.read_back(spark, path)

@@ -138,13 +138,16 @@ def backfill(
     Each (report, year) is its own partition folder ``report_year=Y``. A
     partition that committed earlier is skipped unless its year is in
     ``rerun_years``, so a stopped backfill resumes where it stopped and ends
-    equal to one uninterrupted run. Markup is written anew whenever a year was.
+    equal to one uninterrupted run. Markup is written anew whenever a year was:
+    a mark that it is outdated is stored before the first year is written, so a
+    run that stops in between leaves it to the next.
     """
     spark = sales.sparkSession
     redo = set(rerun_years)
     results: list[tuple[str, int | None, int]] = []
     costed: DataFrame | None = None
-    changed = False
+    marks = os.path.join(out, "markup", "marks")
+    outdated = _outdated(spark, marks)
     for year in years:
         period = Period.calendar_year(year)
         for name in YEAR_BOUND:
@@ -152,6 +155,9 @@ def backfill(
             if files.is_complete(spark, path) and year not in redo:
                 results.append((name, year, writes.read_back(spark, path).count()))
                 continue
+            if outdated is None:
+                outdated = len(files.names(spark, marks)) + 1
+                files.publish_text(spark, os.path.join(marks, f"{outdated}.outdated"), "")
             if costed is None:
                 costed = shared_costed_lines(sales, stock, out)
             if name == "rfm_segments":
@@ -166,18 +172,26 @@ def backfill(
                 }
                 df = reports[name]
             results.append((name, year, writes.write_report(df, path)))
-            changed = True
     markup_path = os.path.join(out, "markup", "all_years")
-    if files.is_complete(spark, markup_path) and not changed:
+    if files.is_complete(spark, markup_path) and outdated is None:
         results.append(("markup", None, writes.read_back(spark, markup_path).count()))
     else:
         if costed is None:
             costed = shared_costed_lines(sales, stock, out)
         markup = margin.markup(sales, stock, None, costed)
         results.append(("markup", None, writes.write_report(markup, markup_path)))
+        if outdated is not None:
+            files.publish_text(spark, os.path.join(marks, f"{outdated}.renewed"), "")
     return results
 
 
+def _outdated(spark: SparkSession, marks: str) -> int | None:
+    """The number of a mark in the folder ``marks`` that no later run has answered."""
+    found = {name.partition(".")[::2] for name in files.names(spark, marks)}
+    pending = [int(n) for n, kind in found if kind == "outdated" and (n, "renewed") not in found]
+    return max(pending, default=None)
+
+
 def reports_backfill_by_year(
     spark: SparkSession, folder: str, rerun_years: Iterable[int] = ()
 ) -> DataFrame:
@@ -427,10 +441,11 @@ SELECT 'tier_units' AS check_name, count(*) AS groups_compared,
 FROM m LEFT JOIN t ON {_key_join('m', 't')}
 UNION ALL
 SELECT 'delivered_revenue', count(*),
-       count(*) FILTER (WHERE r.delivered_revenue IS DISTINCT FROM m.revenue)
+       count(*) FILTER (WHERE r.month IS NULL OR coalesce(r.delivered_revenue, 0) <> coalesce(m.revenue, 0))
 FROM m LEFT JOIN r ON {_key_join('m', 'r')}
 UNION ALL
-SELECT 'markup_2025', count(*), count(*) FILTER (WHERE k.total_revenue IS DISTINCT FROM m.revenue)
+SELECT 'markup_2025', count(*),
+       count(*) FILTER (WHERE k.month IS NULL OR coalesce(k.total_revenue, 0) <> coalesce(m.revenue, 0))
 FROM m LEFT JOIN k ON {_key_join('m', 'k')}
 UNION ALL
 SELECT 'stock_balance', count(*),

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.functions import Period
-from storeledger.operators import rfm
+from storeledger.operators import quality, rfm
 from storeledger.plans import jobs, runs, writes
 from storeledger.sources import read_table
+from storeledger.sources.storage import job_dir
 from storeledger.streaming import ingest, reports
 from tests.conftest import sample_dir
 
@@ -136,3 +137,47 @@ def test_customer_sketch_is_exact_when_small(spark):
     got = {row.product_category: row.customers_approx for row in got}
     assert got["few"] == 1000
     assert abs(got["many"] - 57_000) < 0.03 * 57_000
+
+
+def test_a_stop_before_markup_leaves_it_to_the_next_run(spark, monkeypatch):
+    sales = read_table(spark, sample_dir("sf0.001"), "order_items")
+    stock = read_table(spark, sample_dir("sf0.001"), "inventory_items")
+    out, whole = tempfile.mkdtemp(prefix="backfill-"), tempfile.mkdtemp(prefix="backfill-")
+    runs.backfill(sales.where("created_at >= '2025-01-01'"), stock, out, [2025])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        written = writes.write_report
+        # Stop once the year is complete, right before markup.
+        patch.setattr(writes, "write_report", lambda df, path: stop() if "markup" in path else written(df, path))
+        with pytest.raises(RuntimeError):
+            runs.backfill(sales, stock, out, [2024, 2025])
+    assert runs.backfill(sales, stock, out, [2024, 2025]) == runs.backfill(sales, stock, whole, [2024, 2025])
+    markup = os.path.join("markup", "all_years")
+    assert rows(spark.read.parquet(os.path.join(out, markup))) == rows(spark.read.parquet(os.path.join(whole, markup)))
+
+
+def test_schema_report_is_written_before_the_run_fails(spark):
+    folder = tempfile.mkdtemp(prefix="schema-")
+    for name in ("order_items", "inventory_items"):
+        table = read_table(spark, sample_dir("sf0.001"), name).drop("shipped_at")
+        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    with pytest.raises(quality.MissingColumnsError):
+        jobs.input_schema_check(spark, folder)
+    report = spark.read.parquet(os.path.join(job_dir(spark, "input_schema_check", folder), "report"))
+    absent = [(r.table_name, r.column_name, r.null_rows) for r in report.where("not present").collect()]
+    assert absent == [("order_items", "shipped_at", None)] and report.count() == 13
+
+
+def test_groups_without_prices_agree(spark):
+    folder = tempfile.mkdtemp(prefix="prices-")
+    sales = read_table(spark, sample_dir("sf0.001"), "order_items")
+    sales = sales.withColumn("sale_price", F.lit(None).cast("double"))
+    sales.write.parquet(os.path.join(folder, "order_items.parquet"))
+    stock = read_table(spark, sample_dir("sf0.001"), "inventory_items")
+    stock.write.parquet(os.path.join(folder, "inventory_items.parquet"))
+    got = runs.margin_consistency_checks(spark, folder).collect()
+    assert [(r.check_name, r.groups_failed) for r in got if r.groups_failed] == []
+    assert all(r.groups_compared for r in got)
