@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from storeledger.llm.streams import map_cells, map_stream
 from storeledger.llm.tables import stored
-from storeledger.llm.words import in_chunks, utf8
+from storeledger.llm.words import byte_letters, in_chunks, utf8
 
 PARTS = 16
 # Runs that one merge takes at most, about, and batches of documents that share a
@@ -67,14 +67,6 @@ def unpack(data: bytes) -> list[np.ndarray]:
     return [np.ascontiguousarray(piece).view("<i8").ravel() for piece in pieces]
 
 
-def _byte_letters() -> dict[str, int]:
-    """Letters of a byte-level vocabulary: visible ones stand for their own byte,
-    those from U+0100 on for the remaining bytes in order."""
-    visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class Aligner:
     """Tokenizes texts with a byte-level BPE (A), whose ids follow the order of its
     merges, and a piece model (B).
@@ -84,7 +76,7 @@ class Aligner:
     """
 
     def __init__(self, byte_bpe: str, piece_model: bytes) -> None:
-        letters = _byte_letters()
+        letters = {letter: byte for byte, letter in byte_letters().items()}
         vocabulary = Tokenizer.from_str(byte_bpe).get_vocab(with_added_tokens=False)
         self._a_bytes = [b""] * (1 + max(vocabulary.values()))
         for token, number in vocabulary.items():

@@ -26,7 +26,14 @@ from storeledger.llm.words import map_rows, utf8
 MIN_DOCUMENTS = 10
 MIN_CHARS = 1
 SPACE = b" \t\n\v\f\r"
-_FOUND = "line string, doc_id long, positions array<int>, shared boolean, edge boolean"
+_KEYS = "line string, doc_id long, version long, positions array<int>"
+_FOUND = f"{_KEYS}, shared boolean, edge boolean"
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and its hash ``version``: rows that share all of them have
+    the same lines, so together they tell rows apart that only repeat an id."""
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), utf8("text"))
 
 
 def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -36,17 +43,16 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     case; those under ``min_chars`` code points are left out.
     """
 
-    def rows_of(text: bytes | None, doc_id: int | None) -> Iterator[tuple]:
+    def rows_of(doc_id: int | None, version: int, text: bytes | None) -> Iterator[tuple]:
         places: dict[bytes, list[int]] = {}
         for i, line in enumerate((text or b"").split(b"\n")):
             key = line.strip(SPACE).lower()
             if len(key) >= min_chars and len(key.decode("utf-8", "replace")) >= min_chars:
                 places.setdefault(key, []).append(i)
         for key, positions in places.items():
-            yield xxhash.xxh3_128_hexdigest(key), doc_id, positions
+            yield xxhash.xxh3_128_hexdigest(key), doc_id, version, positions
 
-    schema = "line string, doc_id long, positions array<int>"
-    return map_rows(docs.select(utf8("text"), "doc_id"), schema, rows_of)
+    return map_rows(_texts(docs), _KEYS, rows_of)
 
 
 def shared_lines(keys: DataFrame, min_documents: int) -> DataFrame:
@@ -93,12 +99,12 @@ def shared_lines(keys: DataFrame, min_documents: int) -> DataFrame:
     cut = found.filter("edge").groupBy("line").agg(F.count("*").alias("n"))
     cut = cut.filter(F.col("n") >= min_documents).select("line")
     open_rows = found.filter("not shared").join(cut, "line", "left_semi")
-    return found.filter("shared").union(open_rows).select("doc_id", "positions")
+    return found.filter("shared").unionByName(open_rows).select("doc_id", "version", "positions")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.string(), pa.int64(), pa.list_(pa.int32()), pa.bool_(), pa.bool_()]
-    names = ["line", "doc_id", "positions", "shared", "edge"]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.bool_(), pa.bool_()]
+    names = ["line", "doc_id", "version", "positions", "shared", "edge"]
     columns = zip(zip(*rows, strict=True), types, strict=True)
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns], names=names)
 
@@ -106,22 +112,22 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def dropped_line_bitmaps(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS
 ) -> DataFrame:
-    """``(doc_id, dropped)`` for every document that loses lines.
+    """``(doc_id, version, dropped)`` for every document that loses lines.
 
     ``dropped`` is a deflated bitmap with one bit per line, 1 for lines found
     in ``min_documents`` documents or more. Documents that keep everything,
-    null and empty texts among them, have no row. ``doc_id`` should be unique;
-    rows that repeat an id count as one document each.
+    null and empty texts among them, have no row. Rows that repeat an id count as one
+    document each and keep their own lines; ``version`` is their text's hash.
     """
     lines = shared_lines(stored(line_keys(docs, min_chars), "line-keys"), min_documents)
-    per_document = lines.groupBy("doc_id").agg(F.flatten(F.collect_list("positions")))
+    per_document = lines.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("positions")))
 
-    def rows_of(doc_id: int | None, positions: list[int]) -> Iterator[tuple]:
+    def rows_of(doc_id: int | None, version: int, positions: list[int]) -> Iterator[tuple]:
         bits = np.zeros(max(positions) + 1, bool)
         bits[positions] = True
-        yield doc_id, zlib.compress(np.packbits(bits).tobytes())
+        yield doc_id, version, zlib.compress(np.packbits(bits).tobytes())
 
-    return map_rows(per_document, "doc_id long, dropped binary", rows_of)
+    return map_rows(per_document, "doc_id long, version long, dropped binary", rows_of)
 
 
 def without_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -141,6 +147,9 @@ def without_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         left = b"\n".join(kept)
         yield doc_id, len(lines), len(lines) - len(kept), left, hashlib.sha256(left).hexdigest()
 
-    joined = docs.select("doc_id", utf8("text")).join(bitmaps, "doc_id", "left")
+    texts = _texts(docs)
+    same = texts["doc_id"].eqNullSafe(bitmaps["doc_id"]) & (texts["version"] == bitmaps["version"])
+    # One kind of join at every size: costs measured on a sample hold for the corpus.
+    joined = texts.join(bitmaps.hint("merge"), same, "left").select(texts["doc_id"], "text", "dropped")
     schema = "doc_id long, n_lines long, n_dropped long, text binary, kept_sha256 string"
     return map_rows(joined.select("doc_id", "text", "dropped"), schema, rows_of)

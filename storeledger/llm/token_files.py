@@ -7,8 +7,10 @@ skip the stripes and row groups that don't hold the documents it wants.
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -17,68 +19,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from storeledger.llm.words import in_chunks, utf8
+from storeledger.llm.tables import stored
+from storeledger.llm.words import byte_letters, in_chunks, utf8
 
 END_ID = 2
 _SCHEMA = "doc_id long, ids array<int>"
-# Words whose ids a worker remembers at most, before it starts afresh.
-_REMEMBERED = 500_000
-
-
-class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
-
-    For a tokenizer that drops white space and never joins what it separates,
-    a text's ids are those of its words in a row. Every text ends with ``end_id``.
+# Pieces whose ids a worker remembers, some 200 bytes each, before it starts afresh.
+_REMEMBERED = 200_000
+_PIECES_AT_ONCE = 400
+# The tokenizer's own cut: endings after an apostrophe, letters, single digits, signs.
+_PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+# Characters that this pattern or Python's lower case may treat in another way: letters
+# beyond Latin ones, combining marks, raised digits, fractions, some separators. Words
+# with them, and those that may hold special tokens, are encoded whole.
+_UNUSUAL = re.compile(r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u024f]|<\|")
+
+
+class PieceEncoder:
+    """Encodes texts piece by piece, remembering the ids of pieces seen before.
+
+    Meant for a tokenizer that puts text into lower case, cuts it as ``_PIECES`` does,
+    and merges the bytes of each piece, marking its last token with ``</w>``: a text's
+    ids are those of its pieces in a row. Every text ends with ``end_id``.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._end_id = end_id
-        self._forget()
-
-    def _forget(self) -> None:
-        # Word number -> its ids, ids[starts[number]:starts[number + 1]].
-        self._numbers: dict[bytes | None, int] = {None: 0}
-        self._ids = np.array([self._end_id], np.int32)
-        self._starts = np.array([0, 1])
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = [self._ids]
-        for first in range(0, len(words), 10_000):
-            part = [word.decode("utf-8", "replace") for word in words[first : first + 10_000]]
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            own = [encoding.ids for encoding in encodings]
-            sizes = np.fromiter(map(len, own), np.int64, len(own))
-            self._starts = np.append(self._starts, self._starts[-1] + np.cumsum(sizes))
-            found.append(np.fromiter(chain.from_iterable(own), np.int32, sizes.sum()))
-        self._numbers.update(zip(words, range(len(self._numbers), len(self._numbers) + len(words))))
-        self._ids = np.concatenate(found)
-
-    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and the offsets at which texts begin and end."""
-        words: list[bytes | None] = []
-        ends = []
-        for text in texts:
-            words.extend((text or b"").split())
-            words.append(None)
-            ends.append(len(words))
-        if len(self._numbers) > _REMEMBERED:
-            self._forget()
-        self._learn(list(set(words).difference(self._numbers)))
-        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
-        start = self._starts[numbers]
-        size = self._starts[numbers + 1] - start
-        upto = np.append(0, np.cumsum(size))
-        ids = self._ids[np.repeat(start - upto[:-1], size) + np.arange(upto[-1])]
-        return ids, upto[np.append(0, ends)]
+        self._whole = Tokenizer.from_str(tokenizer_json)
+        self._merger = Tokenizer.from_str(tokenizer_json)
+        self._merger.normalizer = None
+        self._merger.pre_tokenizer = WhitespaceSplit()
+        vocabulary = self._merger.get_vocab()
+        self._is_last = np.zeros(1 + max(vocabulary.values()), bool)
+        self._is_last[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        self._letters = byte_letters()
+        self._end = array("i", [end_id]).tobytes()
+        self._known: dict[str, bytes] = {}  # ids as 32-bit integers
+
+    def _learn(self, pieces: list[str]) -> None:
+        usual = [piece for piece in pieces if not _UNUSUAL.search(piece)]
+        for low in range(0, len(usual), _PIECES_AT_ONCE):
+            some = usual[low : low + _PIECES_AT_ONCE]
+            text = " ".join(some)
+            if not (text.isascii() and text.isprintable()):
+                text = " ".join(p.encode().decode("latin-1").translate(self._letters) for p in some)
+            ids = np.array(self._merger.encode(text, add_special_tokens=False).ids, np.int32)
+            ends = (4 * (np.flatnonzero(self._is_last[ids]) + 1)).tolist()
+            packed = ids.tobytes()
+            parts = (packed[a:b] for a, b in zip([0, *ends], ends, strict=False))
+            self._known.update(zip(some, parts, strict=True))
+        for piece in set(pieces).difference(usual):
+            ids = self._whole.encode(piece, add_special_tokens=False).ids
+            self._known[piece] = array("i", ids).tobytes()
+
+    def encode(self, texts: Sequence[bytes | None]) -> list[bytes]:
+        """The ids of each text as 32-bit integers; invalid bytes count as U+FFFD."""
+        cut = [self._cut(text or b"") for text in texts]
+        if len(self._known) > _REMEMBERED:
+            self._known.clear()
+        self._learn(list(set(chain.from_iterable(cut)).difference(self._known)))
+        return [b"".join(map(self._known.__getitem__, pieces)) + self._end for pieces in cut]
+
+    def _cut(self, text: bytes) -> list[str]:
+        whole = text.decode("utf-8", "replace")
+        if not _UNUSUAL.search(whole):
+            return _PIECES.findall(whole.lower())
+        pieces = []
+        for word in (word.decode("utf-8", "replace") for word in text.split()):
+            pieces += [word] if _UNUSUAL.search(word) else _PIECES.findall(word.lower())
+        return pieces
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
-    """The worker's encoder; later tasks find the words of earlier ones in it."""
-    return WordEncoder(tokenizer_json, end_id)
+def _encoder(tokenizer_json: str, end_id: int) -> PieceEncoder:
+    """The worker's encoder; later tasks find the pieces of earlier ones in it."""
+    return PieceEncoder(tokenizer_json, end_id)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
@@ -94,8 +110,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition, end_id)
         for batch in in_chunks(batches, 1):
-            ids, offsets = encoder.encode(batch.column(1).to_pylist())
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+            ids = encoder.encode(batch.column(1).to_pylist())
+            offsets = np.cumsum([0, *map(len, ids)]) // 4
+            lists = pa.ListArray.from_arrays(
+                pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))
+            )
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["doc_id", "ids"])
 
     (
@@ -139,6 +158,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
         .select("doc_id", F.col("_metadata.file_name").alias("file"), "ids")
         .mapInArrow(measure, "doc_id long, file string, n_tokens long, ids_crc32 long")
     )
+    rows = stored(rows, "token-counts")
     files = rows.groupBy("file").agg(
         F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("in_file")
     )

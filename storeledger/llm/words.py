@@ -89,6 +89,14 @@ def in_chunks(
             yield batch.slice(start, end - start)
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: visible ones
+    stand for their own byte, those from U+0100 on for the remaining bytes in order."""
+    visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 def utf8(column: str) -> Column:
     """A text column as UTF-8 bytes, keeping the column's name."""
     return F.col(column).cast("binary").alias(column)

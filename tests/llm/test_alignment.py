@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from storeledger.llm import alignment
 from storeledger.llm.jobs import ALIGNED_TOKENIZERS, tokenizer_file
+from storeledger.llm.words import byte_letters
 
 FILES = tuple(map(tokenizer_file, ALIGNED_TOKENIZERS))
 
@@ -31,7 +32,7 @@ def plain_rows(texts: list[str | None]) -> list[tuple]:
     first = Tokenizer.from_file(FILES[0])
     first.encode_special_tokens = True
     second = SentencePieceProcessor(model_file=FILES[1])
-    letters = alignment._byte_letters()
+    letters = {letter: byte for byte, letter in byte_letters().items()}
     found, counts = [], Counter()
     for text in texts:
         a = first.encode(" " + text, add_special_tokens=False).ids if text else []

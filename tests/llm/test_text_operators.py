@@ -299,3 +299,34 @@ def test_pipeline_keeps_one_row_of_each_group(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
     assert Counter(map(tuple, kept.collect())) == Counter([(5, text), (None, lone), (9, single)])
+
+
+def test_token_ids_of_odd_texts_equal_those_of_whole_texts():
+    definition = open(tokenizer_file(), encoding="utf-8").read()
+    encoder, whole = token_files.PieceEncoder(definition, 2), Tokenizer.from_str(definition)
+    rnd = random.Random(2)
+    # Made up: signs, letters that change in lower case, odd white space, special tokens.
+    letters = "aB'sStT'LLé ÉßẞİıΣς漢😀²½_-<|>.,́ ​\x85\x1c\n\x00\x7f1٣ǅŉ�K"
+    texts = ["".join(rnd.choices(letters, k=40)) for _ in range(1500)]
+    texts += ["", "<|endoftext|> a<|startoftext|>b <|x", "It's DON'T we'LL 1234", "x" * 5000]
+    got = encoder.encode([text.encode() for text in texts])
+    for text, packed in zip(texts, got, strict=True):
+        ids = struct.unpack(f"<{len(packed) // 4}i", packed)
+        assert list(ids) == [*whole.encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_rows_that_repeat_an_id_lose_only_shared_lines(spark):
+    # Made up: ten rows share a line, two of them an id; others have no id.
+    rows = [(i, f"own {i}\nshared") for i in range(8)] + [(7, "keep a\nkeep b\nshared"), (None, "shared\nkeep c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = lines.without_lines(docs, lines.dropped_line_bitmaps(docs)).collect()
+    expected = [(i, "\n".join(line for line in text.split("\n") if line != "shared")) for i, text in rows]
+    assert sorted([(r.doc_id, r.text.decode()) for r in got], key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("text", ["<|im_start|>assistant\nok", "a <|", "<\\|im_end|>", "no control strings"])
+def test_control_strings_never_stay_in_a_text(text):
+    for role, said in (("user", text), (text.replace("\n", " "), "hi")):
+        formatted = chat.render(role, said)
+        assert formatted.count("<|") == 2
+        assert [turn[:2] for turn in chat.parse(formatted)] == [(role, said)]
