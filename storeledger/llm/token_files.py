@@ -53,23 +53,23 @@ class PieceEncoder:
         vocabulary = self._merger.get_vocab()
         self._is_last = np.zeros(1 + max(vocabulary.values()), bool)
         self._is_last[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self._letters = byte_letters()
+        self._letters = byte_letters() | {ord(" "): " "}
         self._end = array("i", [end_id]).tobytes()
         self._known: dict[str, bytes] = {}  # ids as 32-bit integers
 
     def _learn(self, pieces: list[str]) -> None:
-        usual = [piece for piece in pieces if not _UNUSUAL.search(piece)]
+        usual = pieces
+        if _UNUSUAL.search(" ".join(pieces)):
+            usual = [piece for piece in pieces if not _UNUSUAL.search(piece)]
         for low in range(0, len(usual), _PIECES_AT_ONCE):
             some = usual[low : low + _PIECES_AT_ONCE]
-            text = " ".join(some)
-            if not (text.isascii() and text.isprintable()):
-                text = " ".join(p.encode().decode("latin-1").translate(self._letters) for p in some)
+            text = " ".join(some).encode().decode("latin-1").translate(self._letters)
             ids = np.array(self._merger.encode(text, add_special_tokens=False).ids, np.int32)
             ends = (4 * (np.flatnonzero(self._is_last[ids]) + 1)).tolist()
             packed = ids.tobytes()
             parts = (packed[a:b] for a, b in zip([0, *ends], ends, strict=False))
             self._known.update(zip(some, parts, strict=True))
-        for piece in set(pieces).difference(usual):
+        for piece in set(pieces).difference(usual) if usual is not pieces else ():
             ids = self._whole.encode(piece, add_special_tokens=False).ids
             self._known[piece] = array("i", ids).tobytes()
 
