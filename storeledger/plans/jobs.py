@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from storeledger.functions import Period
 from storeledger.operators import (
     baskets,
+    bridge,
     cohorts,
     inventory,
     margin,
     products,
     quality,
+    returns,
     rfm,
     sales,
     stock,
+    stockouts,
 )
 from storeledger.plans import writes
 from storeledger.sources import read_table
@@ -68,6 +71,14 @@ def below_cost_sales(spark: SparkSession, folder: str) -> DataFrame:
     return margin.below_cost_sales(_sales(spark, folder), _stock(spark, folder), REPORT_PERIOD)
 
 
+def gross_profit_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return bridge.gross_profit_bridge(_sales(spark, folder), _stock(spark, folder), REPORT_YEAR)
+
+
+def expected_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.expected_returns(_sales(spark, folder), _stock(spark, folder), AS_OF, REPORT_PERIOD.start)
+
+
 def net_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sales.net_sales_lines(_sales(spark, folder), REPORT_PERIOD).select(*ORDER_LINE_COLUMNS)
 
@@ -260,6 +271,10 @@ def replenishment_plan(spark: SparkSession, folder: str) -> DataFrame:
     return products.replenishment_plan(_sales(spark, folder), _stock(spark, folder), catalogue, AS_OF)
 
 
+def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return stockouts.stockout_periods(_stock(spark, folder), AS_OF)
+
+
 # Data quality ---------------------------------------------------------------
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions import Period, utc_clock
 from storeledger.functions import sqltext as sq
-from storeledger.operators import changes, checks, inventory, margin, propensity, rfm
+from storeledger.operators import changes, checks, forecast, inventory, margin, propensity, repairs, rfm
 from storeledger.plans import writes
 from storeledger.plans.jobs import AS_OF, REPORT_PERIOD, REPORT_YEAR
 from storeledger.sources import files, read_table
@@ -302,6 +302,41 @@ def repeat_purchase_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts the units of both dates; writes the forecasts and how far off they were."""
+    out = job_dir(spark, "demand_forecast", folder)
+    forecasts = forecast.demand_forecast(read_table(spark, folder, "order_items"), SCORE_DATES, AS_OF)
+    writes.write_report(forecasts, os.path.join(out, "forecasts"))
+    forecasts = spark.read.schema(forecasts.schema).parquet(os.path.join(out, "forecasts"))
+    writes.write_report(forecast.forecast_error(forecasts), os.path.join(out, "error"))
+    for row in writes.read_back(spark, os.path.join(out, "error")).collect():
+        _log.info("demand forecast: %s", row.asDict())
+    return forecasts
+
+
+# Repairs --------------------------------------------------------------------
+
+
+def repair_tables(sales: DataFrame, stock: DataFrame, out: str) -> DataFrame:
+    """Writes both tables with mended texts below ``out``; returns what became of each text."""
+    spark = sales.sparkSession
+    found = {"order_items": repairs.status_repairs(sales), "inventory_items": repairs.category_repairs(stock)}
+    report = [df.select(F.lit(name).alias("table_name"), "*") for name, df in found.items()]
+    path = os.path.join(out, "repairs")
+    writes.write_report(report[0].unionByName(report[1]), path)
+    written = writes.read_back(spark, path)
+    repairs.with_repaired_status(sales).write.mode("overwrite").parquet(os.path.join(out, "order_items.parquet"))
+    categories = written.where("table_name = 'inventory_items'")
+    mended = repairs.with_repaired_categories(stock, categories)
+    mended.write.mode("overwrite").parquet(os.path.join(out, "inventory_items.parquet"))
+    return written
+
+
+def repair_report_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes repaired copies of the raw tables, which stay as they are."""
+    return repair_tables(*_inputs(spark, folder), job_dir(spark, "repair_report_texts", folder))
+
+
 # Cross-report views ---------------------------------------------------------
 
 
