@@ -119,3 +119,21 @@ def margin_consistency_checks(
     )
     c5 = _check("segment_count", both, F.col("_customers") == F.col("_counted"))
     return c1.unionByName(c2).unionByName(c3).unionByName(c4).unionByName(c5)
+
+
+def changed_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """One row that counts how ``new`` differs from ``old``, two versions of a table.
+
+    ``keys`` identify a row; nulls are equal to each other.
+    """
+    rest = [c for c in new.columns if c not in keys]
+    sides = [df.select(*keys, F.struct(*rest).alias(name)) for name, df in (("_old", old), ("_new", new))]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*keys)
+    both = both.agg(*[F.any_value(name, F.lit(True)).alias(name) for name in ("_old", "_new")])
+    gone, added = F.col("_new").isNull(), F.col("_old").isNull()
+    return both.agg(
+        F.count_if(added).alias("rows_added"),
+        F.count_if(gone).alias("rows_removed"),
+        F.count_if(~gone & ~added & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("rows_changed"),
+        F.count_if(~gone).alias("rows_total"),
+    )

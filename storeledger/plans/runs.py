@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 
 from storeledger.functions import Period, utc_clock
 from storeledger.functions import sqltext as sq
-from storeledger.operators import changes, checks, forecast, inventory, margin, propensity, repairs, rfm
+from storeledger.operators import (
+    changes,
+    checks,
+    forecast,
+    inventory,
+    margin,
+    propensity,
+    recommendations,
+    repairs,
+    rfm,
+)
 from storeledger.plans import writes
 from storeledger.plans.jobs import AS_OF, REPORT_PERIOD, REPORT_YEAR
 from storeledger.sources import files, read_table
@@ -26,6 +36,7 @@ from storeledger.sources.storage import job_dir
 
 _log = logging.getLogger(__name__)
 RUN_SCHEMA = "report string, rows_written bigint"
+REFRESH_SCHEMA = "report string, rows_added bigint, rows_removed bigint, rows_changed bigint, rows_total bigint"
 BACKFILL_SCHEMA = "report string, year bigint, rows_written bigint"
 
 Report = Callable[[DataFrame, DataFrame, Period], DataFrame]
@@ -274,6 +285,62 @@ def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
     return writes.read_keyed(spark, target).select(first, "version", *rest, *kept)
 
 
+_BY_MONTH = ["product_category", "year", "month"]
+REPORT_KEYS = {
+    "monthly_margin": _BY_MONTH,
+    "return_adjusted_margin": _BY_MONTH,
+    "price_tier_margin": [*_BY_MONTH, "price_tier"],
+    "markup": _BY_MONTH,
+    "below_cost_sales": _BY_MONTH,
+    "sell_through": _BY_MONTH,
+    "inventory_turnover": _BY_MONTH,
+    "gmroi": ["product_category"],
+    "rfm_segments": ["user_id"],
+    "rfm_segment_summary": ["segment"],
+}
+
+
+def publish_reports(sales: DataFrame, stock: DataFrame, out: str) -> None:
+    """Writes all ten reports below ``out``."""
+    costed = shared_costed_lines(sales, stock, out)
+    write_reports(margin_reports(sales, stock, REPORT_PERIOD, costed), out)
+    write_reports(inventory_reports(sales, stock, REPORT_PERIOD, costed), out)
+    write_customer_reports(sales, REPORT_PERIOD, AS_OF, out)
+
+
+def refresh_reports(
+    published: str, current: str, lines: DataFrame, feed: DataFrame, stock: DataFrame
+) -> DataFrame:
+    """Applies ``feed`` to ``lines`` and writes the reports anew below ``current``.
+
+    Returns per report how its rows differ from those below ``published``, which stay for
+    their readers. ``current`` also keeps the changed lines, as ``order_lines``.
+    """
+    spark = lines.sparkSession
+    path = os.path.join(current, "order_lines")
+    changes.apply_order_item_updates(lines, feed).write.mode("overwrite").parquet(path)
+    publish_reports(spark.read.schema(lines.select(*ORDER_LINE_COLUMNS).schema).parquet(path), stock, current)
+    counts = []
+    for name, keys in REPORT_KEYS.items():
+        old, new = [writes.read_back(spark, os.path.join(out, name)) for out in (published, current)]
+        counts.append((name, *checks.changed_rows(old, new, keys).first()))
+    return _summary(spark, counts, REFRESH_SCHEMA)
+
+
+def refresh_reports_from_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the reports over the stored lines, then brings them up to date."""
+    sales, stock = _inputs(spark, folder)
+    out = job_dir(spark, "refresh_reports_from_changes", folder)
+    once = []
+    for name, df in (("lines_once", sales), ("units_once", stock)):
+        df.dropDuplicates(["id"]).write.mode("overwrite").parquet(os.path.join(out, name))
+        once.append(spark.read.schema(df.schema).parquet(os.path.join(out, name)))
+    sales, stock = once
+    publish_reports(sales, stock, os.path.join(out, "published"))
+    feed = read_table(spark, folder, "order_item_updates")
+    return refresh_reports(os.path.join(out, "published"), os.path.join(out, "current"), sales, feed, stock)
+
+
 def monthly_margin_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly margin report over order lines after the change feed."""
     sales, stock = _inputs(spark, folder)
@@ -314,6 +381,18 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Lists for both dates; writes them and how many of the offers were bought."""
+    out = job_dir(spark, "product_recommendations", folder)
+    lists = recommendations.product_recommendations(read_table(spark, folder, "order_items"), SCORE_DATES, AS_OF)
+    writes.write_report(lists, os.path.join(out, "lists"))
+    lists = spark.read.schema(lists.schema).parquet(os.path.join(out, "lists"))
+    writes.write_report(recommendations.share_bought(lists), os.path.join(out, "share_bought"))
+    for row in writes.read_back(spark, os.path.join(out, "share_bought")).orderBy("rank").collect():
+        _log.info("product recommendations: %s", row.asDict())
+    return lists
+
+
 # Repairs --------------------------------------------------------------------
 
 
