@@ -21,6 +21,8 @@ Formula quirks kept on purpose, because they define the reports:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,9 @@ from storeledger.functions import (
 from storeledger.functions import sqltext as sq
 from storeledger.operators.sales import (
     KEPT_EXCLUDED,
+    LUXURY_TIER,
     NET_EXCLUDED,
+    PRICE_TIERS,
     RETURNED,
     costed_sales_lines,
     kept_sales_lines,
@@ -176,14 +180,19 @@ def return_adjusted_margin(
 
 
 def price_tier_margin(
-    sales: DataFrame, stock: DataFrame, period: Period | None, costed: DataFrame | None = None
+    sales: DataFrame,
+    stock: DataFrame,
+    period: Period | None,
+    costed: DataFrame | None = None,
+    tiers: Sequence[tuple[float, str]] = PRICE_TIERS,
+    top: str = LUXURY_TIER,
 ) -> DataFrame:
     """Units, revenue, gross profit and margin per price tier, category, month.
 
     Sorted by margin, largest first; ties by category, month and tier.
     """
     lines = costed_net(sales, stock, period, costed=costed)
-    lines = lines.withColumn("price_tier", price_tier(F.col("price_c")))
+    lines = lines.withColumn("price_tier", price_tier(F.col("price_c"), tiers, top))
     agg = _by_category_month(lines, "price_tier").agg(
         F.count("id").alias("units_sold"),
         F.sum("price_c").alias("_rev"),

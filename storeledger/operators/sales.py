@@ -82,18 +82,23 @@ def costed_sales_lines(
     return joined.drop("_unit_id")
 
 
-def price_tier(price_cents):
-    """Tier label of a price in cents; NULL falls through to the top tier."""
+def price_tier(price_cents, tiers: Sequence[tuple[float, str]] = PRICE_TIERS, top: str = LUXURY_TIER):
+    """Tier label of a price in cents; NULL falls through to the ``top`` tier.
+
+    ``tiers`` are upper bounds in dollars with their labels, the lowest first.
+    """
     expr = None
-    for bound, label in PRICE_TIERS:
+    for bound, label in tiers:
         cond = price_cents < int(round(bound * 100))
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(LUXURY_TIER)
+    return F.lit(top) if expr is None else expr.otherwise(top)
 
 
-def assign_price_tier(lines: DataFrame) -> DataFrame:
+def assign_price_tier(
+    lines: DataFrame, tiers: Sequence[tuple[float, str]] = PRICE_TIERS, top: str = LUXURY_TIER
+) -> DataFrame:
     """Every line with its ``price_tier``."""
-    return lines.withColumn("price_tier", price_tier(cents("sale_price")))
+    return lines.withColumn("price_tier", price_tier(cents("sale_price"), tiers, top))
 
 
 COSTED_COLUMNS = [

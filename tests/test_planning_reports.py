@@ -15,7 +15,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from storeledger.operators import bridge, forecast, repairs, returns, stockouts
+from storeledger.operators import bridge, forecast, margin, repairs, returns, sales, stockouts
 from storeledger.plans import jobs, runs
 from storeledger.sources import schema
 from tests.compare import assert_same_rows
@@ -218,3 +218,14 @@ def test_a_season_moves_the_forecast(spark):
     got = forecast.demand_forecast(lines(spark, rows), [dt.date(2025, 7, 1)], dt.date(2025, 7, 1)).collect()
     by_month = {r.month_start.month: r.units_forecast for r in got}
     assert by_month == pytest.approx({7: 30.0, 8: 10.0, 9: 10.0})
+
+
+def test_tiers_can_be_chosen(spark):
+    prices = [9.99, 10.0, None]
+    rows = lines(spark, [(i, 1, 1, "Complete", END_TIME - DAY, None, price) for i, price in enumerate(prices)])
+    tiers = [(10.0, "low")]
+    got = sales.assign_price_tier(rows, tiers, "high").select("id", "price_tier").collect()
+    assert dict(map(tuple, got)) == {0: "low", 1: "high", 2: "high"}
+    stock = units(spark, [(1, 1, END_TIME, None, 1.0, "x")])
+    report = margin.price_tier_margin(rows, stock, None, tiers=tiers, top="high").collect()
+    assert {(r.price_tier, r.units_sold, r.total_revenue) for r in report} == {("low", 1, 9.99), ("high", 2, 10.0)}
