@@ -9,12 +9,12 @@ Documents that agree on a band of slots are compared on their full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.llm.components import component_roots
@@ -107,16 +107,21 @@ def _apart(banded: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.join(bands.filter("low < high").select("band"), "band")
 
 
-def _with_common(banded: DataFrame, texts: DataFrame) -> DataFrame:
-    """``banded`` with ``common``: how many shingles of a document occur in any
-    other document of ``banded``. It can't share more with any of them."""
+def _elements(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(element, doc_id)`` for the shingles of ``docs``, which holds ids once or more."""
 
     def elements(doc_id: int, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         own = shingles(text)
         return own.view(np.int64), np.full(len(own), doc_id)
 
-    members = texts.join(banded.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
-    found = map_to_arrays(members, "element long, doc_id long", elements)
+    members = texts.join(docs.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
+    return map_to_arrays(members, "element long, doc_id long", elements)
+
+
+def _with_common(banded: DataFrame, texts: DataFrame) -> DataFrame:
+    """``banded`` with ``common``: how many shingles of a document occur in any
+    other document of ``banded``. It can't share more with any of them."""
+    found = _elements(banded, texts)
     lonely = found.groupBy("element").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")
     )
@@ -130,6 +135,25 @@ def _can_match(similar_percent: int, common: str, size: str, other_size: str) ->
     return f"100 * {common} >= {similar_percent} * ({size} + {other_size} - {common})"
 
 
+def _rarest_shared(docs: DataFrame, texts: DataFrame, can_match: Callable[..., str]) -> DataFrame:
+    """The shingles by which a document of ``docs`` must meet any other that is similar.
+
+    All documents order the shingles that others have too from the rarest on, and
+    ``rest`` counts those from one to the end. Two documents share no more than the
+    ``rest`` of the first shingle they have in common, so late ones needn't be looked at:
+    what the many copies of one text share brings none of them together.
+    """
+    found = stored(_elements(docs, texts), "elements")
+    often = found.groupBy("element").agg(F.count("*").alias("often")).filter("often > 1")
+    from_last = Window.partitionBy("doc_id").orderBy(F.desc("often"), "element")
+    rest = found.join(often, "element").withColumn("rest", F.row_number().over(from_last))
+    return (
+        rest.join(docs, "doc_id")
+        .filter(can_match("rest", "size", "rest"))
+        .select("element", "doc_id", "size", "root", "rest")
+    )
+
+
 def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group documents whose shingle sets overlap by ``similar_percent`` or more,
     directly or through others.
@@ -142,8 +166,8 @@ def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) ->
 
     Within a band, members are first compared with its smallest member, then
     those still apart with its most typical one (fewest shingles that nobody
-    shares). Pairs are formed only of what is left after that and shares enough
-    shingles with others to be similar to anything at all.
+    shares). Pairs are formed only of what is left after that, shares enough shingles
+    with others to be similar to anything at all, and meets in one of its rarest.
     """
     can_match = partial(_can_match, similar_percent)
     profiles = stored(set_profiles(docs, similar_percent), "profiles")
@@ -185,17 +209,20 @@ def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) ->
     )
     roots = _linked(roots, stored(verified_links(pairs, texts, similar_percent), "links"))
 
-    left = stored(_apart(left.select("band", "doc_id", "size", "common"), roots), "apart")
-    own_bands = left.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
-    left = left.join(own_bands, "doc_id").select("band", "doc_id", "size", "common", "root", "bands")
-    others = left.toDF("band", "b", "other_size", "other_common", "other_root", "other_bands")
-    # A pair that shares several bands is formed in the first of them only.
+    left = _apart(left.select("band", "doc_id", "size"), roots)
+    own_bands = stored(left.groupBy("doc_id", "size", "root").agg(F.collect_set("band").alias("bands")), "apart")
+    rare = stored(_rarest_shared(own_bands.select("doc_id", "size", "root"), texts, can_match), "rare")
+    others = rare.toDF("element", "b", "other_size", "other_root", "other_rest")
     pairs = (
-        left.join(others, "band")
+        rare.join(others, "element")
         .filter("root < other_root")
-        .filter(can_match("least(common, other_common)", "size", "other_size"))
-        .filter("band = array_min(array_intersect(bands, other_bands))")
+        .filter(can_match("least(rest, other_rest)", "size", "other_size"))
         .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
+        .distinct()
+        .join(own_bands.select(F.col("doc_id").alias("a"), F.col("bands").alias("bands_a")), "a")
+        .join(own_bands.select(F.col("doc_id").alias("b"), F.col("bands").alias("bands_b")), "b")
+        .filter(F.arrays_overlap("bands_a", "bands_b"))
+        .select("a", "b")
     )
     roots = _linked(roots, stored(verified_links(pairs, texts, similar_percent), "links"))
 

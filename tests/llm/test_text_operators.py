@@ -301,6 +301,29 @@ def test_pipeline_keeps_one_row_of_each_group(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(5, text), (None, lone), (9, single)])
 
 
+def test_copies_that_are_not_similar_enough_cost_few_comparisons(spark, monkeypatch):
+    # Made up: copies of one text with three words replaced, each also replaced so elsewhere.
+    rnd = random.Random(5)
+    texts = {}
+    for i in range(200):
+        words = [f"w{n}" for n in range(70)]
+        for at in rnd.sample(range(5, 65, 5), 3):
+            words[at] = f"new{rnd.randrange(25)}"
+        texts[i] = " ".join(words)
+    compared = []
+
+    def counting(pairs, *args):
+        compared.append(pairs.count())
+        return verified(pairs, *args)
+
+    verified = near_duplicates.verified_links
+    monkeypatch.setattr(near_duplicates, "verified_links", counting)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()}
+    assert found == plain.near_duplicates(texts, 80)
+    assert compared[-1] < 2 * len(texts)
+
+
 def test_token_ids_of_odd_texts_equal_those_of_whole_texts():
     definition = open(tokenizer_file(), encoding="utf-8").read()
     encoder, whole = token_files.PieceEncoder(definition, 2), Tokenizer.from_str(definition)
