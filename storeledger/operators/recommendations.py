@@ -26,6 +26,9 @@ LIST_LENGTH = 10
 PARTNERS = 20
 # Products in few orders say little: their partners count as if in this many orders more.
 SMOOTHING = 20
+# The products that sell most go to every task; only customers who own many need others.
+TOP_PRODUCTS = 100
+OWNED_PER_SLICE = 1000
 
 
 def _owned(lines: DataFrame) -> DataFrame:
@@ -43,31 +46,53 @@ def product_partners(sales: DataFrame, period: Period) -> DataFrame:
     return ranked.where(F.col("_n") <= PARTNERS).drop("_n")
 
 
+def _most_popular(counts: DataFrame, popular: DataFrame) -> DataFrame:
+    """For each customer the most popular products, ten more than they own.
+
+    Whoever owns n products lacks ten of the n + 10 most popular ones, if there are as many.
+    """
+    top = F.array_sort(F.collect_list(F.struct("rank", "_offer", "_part")))
+    top = popular.where(F.col("rank") <= TOP_PRODUCTS).agg(top).scalar()
+    reach = F.col("_owned") + LIST_LENGTH
+    near = counts.withColumn("_top", top).withColumn("_top", F.slice("_top", 1, F.least(reach, F.lit(TOP_PRODUCTS)).cast("int")))
+    near = near.select("user_id", "_owned", F.inline("_top")).drop("rank")
+    far = counts.where(reach > TOP_PRODUCTS)
+    far = far.withColumn("rank", F.explode(F.sequence(F.lit(TOP_PRODUCTS + 1).cast("long"), reach)))
+    return near.unionByName(far.join(popular, "rank").drop("rank"))
+
+
 def recommendations_as_of(sales: DataFrame, as_of: dt.date, last: dt.date) -> DataFrame:
     """The lists of one date; see ``product_recommendations``."""
     recent = Period(add_months(as_of, -RECENT_MONTHS), as_of)
     lines = net_sales_lines(sales, recent)
     customers = lines.where("user_id IS NOT NULL").select("user_id").distinct()
     owned = _owned(net_sales_lines(sales, None).where(before(sales, "created_at", as_of)))
-    owned = owned.join(customers, "user_id", "left_semi")
+    counts = customers.join(owned.groupBy("user_id").agg(F.count("*").alias("_owned")), "user_id", "left")
+    counts = counts.select("user_id", F.coalesce("_owned", F.lit(0)).alias("_owned"))
+    owned = owned.join(counts, "user_id")
 
     buyers = lines.where("product_id IS NOT NULL").select("user_id", "product_id").distinct()
     popular = ranked_with_totals(buyers.groupBy("product_id").agg(F.count("*").alias("_n")), "product_id", "_n")
     popular = popular.select(F.col("product_id").alias("_offer"), "rank", (F.col("_n") / F.col("_all")).alias("_part"))
 
-    linked = owned.join(product_partners(sales, recent), "product_id").select("user_id", "_offer", "_link")
-    # Whoever owns n products lacks ten of the n + 10 most popular ones, if there are as many.
-    counts = customers.join(owned.groupBy("user_id").agg(F.count("*").alias("_n")), "user_id", "left")
-    reach = F.sequence(F.lit(1).cast("long"), F.coalesce("_n", F.lit(0)) + LIST_LENGTH)
-    filled = counts.select("user_id", F.explode(reach).alias("rank")).join(popular, "rank")
-    offers = linked.unionByName(filled.select("user_id", "_offer", F.lit(0.0).alias("_link")))
-    offers = offers.groupBy("user_id", "_offer").agg(F.sum("_link").alias("_link"))
-    held = owned.select("user_id", F.col("product_id").alias("_offer"))
-    offers = offers.join(held, ["user_id", "_offer"], "left_anti").join(popular, "_offer")
+    partners = product_partners(sales, recent).join(popular.drop("rank"), "_offer")
+    linked = owned.join(partners, "product_id").select("user_id", "_owned", "_offer", "_link", "_part")
+    filled = _most_popular(counts, popular).withColumn("_link", F.lit(0.0))
+    # Own products have no part: they only take themselves off the list.
+    held = owned.select("user_id", "_owned", F.col("product_id").alias("_offer"))
+    offers = linked.unionByName(filled).unionByName(held, allowMissingColumns=True)
+    # One shuffle brings a customer's offers together; those of large customers come in slices,
+    # of which only the best go on.
+    piece = F.expr(f"pmod(xxhash64(_offer), 1 + _owned div {OWNED_PER_SLICE})").alias("_slice")
+    offers = offers.select("user_id", piece, "_offer", "_link", "_part").repartition("user_id", "_slice")
+    offers = offers.groupBy("user_id", "_slice", "_offer").agg(
+        F.sum("_link").alias("_link"), F.max("_part").alias("_part"), F.bool_or(F.col("_part").isNull()).alias("_held")
+    )
 
     score = F.round(F.col("_link") + F.col("_part"), 12)
     best = Window.partitionBy("user_id").orderBy(score.desc(), "_offer")
-    offers = offers.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= LIST_LENGTH)
+    offers = offers.where("NOT _held").withColumn("rank", F.row_number().over(best).cast("long"))
+    offers = offers.where(F.col("rank") <= LIST_LENGTH)
     listed = offers.select(F.lit(as_of).alias("as_of"), "user_id", "rank", F.col("_offer").alias("product_id"))
     end = add_months(as_of, OUTCOME_MONTHS)
     if end > last:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -67,6 +68,19 @@ def test_every_list_is_full_and_permitted(spark, sf001):
     assert {tuple(r) for r in again} == set(zip(first.as_of, first.user_id, first["rank"], first.product_id))
 
 
+def test_offers_meet_in_one_shuffle_whatever_the_slices(spark, sf001, monkeypatch):
+    sales = read_table(spark, sf001, "order_items")
+    lists = recommendations.recommendations_as_of(sales, FIRST, FIRST)
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, _offer", plan)
+    expected = sorted(map(tuple, lists.collect()), key=str)
+    monkeypatch.setattr(recommendations, "TOP_PRODUCTS", 11)
+    monkeypatch.setattr(recommendations, "OWNED_PER_SLICE", 1)
+    sliced = recommendations.recommendations_as_of(sales, FIRST, FIRST)
+    assert sorted(map(tuple, sliced.collect()), key=str) == expected
+
+
 def test_changed_rows_tell_every_kind(spark):
     old = spark.createDataFrame([(None, 1, 1.0), ("a", 1, None), ("b", 1, 2.0), ("c", 1, None)], "k string, m int, v double")
     new = spark.createDataFrame([(None, 1, 1.0), ("a", 1, None), ("b", 1, 3.0), ("d", 1, None), ("d", 2, None)], old.schema)
