@@ -12,7 +12,7 @@ import zlib
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +26,53 @@ from storeledger.llm.words import byte_letters, in_chunks, utf8
 
 END_ID = 2
 _SCHEMA = "doc_id long, ids array<int>"
-# Pieces whose ids a worker remembers, some 200 bytes each, before it starts afresh.
-_REMEMBERED = 200_000
+# Pieces whose ids a worker remembers, some 200 bytes each, before it begins to forget
+# those that it hasn't met for as long.
+_REMEMBERED = 150_000
 _PIECES_AT_ONCE = 400
-# The tokenizer's own cut: endings after an apostrophe, letters, single digits, signs.
-_PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
-# Characters that this pattern or Python's lower case may treat in another way: letters
-# beyond Latin ones, combining marks, raised digits, fractions, some separators. Words
-# with them, and those that may hold special tokens, are encoded whole.
+# Text whose different pieces are looked up together.
+_BYTES_AT_ONCE = 4_000_000
+# Characters that the cut below or Python's lower case may treat in another way than the
+# tokenizer: letters beyond Latin ones, combining marks, raised digits, fractions, some
+# separators. Words with them, and those that may hold special tokens, are encoded whole.
 _UNUSUAL = re.compile(r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u024f]|<\|")
+# Stands for such a word while its text is cut; never part of a usual one.
+_ODD_WORD = "\uffff"
+_SPACE, _LETTER, _DIGIT, _SIGN = range(4)
+
+
+def _kind(letter: str) -> int:
+    if letter.isspace():
+        return _SPACE
+    return _LETTER if letter.isalpha() else _DIGIT if letter.isdigit() else _SIGN
+
+
+def _piece_starts(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Marks where the tokenizer cuts lower-case text: letters and signs in a row stay
+    together, digits stand alone, and so do endings such as ``'s`` and ``'re``."""
+    before = np.append(np.uint8(_SPACE), kinds[:-1])
+    starts = (kinds != _SPACE) & ((kinds != before) | (kinds == _DIGIT))
+    marks = np.flatnonzero(starts & (codes == ord("'")))
+    one, two = (np.append(codes, [0, 0])[marks + i] for i in (1, 2))
+    short = np.isin(one, [ord(letter) for letter in "stmd"])
+    long = np.zeros(len(marks), bool)
+    for first, second in ("re", "ve", "ll"):
+        long |= (one == ord(first)) & (two == ord(second))
+    starts[marks[short | long] + 1] = False
+    after = np.append(marks[short] + 2, marks[long] + 3)
+    after = after[after < len(codes)]
+    starts[after[kinds[after] == _LETTER]] = True
+    return starts
 
 
 class PieceEncoder:
     """Encodes texts piece by piece, remembering the ids of pieces seen before.
 
-    Meant for a tokenizer that puts text into lower case, cuts it as ``_PIECES`` does,
-    and merges the bytes of each piece, marking its last token with ``</w>``: a text's
-    ids are those of its pieces in a row. Every text ends with ``end_id``.
+    Meant for a tokenizer that puts text into lower case, cuts it as ``_piece_starts``
+    does, and merges the bytes of each piece, marking its last token with ``</w>``: a
+    text's ids are those of its pieces in a row. Every text ends with ``end_id``. Many
+    texts are cut at once, as arrays of characters, and each different piece is looked
+    up once for all of them.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
@@ -54,41 +84,70 @@ class PieceEncoder:
         self._is_last = np.zeros(1 + max(vocabulary.values()), bool)
         self._is_last[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self._letters = byte_letters() | {ord(" "): " "}
+        self._kinds = np.array([_kind(chr(code)) for code in range(1 << 16)], np.uint8)
         self._end = array("i", [end_id]).tobytes()
-        self._known: dict[str, bytes] = {}  # ids as 32-bit integers
-
-    def _learn(self, pieces: list[str]) -> None:
-        usual = pieces
-        if _UNUSUAL.search(" ".join(pieces)):
-            usual = [piece for piece in pieces if not _UNUSUAL.search(piece)]
-        for low in range(0, len(usual), _PIECES_AT_ONCE):
-            some = usual[low : low + _PIECES_AT_ONCE]
-            text = " ".join(some).encode().decode("latin-1").translate(self._letters)
+        # Ids as 32-bit integers, by a piece's UTF-16 bytes or by a whole word.
+        self._known: dict[bytes | str, bytes] = {}
+        self._older: dict[bytes | str, bytes] = {}
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        for low in range(0, len(pieces), _PIECES_AT_ONCE):
+            some = pieces[low : low + _PIECES_AT_ONCE]
+            text = b" \0".join(some).decode("utf-16-le").encode().decode("latin-1").translate(self._letters)
             ids = np.array(self._merger.encode(text, add_special_tokens=False).ids, np.int32)
             ends = (4 * (np.flatnonzero(self._is_last[ids]) + 1)).tolist()
             packed = ids.tobytes()
             parts = (packed[a:b] for a, b in zip([0, *ends], ends, strict=False))
             self._known.update(zip(some, parts, strict=True))
-        for piece in set(pieces).difference(usual) if usual is not pieces else ():
-            ids = self._whole.encode(piece, add_special_tokens=False).ids
-            self._known[piece] = array("i", ids).tobytes()
 
-    def encode(self, texts: Sequence[bytes | None]) -> list[bytes]:
-        """The ids of each text as 32-bit integers; invalid bytes count as U+FFFD."""
-        cut = [self._cut(text or b"") for text in texts]
+    def _ids_of(self, pieces: list[bytes], words: list[str]) -> list[bytes]:
         if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        self._learn(list(set(chain.from_iterable(cut)).difference(self._known)))
-        return [b"".join(map(self._known.__getitem__, pieces)) + self._end for pieces in cut]
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        new = [piece for piece in chain(pieces, words) if piece not in known]
+        known.update((piece, older[piece]) for piece in new if piece in older)
+        self._learn([piece for piece in new if piece not in known and isinstance(piece, bytes)])
+        for word in new:
+            if word not in known:
+                known[word] = array("i", self._whole.encode(word, add_special_tokens=False).ids).tobytes()
+        return [known[piece] for piece in chain(pieces, words)]
 
-    def _cut(self, text: bytes) -> list[str]:
+    def encode(self, texts: Sequence[bytes | None]) -> list[bytes]:
+        """The ids of each text as 32-bit integers; invalid bytes count as U+FFFD."""
+        odd_words: list[str] = []
+        usual = [self._usual(text or b"", odd_words).lower() for text in texts]
+        codes = np.frombuffer("\n".join([*usual, ""]).encode("utf-16-le"), np.uint16)
+        kinds = self._kinds[codes]
+        starts = _piece_starts(codes, kinds)
+        upto = np.cumsum([len(text) + 1 for text in usual])
+        ends = np.searchsorted(np.flatnonzero(starts), upto)
+
+        inside = kinds != _SPACE
+        codes, starts = codes[inside], np.flatnonzero(starts[inside])
+        offsets = pa.py_buffer(2 * np.append(starts, len(codes)))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(codes)])
+        pieces = pieces.dictionary_encode()
+        numbers = pieces.indices.to_numpy().copy()
+        numbers[codes[starts] == ord(_ODD_WORD)] = len(pieces.dictionary) + np.arange(len(odd_words))
+
+        ids = self._ids_of(pieces.dictionary.to_pylist(), odd_words)
+        lists = pa.LargeListArray.from_arrays(
+            np.cumsum([0, *map(len, ids)]) // 4, np.frombuffer(b"".join(ids), np.int32)
+        ).take(pa.array(numbers))
+        packed = lists.values.to_numpy().tobytes()
+        ends = (4 * lists.offsets.to_numpy()[ends]).tolist()
+        return [packed[a:b] + self._end for a, b in zip([0, *ends], ends, strict=False)]
+
+    @staticmethod
+    def _usual(text: bytes, odd_words: list[str]) -> str:
+        """The text with ``_ODD_WORD`` for each unusual word, which joins ``odd_words``."""
         whole = text.decode("utf-8", "replace")
         if not _UNUSUAL.search(whole):
-            return _PIECES.findall(whole.lower())
-        pieces = []
-        for word in (word.decode("utf-8", "replace") for word in text.split()):
-            pieces += [word] if _UNUSUAL.search(word) else _PIECES.findall(word.lower())
-        return pieces
+            return whole
+        words = [word.decode("utf-8", "replace") for word in text.split()]
+        odd = [_UNUSUAL.search(word) is not None for word in words]
+        odd_words += compress(words, odd)
+        return " ".join(_ODD_WORD if is_odd else word for word, is_odd in zip(words, odd, strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -109,7 +168,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition, end_id)
-        for batch in in_chunks(batches, 1):
+        for batch in in_chunks(batches, 1, _BYTES_AT_ONCE):
             ids = encoder.encode(batch.column(1).to_pylist())
             offsets = np.cumsum([0, *map(len, ids)]) // 4
             lists = pa.ListArray.from_arrays(

@@ -338,6 +338,17 @@ def test_token_ids_of_odd_texts_equal_those_of_whole_texts():
         assert list(ids) == [*whole.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_pieces_met_again_and_again_are_merged_once(monkeypatch):
+    monkeypatch.setattr(token_files, "_REMEMBERED", 5)
+    encoder = token_files.PieceEncoder(open(tokenizer_file(), encoding="utf-8").read(), 2)
+    merged, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (merged.extend(pieces), learn(pieces)))
+    for i in range(26):
+        letter = chr(ord("a") + i)
+        encoder.encode([f"the same words {letter}x {letter}y".encode()])
+    assert len(merged) == 3 + 2 * 26
+
+
 def test_rows_that_repeat_an_id_lose_only_shared_lines(spark):
     # Made up: ten rows share a line, two of them an id; others have no id.
     rows = [(i, f"own {i}\nshared") for i in range(8)] + [(7, "keep a\nkeep b\nshared"), (None, "shared\nkeep c")]
