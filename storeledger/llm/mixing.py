@@ -23,8 +23,13 @@ _log = logging.getLogger(__name__)
 
 
 def word_count(text: str) -> Column:
-    """Number of runs of characters other than ASCII white space; null: 0."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    """Number of runs of characters other than ASCII white space; null: 0.
+
+    Each word becomes one letter, whose string is then measured: ``regexp_count``
+    would hold all words of a text as strings of their own.
+    """
+    letters = F.regexp_replace(text, r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+", "x")
+    return F.coalesce(F.length(F.ltrim(letters, F.lit(" \t\n\v\f\r"))), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:

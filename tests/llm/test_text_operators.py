@@ -135,6 +135,15 @@ def test_mix_meets_its_targets(docs):
     assert {s: n + gaps.get(s, 0) for s, n in mixed_words.items()} == taken
 
 
+def test_words_are_counted_without_a_string_for_each(spark):
+    # Made up: white space at both ends, of every kind, and alone.
+    texts = [None, "", " \n", "a", "\ta\vb\f ", "a\r\nb \x1c\u2003c", "\x00 \x85"]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    counts = docs.select(mixing.word_count("text").alias("words"))
+    assert [r.words for r in counts.collect()] == [0, 0, 0, 1, 2, 3, 2]
+    assert "extract_all" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_token_files_hold_every_id(docs, spark):
     path = os.path.join(tempfile.mkdtemp(prefix="tokens-"), "files")
     token_files.write_token_files(docs, tokenizer_file(), path)
