refresh_reports_from_changes: add lines and stock up once for all reports

Symptom: refresh_reports_from_changes read the costed lines seven times and the stock three times for each version of the reports.
Evidence: over 1.0 million order lines and 1.2 million stock units it read 29.6 million rows, shuffled 496 MB and took 867 CPU seconds per GB of input.
Fix: the costed lines are added up once per category, month and kind of line, the stock once per category and receipt month, and the reports read these small tables; only markup, which counts distinct orders, still reads the lines. Copies of stock units are dropped on the five columns that reports use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1568 -> 1397 s, shuffle 5.02 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 3.66 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 5042 -> 4151 s, shuffle 30.28 -> 23.40 GB, spill 0.00 -> 0.00 GB, read 37.42 -> 22.54 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 1580 -> 1350 s, shuffle 4.96 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 3.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -29,7 +29,7 @@ from storeledger.functions import (
     utc_date,
 )
 from storeledger.functions import sqltext as sq
-from storeledger.operators.margin import category_profit_cents, costed_lines
+from storeledger.operators.margin import category_profit_cents, costed_lines, count_ids
 from storeledger.operators.quantiles import approx_percentiles, exact_percentiles
 
 DAYS_PER_MONTH = 30
@@ -64,8 +64,11 @@ def sample_stddev(n: Column, s1: Column, s2: Column) -> Column:
     return F.when(n > 1, F.sqrt(num.cast("double") / den.cast("double")))
 
 
-def sell_through_sums(units: DataFrame) -> DataFrame:
-    """Counts, dead stock cents and day moments per category and receipt month."""
+def sell_through_sums(units: DataFrame, *more: Column) -> DataFrame:
+    """Counts, dead stock cents and day moments per category and receipt month.
+
+    ``more`` aggregates are added to the same pass.
+    """
     units = units.withColumns({"_days": days_to_sell(units), "_cost_c": cents("cost")})
     sold = F.col("sold_at").isNotNull()
     return units.groupBy(
@@ -80,9 +83,24 @@ def sell_through_sums(units: DataFrame) -> DataFrame:
         F.sum(F.col("_days") * F.col("_days")).alias("_s2"),
         F.min("_days").alias("min_days_to_sell"),
         F.max("_days").alias("max_days_to_sell"),
+        *more,
     )
 
 
+def stock_months(stock: DataFrame) -> DataFrame:
+    """All that the reports need of the stock, per category and receipt month.
+
+    ``sell_through`` and the receipts take it as ``months``, for periods of whole months.
+    """
+    return sell_through_sums(stock, F.sum(cents("cost")).alias("received_c"))
+
+
+def _months_in(months: DataFrame, period: Period | None) -> DataFrame:
+    if period is None:
+        return months
+    return months.where((F.col("month_start") >= F.lit(period.start)) & (F.col("month_start") < F.lit(period.end)))
+
+
 def sell_through_columns(sums: DataFrame, with_days: bool = True) -> DataFrame:
     """The sell-through report's columns from ``sell_through_sums``."""
     days = [
@@ -107,13 +125,18 @@ def sell_through_columns(sums: DataFrame, with_days: bool = True) -> DataFrame:
     )
 
 
-def sell_through(stock: DataFrame, period: Period | None) -> DataFrame:
+def sell_through(
+    stock: DataFrame, period: Period | None, months: DataFrame | None = None
+) -> DataFrame:
     """Stocked, sold and unsold units, dead stock value and days to sell.
 
     One row per category and receipt month. Sorted by dead stock value,
     largest first.
     """
-    sums = sell_through_sums(received_in(stock, period))
+    if months is not None:
+        sums = _months_in(months, period)
+    else:
+        sums = sell_through_sums(received_in(stock, period))
     return sell_through_columns(sums).orderBy(
         F.desc("dead_stock_value"), "product_category", "year", "month"
     )
@@ -126,7 +149,7 @@ def shipped_cogs_cents(
     lines = costed_lines(sales, stock, period, shipped_only=True, costed=costed)
     return lines.groupBy(
         "product_category", month_start(lines, "created_at").alias("month_start")
-    ).agg(F.count("id").alias("units_sold"), F.sum("cost_c").alias("cogs_c"))
+    ).agg(count_ids(lines).alias("units_sold"), F.sum("cost_c").alias("cogs_c"))
 
 
 def monthly_shipped_cogs(sales: DataFrame, stock: DataFrame, period: Period | None) -> DataFrame:
@@ -140,8 +163,14 @@ def monthly_shipped_cogs(sales: DataFrame, stock: DataFrame, period: Period | No
     )
 
 
-def receipts_cents(stock: DataFrame, period: Period | None) -> DataFrame:
+def receipts_cents(
+    stock: DataFrame, period: Period | None, months: DataFrame | None = None
+) -> DataFrame:
     """Per category and receipt month: ``received_c`` (cents) and ``units_received``."""
+    if months is not None:
+        return _months_in(months, period).select(
+            "product_category", "month_start", "received_c", F.col("total_stocked").alias("units_received")
+        )
     units = received_in(stock, period)
     return units.groupBy(
         "product_category", month_start(units, "created_at").alias("month_start")
@@ -164,6 +193,7 @@ def inventory_turnover(
     period: Period | None,
     days_per_month: int = DAYS_PER_MONTH,
     costed: DataFrame | None = None,
+    months: DataFrame | None = None,
 ) -> DataFrame:
     """Monthly turnover (shipped COGS / receipts) and days on hand per category.
 
@@ -173,7 +203,7 @@ def inventory_turnover(
     receipts get NULL ratios. Every month counts as ``days_per_month`` days.
     """
     sold = shipped_cogs_cents(sales, stock, period, costed)
-    received = receipts_cents(stock, period).select(
+    received = receipts_cents(stock, period, months).select(
         F.col("product_category").alias("_rc"), F.col("month_start").alias("_rm"), "received_c"
     )
     joined = sold.join(
@@ -195,9 +225,11 @@ def inventory_turnover(
     ).orderBy("product_category", "year", "month")
 
 
-def average_receipts_cents(stock: DataFrame, period: Period | None) -> DataFrame:
+def average_receipts_cents(
+    stock: DataFrame, period: Period | None, months: DataFrame | None = None
+) -> DataFrame:
     """Per category: ``months`` with a receipt sum and ``received_c``, their total."""
-    monthly = receipts_cents(stock, period)
+    monthly = receipts_cents(stock, period, months)
     return monthly.groupBy("product_category").agg(
         F.count("received_c").alias("months"), F.sum("received_c").alias("received_c")
     )
@@ -215,7 +247,11 @@ def average_monthly_receipts(stock: DataFrame, period: Period | None) -> DataFra
 
 
 def gmroi(
-    sales: DataFrame, stock: DataFrame, period: Period | None, costed: DataFrame | None = None
+    sales: DataFrame,
+    stock: DataFrame,
+    period: Period | None,
+    costed: DataFrame | None = None,
+    months: DataFrame | None = None,
 ) -> DataFrame:
     """Gross margin return on inventory per category.
 
@@ -224,7 +260,7 @@ def gmroi(
     and the NULL category, have no row. Sorted by GMROI, largest first.
     """
     profit = category_profit_cents(sales, stock, period, costed)
-    avg = average_receipts_cents(stock, period).withColumnRenamed("product_category", "_ac")
+    avg = average_receipts_cents(stock, period, months).withColumnRenamed("product_category", "_ac")
     joined = profit.join(avg, profit["product_category"] == avg["_ac"], "inner")
     months, recv, gp = F.col("months"), F.col("received_c"), F.col("profit_c")
     return joined.select(

@@ -49,6 +49,8 @@ from storeledger.operators.sales import (
 )
 
 MONTH_KEY = ["product_category", "year", "month", "month_name"]
+# Stands in summed lines for every status that counts as a sale.
+SOLD = "Sold"
 
 
 def priced(lines: DataFrame) -> DataFrame:
@@ -68,11 +70,13 @@ def costed_lines(
     """Sales lines of ``period`` joined to their units and priced in cents.
 
     ``costed`` may hold lines already joined to their units (for example a
-    table written once by a workload run and shared by all its reports); the
-    status and period filters then apply to it and no join is planned.
+    table written once by a workload run and shared by all its reports), or
+    such lines added up by ``summed_lines``; the status and period filters
+    then apply to it and no join is planned.
     """
     if costed is not None:
-        return priced(net_sales_lines(costed, period, excluded, shipped_only))
+        lines = net_sales_lines(costed, period, excluded, shipped_only)
+        return lines if "price_c" in lines.columns else priced(lines)
     lines = net_sales_lines(sales, period, excluded, shipped_only)
     return priced(costed_sales_lines(lines, stock, unit_columns))
 
@@ -102,12 +106,47 @@ def costed_kept_lines(sales: DataFrame, stock: DataFrame) -> DataFrame:
     return costed_sales_lines(lines, stock).drop("inventory_item_id")
 
 
-def _by_category_month(lines: DataFrame, *extra: str):
+def _by_category_month(lines: DataFrame, *extra: str | Column):
     return lines.groupBy(
         "product_category", month_start(lines, "created_at").alias("month_start"), *extra
     )
 
 
+def summed_lines(costed: DataFrame, period: Period | None = None) -> DataFrame:
+    """``costed_kept_lines`` of ``period`` added up to few rows, for reports to take as ``costed``.
+
+    A row stands for all lines of a category and order month that the reports
+    treat alike: returned or not, shipped or not, in one price tier, with or
+    without a price, below cost or not. Its ``price_c`` and ``cost_c`` are the
+    lines' sums, so their difference and comparison hold for the lines too.
+    Reports over it must cover whole months and use the default price tiers.
+    It can't tell distinct orders, so ``markup`` needs the lines themselves.
+    """
+    lines = priced(kept_sales_lines(costed, period))
+    price, cost = F.col("price_c"), F.col("cost_c")
+    groups = _by_category_month(
+        lines,
+        F.when(F.col("status") == RETURNED, RETURNED).otherwise(SOLD).alias("status"),
+        F.col("shipped_at").isNull().alias("_unshipped"),
+        price_tier(price).alias("_tier"),
+        price.isNull().alias("_unpriced"),
+        (price < cost).alias("_below_cost"),
+    )
+    return groups.agg(
+        F.min("created_at").alias("created_at"),
+        F.min("shipped_at").alias("shipped_at"),
+        F.sum(price).alias("price_c"),
+        F.sum(cost).alias("cost_c"),
+        F.count("id").alias("_ids"),
+        F.count(F.lit(1)).alias("_lines"),
+    ).drop("month_start", "_unshipped", "_unpriced", "_below_cost")
+
+
+def count_ids(lines: DataFrame) -> Column:
+    """Counts line ids; rows of ``summed_lines`` bring their own numbers."""
+    return F.sum("_ids") if "_ids" in lines.columns else F.count("id")
+
+
 def _sum_when(cond: Column, value: str) -> Column:
     return F.sum(F.when(cond, F.col(value)).otherwise(F.lit(0)))
 
@@ -115,7 +154,7 @@ def _sum_when(cond: Column, value: str) -> Column:
 def monthly_margin_sums(lines: DataFrame) -> DataFrame:
     """Line count and cents sums per category and month of costed lines."""
     return _by_category_month(lines).agg(
-        F.count("id").alias("total_order"),
+        count_ids(lines).alias("total_order"),
         F.sum("price_c").alias("_rev"),
         F.sum("cost_c").alias("_cogs"),
     )
@@ -192,9 +231,10 @@ def price_tier_margin(
     Sorted by margin, largest first; ties by category, month and tier.
     """
     lines = costed_net(sales, stock, period, costed=costed)
-    lines = lines.withColumn("price_tier", price_tier(F.col("price_c"), tiers, top))
+    tier = F.col("_tier") if "_tier" in lines.columns else price_tier(F.col("price_c"), tiers, top)
+    lines = lines.withColumn("price_tier", tier)
     agg = _by_category_month(lines, "price_tier").agg(
-        F.count("id").alias("units_sold"),
+        count_ids(lines).alias("units_sold"),
         F.sum("price_c").alias("_rev"),
         F.sum(F.col("price_c") - F.col("cost_c")).alias("_gp"),
     )
@@ -252,8 +292,9 @@ def below_cost_sales(
     Sorted by total loss, worst (most negative) first.
     """
     lines = costed_net(sales, stock, period, costed=costed).where(F.col("price_c") < F.col("cost_c"))
+    count = F.sum("_lines") if "_lines" in lines.columns else F.count(F.lit(1))
     agg = _by_category_month(lines).agg(
-        F.count(F.lit(1)).alias("units_sold_below_cost"),
+        count.alias("units_sold_below_cost"),
         F.sum(F.col("price_c") - F.col("cost_c")).alias("_loss"),
     )
     return agg.select(

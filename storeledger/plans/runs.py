@@ -51,27 +51,44 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str = RUN_SCHEMA) -
 
 
 def margin_reports(
-    sales: DataFrame, stock: DataFrame, period: Period, costed: DataFrame | None = None
+    sales: DataFrame,
+    stock: DataFrame,
+    period: Period,
+    costed: DataFrame | None = None,
+    summed: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
+    """``summed`` holds the ``costed`` lines added up, for all reports that don't count orders."""
+    few = costed if summed is None else summed
     return {
-        "monthly_margin": margin.monthly_margin(sales, stock, period, costed),
-        "return_adjusted_margin": margin.return_adjusted_margin(sales, stock, period, costed),
-        "price_tier_margin": margin.price_tier_margin(sales, stock, period, costed),
+        "monthly_margin": margin.monthly_margin(sales, stock, period, few),
+        "return_adjusted_margin": margin.return_adjusted_margin(sales, stock, period, few),
+        "price_tier_margin": margin.price_tier_margin(sales, stock, period, few),
         "markup": margin.markup(sales, stock, None, costed),
-        "below_cost_sales": margin.below_cost_sales(sales, stock, period, costed),
+        "below_cost_sales": margin.below_cost_sales(sales, stock, period, few),
     }
 
 
 def inventory_reports(
-    sales: DataFrame, stock: DataFrame, period: Period, costed: DataFrame | None = None
+    sales: DataFrame,
+    stock: DataFrame,
+    period: Period,
+    costed: DataFrame | None = None,
+    months: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     return {
-        "sell_through": inventory.sell_through(stock, period),
-        "inventory_turnover": inventory.inventory_turnover(sales, stock, period, costed=costed),
-        "gmroi": inventory.gmroi(sales, stock, period, costed),
+        "sell_through": inventory.sell_through(stock, period, months),
+        "inventory_turnover": inventory.inventory_turnover(sales, stock, period, costed=costed, months=months),
+        "gmroi": inventory.gmroi(sales, stock, period, costed, months),
     }
 
 
+def _stored(df: DataFrame, out: str, name: str) -> DataFrame:
+    """Writes a table that several reports read, so that it is computed once."""
+    path = os.path.join(out, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shared_costed_lines(sales: DataFrame, stock: DataFrame, out: str) -> DataFrame:
     """Joins lines to stock once and writes the result for all reports of a run.
 
@@ -79,10 +96,7 @@ def shared_costed_lines(sales: DataFrame, stock: DataFrame, out: str) -> DataFra
     its own period and status filters pushed into the scan, instead of
     repeating the order-line x stock shuffle join.
     """
-    path = os.path.join(out, "costed_lines")
-    costed = margin.costed_kept_lines(sales, stock)
-    costed.write.mode("overwrite").parquet(path)
-    return sales.sparkSession.read.schema(costed.schema).parquet(path)
+    return _stored(margin.costed_kept_lines(sales, stock), out, "costed_lines")
 
 
 def write_reports(reports: dict[str, DataFrame], out: str) -> list[tuple[str, int]]:
@@ -300,16 +314,30 @@ REPORT_KEYS = {
 }
 
 
-def publish_reports(sales: DataFrame, stock: DataFrame, out: str) -> None:
-    """Writes all ten reports below ``out``."""
+# What the reports read of a stock unit.
+UNIT_COLUMNS = ["id", "product_category", "cost", "created_at", "sold_at"]
+
+
+def publish_reports(
+    sales: DataFrame, stock: DataFrame, out: str, months: DataFrame | None = None
+) -> None:
+    """Writes all ten reports below ``out``; ``months`` are the ``stock_months`` of ``stock``, if known."""
     costed = shared_costed_lines(sales, stock, out)
-    write_reports(margin_reports(sales, stock, REPORT_PERIOD, costed), out)
-    write_reports(inventory_reports(sales, stock, REPORT_PERIOD, costed), out)
+    summed = _stored(margin.summed_lines(costed, REPORT_PERIOD), out, "summed_lines")
+    if months is None:
+        months = _stored(inventory.stock_months(stock), out, "stock_months")
+    write_reports(margin_reports(sales, stock, REPORT_PERIOD, costed, summed), out)
+    write_reports(inventory_reports(sales, stock, REPORT_PERIOD, summed, months), out)
     write_customer_reports(sales, REPORT_PERIOD, AS_OF, out)
 
 
 def refresh_reports(
-    published: str, current: str, lines: DataFrame, feed: DataFrame, stock: DataFrame
+    published: str,
+    current: str,
+    lines: DataFrame,
+    feed: DataFrame,
+    stock: DataFrame,
+    months: DataFrame | None = None,
 ) -> DataFrame:
     """Applies ``feed`` to ``lines`` and writes the reports anew below ``current``.
 
@@ -317,9 +345,8 @@ def refresh_reports(
     their readers. ``current`` also keeps the changed lines, as ``order_lines``.
     """
     spark = lines.sparkSession
-    path = os.path.join(current, "order_lines")
-    changes.apply_order_item_updates(lines, feed).write.mode("overwrite").parquet(path)
-    publish_reports(spark.read.schema(lines.select(*ORDER_LINE_COLUMNS).schema).parquet(path), stock, current)
+    changed = _stored(changes.apply_order_item_updates(lines, feed), current, "order_lines")
+    publish_reports(changed, stock, current, months)
     counts = []
     for name, keys in REPORT_KEYS.items():
         old, new = [writes.read_back(spark, os.path.join(out, name)) for out in (published, current)]
@@ -331,14 +358,13 @@ def refresh_reports_from_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the reports over the stored lines, then brings them up to date."""
     sales, stock = _inputs(spark, folder)
     out = job_dir(spark, "refresh_reports_from_changes", folder)
-    once = []
-    for name, df in (("lines_once", sales), ("units_once", stock)):
-        df.dropDuplicates(["id"]).write.mode("overwrite").parquet(os.path.join(out, name))
-        once.append(spark.read.schema(df.schema).parquet(os.path.join(out, name)))
-    sales, stock = once
-    publish_reports(sales, stock, os.path.join(out, "published"))
+    sales = _stored(sales.dropDuplicates(["id"]), out, "lines_once")
+    stock = _stored(stock.select(*UNIT_COLUMNS).dropDuplicates(["id"]), out, "units_once")
+    months = _stored(inventory.stock_months(stock), out, "stock_months")
+    published, current = os.path.join(out, "published"), os.path.join(out, "current")
+    publish_reports(sales, stock, published, months)
     feed = read_table(spark, folder, "order_item_updates")
-    return refresh_reports(os.path.join(out, "published"), os.path.join(out, "current"), sales, feed, stock)
+    return refresh_reports(published, current, sales, feed, stock, months)
 
 
 def monthly_margin_current_state(spark: SparkSession, folder: str) -> DataFrame:
