reports_backfill_by_year: share sums and yearly customer lines across years

Symptom: for every year, reports_backfill_by_year read the costed lines of all years six times, the stock three times and all order lines once more.
Evidence: over 1.0 million order lines and 1.2 million stock units with three years it read 26.0 million rows and shuffled 103 MB.
Fix: costed lines and stock are added up once for all years, and each year's reports read those small tables. The customer reports read net lines that are written once by year, so a year opens only its own files; a run with a single open year reads the lines directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 872 s, shuffle 1.04 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 1.51 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2669 -> 2106 s, shuffle 6.18 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 26.86 -> 8.88 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1153 -> 887 s, shuffle 1.03 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 1.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -28,6 +28,7 @@ from storeledger.operators import (
     repairs,
     rfm,
 )
+from storeledger.operators.sales import net_sales_lines
 from storeledger.plans import writes
 from storeledger.plans.jobs import AS_OF, REPORT_PERIOD, REPORT_YEAR
 from storeledger.sources import files, read_table
@@ -145,6 +146,19 @@ def years_present(sales: DataFrame) -> list[int]:
     return sorted(int(r["y"]) for r in rows)
 
 
+def customer_lines(sales: DataFrame, years: list[int], out: str) -> DataFrame:
+    """What the customer reports read of the net lines of ``years``, written by ``order_year``.
+
+    Each year's customers are then read from that year's files alone.
+    """
+    year = F.year(utc_clock(sales, "created_at")).alias("order_year")
+    lines = net_sales_lines(sales, None).select("user_id", "order_id", "status", "created_at", "sale_price", year)
+    lines = lines.where(F.col("order_year").isin(years))
+    path = os.path.join(out, "customer_lines")
+    lines.write.mode("overwrite").partitionBy("order_year").parquet(path)
+    return sales.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 YEAR_BOUND = (
     "monthly_margin", "return_adjusted_margin", "price_tier_margin", "below_cost_sales",
     "sell_through", "inventory_turnover", "gmroi", "rfm_segments", "rfm_segment_summary",
@@ -165,16 +179,21 @@ def backfill(
     ``rerun_years``, so a stopped backfill resumes where it stopped and ends
     equal to one uninterrupted run. Markup is written anew whenever a year was:
     a mark that it is outdated is stored before the first year is written, so a
-    run that stops in between leaves it to the next.
+    run that stops in between leaves it to the next. The reports share tables that
+    are written once for all years.
     """
     spark = sales.sparkSession
-    redo = set(rerun_years)
+    years, redo = list(years), set(rerun_years)
+    segments = os.path.join(out, "rfm_segments")
+    due = [y for y in years if y in redo or not files.is_complete(spark, f"{segments}/report_year={y}")]
+    by_year: DataFrame | None = None
     results: list[tuple[str, int | None, int]] = []
     costed: DataFrame | None = None
     marks = os.path.join(out, "markup", "marks")
     outdated = _outdated(spark, marks)
     for year in years:
         period = Period.calendar_year(year)
+        reports: dict[str, DataFrame] = {}
         for name in YEAR_BOUND:
             path = os.path.join(out, name, f"report_year={year}")
             if files.is_complete(spark, path) and year not in redo:
@@ -185,15 +204,22 @@ def backfill(
                 files.publish_text(spark, os.path.join(marks, f"{outdated}.outdated"), "")
             if costed is None:
                 costed = shared_costed_lines(sales, stock, out)
+                summed = _stored(margin.summed_lines(costed), out, "summed_lines")
+                months = _stored(inventory.stock_months(stock), out, "stock_months")
             if name == "rfm_segments":
-                df = rfm.rfm_segments(sales, period, period.end)
+                customers = sales
+                if len(due) > 1:
+                    if by_year is None:
+                        by_year = customer_lines(sales, due, out)
+                    customers = by_year.where(F.col("order_year") == year)
+                df = rfm.rfm_segments(customers, period, period.end)
             elif name == "rfm_segment_summary":
-                seg = writes.read_back(spark, os.path.join(out, "rfm_segments", f"report_year={year}"))
+                seg = writes.read_back(spark, os.path.join(segments, f"report_year={year}"))
                 df = rfm.rfm_segment_summary(seg)
             else:
-                reports = {
-                    **margin_reports(sales, stock, period, costed),
-                    **inventory_reports(sales, stock, period, costed),
+                reports = reports or {
+                    **margin_reports(sales, stock, period, costed, summed),
+                    **inventory_reports(sales, stock, period, summed, months),
                 }
                 df = reports[name]
             results.append((name, year, writes.write_report(df, path)))

@@ -9,6 +9,8 @@ import datetime as dt
 import os
 import random
 
+import pytest
+
 from storeledger.functions import Period
 from storeledger.operators import inventory, margin
 from storeledger.plans import runs, writes
@@ -57,17 +59,41 @@ def test_summed_rows_give_the_same_reports(spark):
     assert summed.count() < costed.count() / 2
 
 
-def test_published_reports_share_their_scans(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def files_read(monkeypatch):
+    """By the last two folders of each written report: the files that it is computed from, and its plan."""
     read, write = {}, writes.write_report
 
     def watched(df, path):
-        read[os.path.basename(path)] = " ".join(df.inputFiles())
+        read["/".join(path.split("/")[-2:])] = " ".join([*df.inputFiles(), df._jdf.queryExecution().executedPlan().toString()])
         return write(df, path)
 
     monkeypatch.setattr(writes, "write_report", watched)
+    return read
+
+
+def test_published_reports_share_their_scans(spark, tmp_path, files_read):
     sales, stock = [read_table(spark, sample_dir("sf0.001"), name) for name in ("order_items", "inventory_items")]
     runs.publish_reports(sales, stock, str(tmp_path))
+    read = {os.path.basename(path): files for path, files in files_read.items()}
     assert set(read) == set(runs.REPORT_KEYS)
     assert [name for name, files in read.items() if "costed_lines" in files] == ["markup"]
     assert [name for name, files in read.items() if "order_items" in files] == ["rfm_segments"]
     assert not any("inventory_items" in files for files in read.values())
+
+
+def test_backfill_reads_single_lines_once_for_all_years(spark, tmp_path, files_read):
+    sales, stock = odd_tables(spark)
+    got = runs.backfill(sales, stock, str(tmp_path / "both"), [2024, 2025])
+    assert [name for name, files in files_read.items() if "costed_lines" in files] == ["markup/all_years"]
+    for year in (2024, 2025):
+        filters = files_read[f"rfm_segments/report_year={year}"].partition("PartitionFilters: [")[2].partition("]")[0]
+        assert "order_year" in filters and f"= {year})" in filters
+    # One year at a time, customers are read from the lines themselves.
+    runs.backfill(sales, stock, str(tmp_path / "single"), [2024])
+    assert runs.backfill(sales, stock, str(tmp_path / "single"), [2024, 2025]) == got
+    for name in ("rfm_segments", "gmroi"):
+        both, single = [
+            spark.read.parquet(str(tmp_path / out / name / "report_year=2025")).collect() for out in ("both", "single")
+        ]
+        assert both and sorted(map(repr, both)) == sorted(map(repr, single))
