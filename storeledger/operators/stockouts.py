stockout_periods: share one scan and shuffle of stock spans and of sales

Symptom: stockout_periods scanned the stock four times and shuffled its spans and its sales twice each.
Evidence: over 1.2 million stock units it read 4.8 million rows, wrote 170 MB of shuffle data and read 225 MB. The plan filtered missing days on one side of a join only, so equal shuffles looked different and were not reused.
Fix: rows without a product or time drop before the sides part, so both sides are planned alike and share the scan and the first shuffle.
Effect: at 1 GB of input CPU 706 -> 642 s, shuffle 1.90 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 2587 -> 2030 s, shuffle 11.60 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.86 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 698 -> 441 s, shuffle 1.76 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.31 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -19,15 +19,24 @@ from storeledger.functions import sqltext as sq
 DAY_MICROS = 86_400_000_000
 
 
+def in_days(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Adds the ``_day`` of ``time``, in microseconds; rows without a key or time drop.
+
+    They drop here, not in a later join, so that all that is derived from the rows can
+    share one scan and shuffle of them.
+    """
+    sliced = rows.withColumn("_day", F.floor(F.col(time) / DAY_MICROS))
+    return sliced.where(F.col(key).isNotNull() & F.col("_day").isNotNull())
+
+
 def fold_earlier(
-    rows: DataFrame, key: str, time: str, value: str, fold: Callable[[str], Column], tie: str | None = None
+    sliced: DataFrame, key: str, time: str, value: str, fold: Callable[[str], Column], tie: str | None = None
 ) -> DataFrame:
     """Adds ``_earlier``: ``fold`` (sum or max) of ``value`` over the rows of ``key`` before this one.
 
-    Rows are in order of ``time``, in microseconds, then of ``tie``. ``_earlier`` is null
-    for the first row of each key; rows without a key drop.
+    Rows come from ``in_days``, in order of ``time``, then of ``tie``. ``_earlier`` is null
+    for the first row of each key.
     """
-    sliced = rows.withColumn("_day", F.floor(F.col(time) / DAY_MICROS))
     days = sliced.groupBy(key, "_day").agg(fold(value).alias("_part"))
     preceding = (Window.unboundedPreceding, -1)
     carried = fold("_part").over(Window.partitionBy(key).orderBy("_day").rowsBetween(*preceding))
@@ -48,6 +57,7 @@ def stock_gaps(stock: DataFrame, end: int) -> DataFrame:
     spans = stock.select("product_id", start.alias("_start"), F.least(sold, F.lit(end)).alias("_end"))
     # Of units that arrive together only the last to go matters; copies fall away as well.
     spans = spans.where("_end > _start").groupBy("product_id", "_start").agg(F.max("_end").alias("_end"))
+    spans = in_days(spans, "product_id", "_start")
     reopened = fold_earlier(spans, "product_id", "_start", "_end", F.max).where("_start > _earlier")
     reopened = reopened.select("product_id", F.col("_earlier").alias("_from"), F.col("_start").alias("_to"))
     last = spans.groupBy("product_id").agg(F.max("_end").alias("_from")).where(F.col("_from") < end)
@@ -72,7 +82,7 @@ def stockout_periods(stock: DataFrame, as_of: dt.date, days: int = 90) -> DataFr
     sold = sold.distinct().select("product_id", "_time", F.lit(1).alias("_unit"), F.lit(0).alias("_sign"))
     points = bounds.unionByName(sold, allowMissingColumns=True)
     # At the same instant, sales (sign 0) come before both kinds of bounds.
-    points = points.withColumn("_bound", F.abs("_sign"))
+    points = in_days(points.withColumn("_bound", F.abs("_sign")), "product_id", "_time")
     counted = fold_earlier(points, "product_id", "_time", "_unit", F.sum, "_bound").where("_sign <> 0")
     before = F.sum(F.col("_sign") * F.coalesce("_earlier", F.lit(0))).alias("units_sold_before")
     out = counted.groupBy("product_id", "_from", "_to").agg(before)

@@ -160,6 +160,17 @@ def test_stockouts_equal_a_plain_walk(spark):
     assert set(rows) == expected and len(rows) == len(expected) > 30
 
 
+def test_stockouts_scan_the_stock_once_for_spans_and_once_for_sales(spark, tmp_path):
+    came, sold = END_TIME - 9 * DAY, END_TIME - 5 * DAY
+    rows = [(1, 7, came, sold, 1.0, "x"), (2, None, came, sold, 1.0, "x"), (3, 8, came, None, 1.0, "x")]
+    units(spark, [*rows, rows[0]]).write.parquet(str(tmp_path / "inventory_items.parquet"))
+    found = jobs.stockout_periods(spark, str(tmp_path))
+    assert [(r.product_id, r.days_out, r.units_sold_before) for r in found.collect()] == [(7, 5.0, 1)]
+    # Only the plan that ran shows which shuffles were shared.
+    ran = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert ran.count("FileScan") == 2
+
+
 def test_statuses_within_two_edits(spark):
     texts = {
         " COMPLETE ": "Complete", "Retruned": "Returned", "canceled": "Cancelled", "Shiped": "Shipped",
